@@ -108,8 +108,9 @@ def run_daily_flow(
         stamped = results.select(
             F.lit(run_id).alias("run_id"), F.lit(datetime.now(timezone.utc)).alias("run_at"), "*"
         )
-        tables.table("quality_results").append(stamped, parameters={"run_id": run_id})
-        finish("gate", {"passed": quality.gate_passes(results)})
+        stored = tables.table("quality_results")
+        version = stored.append(stamped, parameters={"run_id": run_id})
+        finish("gate", {"passed": quality.gate_passes(stored.read(version).where(F.col("run_id") == run_id))})
     passed = done["gate"]["passed"]
 
     if passed and "gold" not in done:

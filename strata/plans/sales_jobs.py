@@ -114,9 +114,9 @@ def gold_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = publish_silver(spark, data_dir, root)
     rules = quality.load_rules(src.quality_rules(spark, data_dir), suite=CONTRACT_SUITE)
     results = quality.validate(silver.read(), rules)
-    record_results(spark, results, root, "gold_daily_store_sales")
+    stored = record_results(spark, results, root, "gold_daily_store_sales")
     gold = aggregates.daily_store_sales(silver.read())
-    if quality.gate_passes(results):
+    if quality.gate_passes(stored.read()):
         table = VersionedTable(spark, f"{root}/gold", new=True)
         table.overwrite(gold, partition_by=["sale_date"])
         return table.read()
