@@ -100,7 +100,7 @@ def touched_dates(target: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_changes(table: VersionedTable, changes: DataFrame, operation: str = "MERGE", at=None) -> int:
     """Publish ``changes`` into a sale table as one copy-on-write version."""
     current = table.read()
-    params = {"predicate": MERGE_PREDICATE, "matchedUpdate": "business columns", "notMatchedInsert": "all"}
+    params = {"predicate": MERGE_PREDICATE}
     return table.rewrite(
         touched_dates(current, changes),
         lambda rows: apply_changes(rows, changes),
@@ -120,8 +120,7 @@ def upsert_rows(table: VersionedTable, rows: DataFrame, at=None) -> int:
     def replace(existing: DataFrame) -> DataFrame:
         return existing.join(rows.select("sale_id"), "sale_id", "left_anti").unionByName(rows.select(*existing.columns))
 
-    params = {"predicate": MERGE_PREDICATE, "matchedUpdate": "all", "notMatchedInsert": "all"}
-    return table.rewrite(touched, replace, "MERGE", params, at)
+    return table.rewrite(touched, replace, "MERGE", {"predicate": MERGE_PREDICATE}, at)
 
 
 __all__ = [

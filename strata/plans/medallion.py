@@ -54,14 +54,14 @@ class Journal:
     def finished(self, run_id: str) -> dict[str, dict]:
         done = {}
         for v in self.table.versions():
-            p = v.parameters
+            p = v.tags
             if p.get("run_id") == run_id and "stage" in p:
                 done[p["stage"]] = json.loads(p.get("detail", "{}"))
         return done
 
     def record(self, run_id: str, stage: str, detail: dict) -> None:
         row = self.spark.createDataFrame([(run_id, stage)], "run_id STRING, stage STRING")
-        self.table.append(row, parameters={"run_id": run_id, "stage": stage, "detail": json.dumps(detail)})
+        self.table.append(row, tags={"run_id": run_id, "stage": stage, "detail": json.dumps(detail)})
 
 
 def run_daily_flow(
@@ -109,7 +109,7 @@ def run_daily_flow(
             F.lit(run_id).alias("run_id"), F.lit(datetime.now(timezone.utc)).alias("run_at"), "*"
         )
         stored = tables.table("quality_results")
-        version = stored.append(stamped, parameters={"run_id": run_id})
+        version = stored.append(stamped, tags={"run_id": run_id})
         finish("gate", {"passed": quality.gate_passes(stored.read(version).where(F.col("run_id") == run_id))})
     passed = done["gate"]["passed"]
 

@@ -42,7 +42,7 @@ def record_results(spark: SparkSession, results: DataFrame, root: str, run_id: s
     at = at or datetime.now(timezone.utc)
     table = VersionedTable(spark, f"{root}/quality_results")
     stamped = results.select(F.lit(run_id).alias("run_id"), F.lit(at).alias("run_at"), "*")
-    table.append(stamped, at=at, parameters={"run_id": run_id})
+    table.append(stamped, at=at, tags={"run_id": run_id})
     return table
 
 

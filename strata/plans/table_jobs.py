@@ -86,7 +86,7 @@ def bronze_append_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, f"{new_run_dir(spark, 'appends')}/bronze", new=True)
     table.append_batches(feed, "load_date")
     versions = spark.createDataFrame(
-        [(v.version, v.parameters["load_date"]) for v in table.versions()], "version BIGINT, load_date STRING"
+        [(v.version, v.tags["load_date"]) for v in table.versions()], "version BIGINT, load_date STRING"
     ).select("version", F.col("load_date").cast("date").alias("load_date"))
     appended = table.read().groupBy(utc_date("ingested_at").alias("load_date")).agg(F.count(F.lit(1)).alias("rows_appended"))
     joined = versions.join(appended, "load_date", "left").select(
@@ -169,14 +169,7 @@ def restore_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed and added between versions 0 and 2 (multiset difference of whole rows)."""
     table = history_table(spark, data_dir, upto=2)
-    return diff_versions(table, 0, 2)
-
-
-def diff_versions(table: VersionedTable, old: int, new: int) -> DataFrame:
-    a, b = table.read(old), table.read(new)
-    removed = a.exceptAll(b).select(F.lit("removed").alias("change"), "*")
-    added = b.exceptAll(a).select(F.lit("added").alias("change"), "*")
-    return removed.unionByName(added)
+    return table.diff(0, 2)
 
 
 # ------------------------------------------------------------------ erasure
@@ -296,7 +289,7 @@ def gold_refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFr
         silver.read().where(F.col("sale_date").isin(*[d for d in touched if d is not None]) | (
             F.col("sale_date").isNull() if None in touched else F.lit(False)))
     )
-    gold.replace_partitions(refreshed, touched, "WRITE", {"mode": "Overwrite", "partitions": str(len(touched))})
+    gold.replace_partitions(refreshed, touched, "WRITE", {"mode": "Overwrite", "partitionBy": '["sale_date"]'})
     return gold.read()
 
 

@@ -136,7 +136,7 @@ def bronze_rows(good: DataFrame, rejected_files: DataFrame, ingested_at: Column)
         value = field_of(name)
         value = F.when(value != "", value)
         if dtype != "string":
-            value = F.trim(value).cast(dtype)
+            value = F.trim(value).try_cast(dtype)
         cols.append(value.alias(name))
     return accepted.select("file_name", F.col("line_no").cast("int"), *cols, ingested_at.alias("ingested_at"))
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 HISTORY_SCHEMA = (
     "version BIGINT, timestamp TIMESTAMP, operation STRING, operationParameters MAP<STRING,STRING>, "
-    "schema STRING, partition_by ARRAY<STRING>, fragments STRING"
+    "schema STRING, partition_by ARRAY<STRING>, fragments STRING, tags MAP<STRING,STRING>"
 )
 HISTORY_COLUMNS = ["version", "timestamp", "operation", "operationParameters"]
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -65,6 +65,13 @@ class Version:
     schema: StructType
     partition_by: tuple
     fragments: tuple
+    tags: dict = field(default_factory=dict)
+
+    @property
+    def rewritten(self) -> list | None:
+        """Partition values this version rewrote; None when it replaced everything."""
+        value = self.tags.get("rewritten")
+        return None if value is None else json.loads(value)
 
 
 def _now() -> datetime:
@@ -163,6 +170,7 @@ class VersionedTable:
                     schema=StructType.fromJson(json.loads(r["schema"])),
                     partition_by=tuple(r["partition_by"] or ()),
                     fragments=tuple(Fragment.from_json(d) for d in json.loads(r["fragments"])),
+                    tags=dict(r["tags"] or {}),
                 )
             )
         return out
@@ -220,6 +228,34 @@ class VersionedTable:
             frames.append(df.select(*v.schema.names))
         return reduce(DataFrame.unionByName, frames)
 
+    def changed_partitions(self, old: int, new: int) -> list | None:
+        """Partition values whose rows may differ between two versions (None: any)."""
+        lo, hi = sorted((old, new))
+        versions = [v for v in self.versions() if lo < v.version <= hi]
+        if not self.version_info(lo).partition_by:
+            return None
+        changed: set = set()
+        for v in versions:
+            if v.rewritten is None:
+                return None
+            changed.update(v.rewritten)
+        return sorted(changed, key=lambda x: (x is None, x))
+
+    def diff(self, old: int, new: int) -> DataFrame:
+        """Rows removed and added from ``old`` to ``new`` (multiset difference of whole rows).
+
+        Only partitions some version in between rewrote are compared; the others
+        are shared folders and cannot differ.
+        """
+        a, b = self.read(old), self.read(new)
+        changed = self.changed_partitions(old, new)
+        if changed is not None:
+            pc = self.version_info(old).partition_by[0]
+            a, b = a.where(_inside(pc, changed)), b.where(_inside(pc, changed))
+        removed = a.exceptAll(b).select(F.lit("removed").alias("change"), "*")
+        added = b.exceptAll(a).select(F.lit("added").alias("change"), "*")
+        return removed.unionByName(added)
+
     def history(self) -> DataFrame:
         """version, timestamp, operation and operationParameters, newest first."""
         hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.path}/_history")
@@ -247,6 +283,7 @@ class VersionedTable:
         partition_by: tuple,
         fragments: list[Fragment],
         at: datetime | None,
+        tags: dict | None = None,
     ) -> int:
         cur = self.current()
         version = 0 if cur is None else cur.version + 1
@@ -261,6 +298,7 @@ class VersionedTable:
             schema.json(),
             list(partition_by),
             json.dumps([f.to_json() for f in fragments]),
+            {k: str(v) for k, v in (tags or {}).items()},
         )
         (
             self.spark.createDataFrame([row], HISTORY_SCHEMA)
@@ -268,7 +306,7 @@ class VersionedTable:
             .write.mode("append")
             .parquet(f"{self.path}/_history")
         )
-        cached = dict(zip(["version", "timestamp", "operation", "operationParameters", "schema", "partition_by", "fragments"], row))
+        cached = dict(zip(["version", "timestamp", "operation", "operationParameters", "schema", "partition_by", "fragments", "tags"], row))
         cached["_micros"] = (row[1] - EPOCH) // timedelta(microseconds=1)
         self._rows = sorted([*self._history_rows(), cached], key=lambda r: r["version"])
         return version
@@ -280,6 +318,7 @@ class VersionedTable:
         at: datetime | None = None,
         operation: str = "WRITE",
         parameters: dict | None = None,
+        tags: dict | None = None,
     ) -> int:
         """Replace all rows. New input columns are appended to the stored schema,
         stored columns the input lacks read as NULL, and a type change fails
@@ -290,17 +329,27 @@ class VersionedTable:
         folder = self._write_folder(align(df, schema), partition_by)
         params = {"mode": "Overwrite", "partitionBy": json.dumps(list(partition_by))}
         params.update(parameters or {})
-        return self._commit(operation, params, schema, partition_by, [Fragment(folder)], at)
+        return self._commit(operation, params, schema, partition_by, [Fragment(folder)], at, tags)
+
+    def append(
+        self,
+        df: DataFrame,
+        at: datetime | None = None,
+        tags: dict | None = None,
+        partition_by: list[str] | tuple = (),
+    ) -> int:
+        """Add rows as a new version without rewriting earlier ones.
 
-    def append(self, df: DataFrame, at: datetime | None = None, parameters: dict | None = None) -> int:
-        """Add rows as a new version without rewriting earlier ones."""
+        ``partition_by`` applies when the append creates the table.
+        """
         cur = self.current()
         if cur is None:
-            return self.overwrite(df, at=at, parameters={"mode": "Append", **(parameters or {})})
+            return self.overwrite(df, partition_by=partition_by, at=at, parameters={"mode": "Append"}, tags=tags)
         schema = merge_schemas(cur.schema, df.schema)
         folder = self._write_folder(align(df, schema), cur.partition_by)
-        params = {"mode": "Append", **(parameters or {})}
-        return self._commit("WRITE", params, schema, cur.partition_by, [*cur.fragments, Fragment(folder)], at)
+        params = {"mode": "Append", "partitionBy": json.dumps(list(cur.partition_by))}
+        fragments = [*cur.fragments, Fragment(folder)]
+        return self._commit("WRITE", params, schema, cur.partition_by, fragments, at, {"rewritten": "[]", **(tags or {})})
 
     def append_batches(
         self,
@@ -348,7 +397,7 @@ class VersionedTable:
         rows = []
         for offset, value in enumerate(sorted(batches)):
             fragments = [*fragments, Fragment(batches[value])]
-            params = {"mode": "Append", batch_column: value, **(parameters or {})}
+            params = {"mode": "Append", "partitionBy": "[]", **(parameters or {})}
             rows.append(
                 (
                     first + offset,
@@ -358,6 +407,7 @@ class VersionedTable:
                     schema.json(),
                     [],
                     json.dumps([f.to_json() for f in fragments]),
+                    {batch_column: value, "rewritten": "[]"},
                 )
             )
         if rows:
@@ -386,9 +436,10 @@ class VersionedTable:
             folder = self._write_folder(align(df, schema), ())
             return self._commit(operation, parameters, schema, (), [Fragment(folder)], at)
         texts = sorted({_partition_text(p) for p in partitions}, key=lambda x: (x is None, x))
+        tags = {"rewritten": json.dumps(texts)}
         kept = [Fragment(f.folder, tuple(sorted(set(f.exclude) | set(texts), key=lambda x: (x is None, x)))) for f in cur.fragments]
         if not texts:
-            return self._commit(operation, parameters, schema, cur.partition_by, kept, at)
+            return self._commit(operation, parameters, schema, cur.partition_by, kept, at, tags)
         pc = cur.partition_by[0]
         fresh = align(df.where(_inside(pc, texts)), schema)
         if len(kept) + 1 > MAX_FRAGMENTS:
@@ -396,9 +447,9 @@ class VersionedTable:
             # a bounded number of scans however many small rewrites came before.
             whole = align(self._read(cur), schema).where(~_inside(pc, texts)).unionByName(fresh)
             folder = self._write_folder(whole, cur.partition_by)
-            return self._commit(operation, parameters, schema, cur.partition_by, [Fragment(folder)], at)
+            return self._commit(operation, parameters, schema, cur.partition_by, [Fragment(folder)], at, tags)
         folder = self._write_folder(fresh, cur.partition_by)
-        return self._commit(operation, parameters, schema, cur.partition_by, [*kept, Fragment(folder)], at)
+        return self._commit(operation, parameters, schema, cur.partition_by, [*kept, Fragment(folder)], at, tags)
 
     def rewrite(
         self,
@@ -472,8 +523,7 @@ class VersionedTable:
                 ]
             )
 
-        params = {"predicate": predicate_text, "set": json.dumps(sorted(assignments))}
-        return self.rewrite(matched, change, "UPDATE", params, at)
+        return self.rewrite(matched, change, "UPDATE", {"predicate": predicate_text}, at)
 
     def update_matching(
         self,
@@ -501,11 +551,9 @@ class VersionedTable:
                 ]
             )
 
-        params = {"predicate": predicate_text, "set": json.dumps(sorted(assignments))}
-        return self.rewrite(matched, change, "UPDATE", params, at)
+        return self.rewrite(matched, change, "UPDATE", {"predicate": predicate_text}, at)
 
     def restore(self, version: int, at: datetime | None = None) -> int:
         """Publish the contents of an earlier version as a new version."""
         old = self.version_info(version)
-        params = {"version": str(version)}
-        return self._commit("RESTORE", params, old.schema, old.partition_by, list(old.fragments), at)
+        return self._commit("RESTORE", {"version": str(version)}, old.schema, old.partition_by, list(old.fragments), at)

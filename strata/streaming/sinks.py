@@ -31,7 +31,7 @@ class BatchSink:
 
     def committed(self, batch_id: int) -> bool:
         return any(
-            v.parameters.get("stream") == self.name and v.parameters.get("batch") == str(batch_id)
+            v.tags.get("stream") == self.name and v.tags.get("batch") == str(batch_id)
             for v in self.marker.versions()
         )
 
@@ -43,7 +43,7 @@ class BatchSink:
             return
         self.process(batch, batch_id)
         row = self.spark.createDataFrame([(self.name, batch_id)], "stream STRING, batch BIGINT")
-        self.marker.append(row, parameters={"stream": self.name, "batch": str(batch_id)})
+        self.marker.append(row, tags={"stream": self.name, "batch": str(batch_id)})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -63,11 +63,7 @@ class AppendSink(BatchSink):
         rows = batch.drop(DAY)
         if self.transform is not None:
             rows = self.transform(rows)
-        target = self.table(self.target)
-        if target.current() is None:
-            target.overwrite(rows, partition_by=self.partition_by, parameters={"mode": "Append", **self.tag(batch_id)})
-        else:
-            target.append(rows, parameters=self.tag(batch_id))
+        self.table(self.target).append(rows, tags=self.tag(batch_id), partition_by=self.partition_by)
 
 
 def earliest_delivery_order() -> list:
@@ -84,11 +80,9 @@ class FirstArrivalSink(BatchSink):
         valid = refine.valid_rows(refine.normalize_dates(batch.drop(DAY)))
         first = refine.dedup_by_key(valid, order=earliest_delivery_order())
         target = self.table("silver_clean")
-        if target.current() is None:
-            target.overwrite(first, partition_by=["sale_date"], parameters=self.tag(batch_id))
-            return
-        new = first.join(target.read().select("sale_id"), "sale_id", "left_anti")
-        target.append(new, parameters=self.tag(batch_id))
+        if target.current() is not None:
+            first = first.join(target.read().select("sale_id"), "sale_id", "left_anti")
+        target.append(first, tags=self.tag(batch_id), partition_by=["sale_date"])
 
 
 class WatermarkedSalesSink(BatchSink):
@@ -135,11 +129,7 @@ class WatermarkedSalesSink(BatchSink):
         self._emit(batch_id, final=False)
 
     def _append(self, name, rows, batch_id):
-        t = self.table(name)
-        if t.current() is None:
-            t.overwrite(rows, parameters=self.tag(batch_id))
-        else:
-            t.append(rows, parameters=self.tag(batch_id))
+        self.table(name).append(rows, tags=self.tag(batch_id))
 
     def _emit(self, batch_id, final: bool) -> None:
         accepted = self.table("accepted")
@@ -183,10 +173,7 @@ class CorrectionSink(BatchSink):
         silver = self.table("silver_clean")
         changes.merge_changes(silver, changes.as_changes(latest))
         marks = latest.select("sale_id", "changed_at", "correction_id")
-        if applied.current() is None:
-            applied.overwrite(marks, parameters=self.tag(batch_id))
-        else:
-            applied.append(marks, parameters=self.tag(batch_id))
+        applied.append(marks, tags=self.tag(batch_id))
 
 
 class ErasureSink(BatchSink):
@@ -211,11 +198,7 @@ class LoadDayQualitySink(BatchSink):
         rows = refine.valid_rows(refine.normalize_dates(batch)).withColumnRenamed(DAY, "load_date")
         day_clean = first_by_order(rows, ["sale_id", "load_date"], refine.tie_break_order(FEED_COLUMNS))
         results = quality.validate(day_clean, self.rules, by=["load_date"])
-        t = self.table("quality_results")
-        if t.current() is None:
-            t.overwrite(results, parameters=self.tag(batch_id))
-        else:
-            t.append(results, parameters=self.tag(batch_id))
+        self.table("quality_results").append(results, tags=self.tag(batch_id))
 
 
 __all__ = [

@@ -93,3 +93,14 @@ def test_batched_appends(spark, table_root):
     assert versions == [0, 1, 2]
     assert [t.read(v).count() for v in versions] == [3, 6, 9]
     assert t.read().columns == ["sale_id"]
+
+
+def test_diff_compares_only_rewritten_partitions(spark, table_root):
+    t = VersionedTable(spark, f"{table_root}/clean", new=True)
+    t.overwrite(spark.createDataFrame(ROWS, SCHEMA), partition_by=["sale_date"])
+    t.delete_where(F.col("customer_id") == "C001", "customer_id = 'C001'")
+    t.update_where(F.col("sale_id") == 8, {"units": F.lit(5.0)}, "sale_id = 8")
+    assert t.changed_partitions(0, 2) == [D1.isoformat(), D2.isoformat(), D3.isoformat()]
+    got = sorted((r["change"], r["sale_id"]) for r in t.diff(0, 2).collect())
+    assert got == [("added", 8), ("removed", 1), ("removed", 5), ("removed", 8)]
+    assert t.history().collect()[0]["operationParameters"] == {"predicate": "sale_id = 8"}
