@@ -110,8 +110,23 @@ def merge_changes(table: VersionedTable, changes: DataFrame, operation: str = "M
     )
 
 
-def upsert_rows(table: VersionedTable, rows: DataFrame, at=None) -> int:
-    """Replace whole rows by sale_id (insert the new ones), as one MERGE version."""
+def require_unique_keys(source: DataFrame, key: str = "sale_id") -> None:
+    """Fail when the merge source holds a key twice: a merge must not pick one at random."""
+    from strata.sources.tables import TableError
+
+    dup = source.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).collect()
+    if dup:
+        raise TableError(f"merge source holds {key} {dup[0][key]} more than once")
+
+
+def upsert_rows(table: VersionedTable, rows: DataFrame, at=None, check_keys: bool = True) -> int:
+    """Replace whole rows by sale_id (insert the new ones), as one MERGE version.
+
+    Duplicate source keys are an error unless ``check_keys`` is off (the caller
+    already deduplicated).
+    """
+    if check_keys:
+        require_unique_keys(rows)
     current = table.read()
     touched = current.join(rows.select("sale_id"), "sale_id", "left_semi").select("sale_date").unionByName(
         rows.select("sale_date")

@@ -218,3 +218,18 @@ def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """passed, failed rule ids and rule count of the contract on silver clean."""
     return quality.verdict(silver_quality_gate(spark, data_dir))
+
+
+def quality_report_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract results of two runs kept in one results table, rolled up per run and column.
+
+    The first run checks the raw feed (dates parsed), the second silver clean;
+    the roll-up shows per column how many rules each run evaluated, passed and
+    failed, which is what refinement fixed.
+    """
+    root = new_run_dir(spark, "quality-runs")
+    rules = _rules(spark, data_dir, suite=CONTRACT_SUITE)
+    record_results(spark, quality.validate(refine.normalize_dates(src.sale_records(spark, data_dir)), rules), root, "bronze")
+    silver = publish_silver(spark, data_dir, root).read()
+    stored = record_results(spark, quality.validate(silver, rules), root, "silver_clean")
+    return quality.rollup_per_column(stored.read().drop("run_at"), ["run_id"])
