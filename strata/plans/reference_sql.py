@@ -175,6 +175,126 @@ MERGED_LATEST_UPSERTS_SQL = "WITH" + SILVER_CLEAN_CTE + "," + _LATEST_MESSAGES.f
 
 APPLIED_CHANGE_FEED_SQL = "WITH" + SILVER_CLEAN_CTE + "," + _LATEST_MESSAGES.format(only="") + _APPLY
 
+
+_RANKED = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY {first}
+    sale_date ASC NULLS LAST, store_id ASC NULLS LAST, channel ASC NULLS LAST,
+    customer_id ASC NULLS LAST, product ASC NULLS LAST, units ASC NULLS LAST,
+    unit_price ASC NULLS LAST, total_price ASC NULLS LAST, promo_code ASC NULLS LAST,
+    source_file ASC NULLS LAST, batch_id ASC NULLS LAST, ingested_at ASC NULLS LAST) AS rn
+  FROM valid
+)"""
+
+DROPPED_DUPLICATES_SQL = "WITH" + SILVER_CLEAN_CTE + "," + _RANKED.format(first="") + """
+SELECT * EXCLUDE (rn) FROM ranked WHERE rn > 1"""
+
+LATEST_DELIVERY_PER_SALE_SQL = "WITH" + SILVER_CLEAN_CTE + "," + _RANKED.format(first="ingested_at DESC,") + """
+SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1"""
+
+FIRST_DELIVERY_PER_SALE_SQL = "WITH" + SILVER_CLEAN_CTE + "," + _RANKED.format(first="ingested_at ASC,") + """
+SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1"""
+
+BOTH_BRONZE_VERSIONS_SQL = """
+SELECT CAST(0 AS BIGINT) AS version, * FROM sale_records
+UNION ALL
+SELECT CAST(1 AS BIGINT) AS version, * FROM sale_records WHERE ingested_at < TIMESTAMPTZ '2024-12-01 00:00:00+00'"""
+
+LATEST_EXTRACT_SQL = """
+SELECT sale_id, sale_date, store_id, channel, customer_id, product, units,
+       CAST(NULL AS DOUBLE) AS unit_price, total_price, promo_code
+FROM sale_records WHERE ingested_at >= TIMESTAMPTZ '2024-11-15 00:00:00+00'"""
+
+DAILY_APPEND_VERSIONS_SQL = """
+WITH days AS (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS load_date, COUNT(*) AS n FROM sale_records GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY load_date) - 1 AS BIGINT) AS version, load_date,
+       CAST(n AS BIGINT) AS rows_appended,
+       CAST(SUM(n) OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_rows
+FROM days"""
+
+SILVER_AFTER_BOTH_ERASURES_SQL = "WITH" + SILVER_CLEAN_CTE + "," + REQUEST_KEYS_CTE + """
+SELECT * FROM clean
+WHERE customer_id IS DISTINCT FROM 'C0000000001'
+  AND (customer_id IS NULL OR upper(trim(customer_id)) NOT IN (SELECT customer_key FROM request_keys))"""
+
+ERASED_ROWS_DIFF_SQL = "WITH" + SILVER_CLEAN_CTE + "," + REQUEST_KEYS_CTE + """
+SELECT 'removed' AS change, * FROM clean
+WHERE customer_id = 'C0000000001' OR upper(trim(customer_id)) IN (SELECT customer_key FROM request_keys)"""
+
+GOLD_AFTER_CORRECTIONS_SQL = "WITH" + SILVER_CLEAN_CTE + "," + _LATEST_MESSAGES.format(only="") + ",\napplied AS (" + _APPLY + ")" + _gold("applied")
+
+ERASURE_LOSSES_SQL = "WITH" + SILVER_CLEAN_CTE + "," + REQUEST_KEYS_CTE + """,
+layers AS (
+  SELECT 'bronze' AS layer, customer_id FROM sale_records
+  UNION ALL SELECT 'silver_quarantine', customer_id FROM parsed WHERE sale_id IS NULL OR units <= 0 OR total_price <= 0
+  UNION ALL SELECT 'silver_clean', customer_id FROM clean)
+SELECT layer, CAST(COUNT(*) AS BIGINT) AS rows_before,
+       CAST(COUNT(*) FILTER (WHERE upper(trim(customer_id)) IN (SELECT customer_key FROM request_keys)) AS BIGINT) AS rows_removed,
+       CAST(COUNT(*) FILTER (WHERE customer_id IS NULL OR upper(trim(customer_id)) NOT IN (SELECT customer_key FROM request_keys)) AS BIGINT) AS rows_after
+FROM layers GROUP BY layer"""
+
+ERASURE_AUDIT_SQL = "WITH" + SILVER_CLEAN_CTE + """,
+q AS (SELECT * FROM parsed WHERE sale_id IS NULL OR units <= 0 OR total_price <= 0),
+r AS (SELECT request_id, upper(trim(customer_id)) AS customer_key FROM erasure_requests)
+SELECT r.request_id, r.customer_key,
+  CAST((SELECT COUNT(*) FROM sale_records s WHERE upper(trim(s.customer_id)) = r.customer_key) AS BIGINT) AS bronze_rows,
+  CAST((SELECT COUNT(*) FROM q WHERE upper(trim(q.customer_id)) = r.customer_key) AS BIGINT) AS quarantine_rows,
+  CAST((SELECT COUNT(*) FROM clean c WHERE upper(trim(c.customer_id)) = r.customer_key) AS BIGINT) AS silver_rows_before,
+  CAST(0 AS BIGINT) AS silver_rows_after
+FROM r"""
+
+
+def _validation(source: str, rule_filter: str) -> str:
+    """Contract results over ``source`` for the rules of ``quality_rules`` matching ``rule_filter``."""
+    return f""",
+cells AS (
+  SELECT * FROM (
+    SELECT CAST(sale_id AS VARCHAR) AS sale_id, CAST(sale_date AS VARCHAR) AS sale_date, store_id, channel,
+           customer_id, product, CAST(units AS VARCHAR) AS units, CAST(unit_price AS VARCHAR) AS unit_price,
+           CAST(total_price AS VARCHAR) AS total_price, promo_code
+    FROM {source})
+  UNPIVOT INCLUDE NULLS (v FOR column_name IN (sale_id, sale_date, store_id, channel, customer_id, product,
+                                               units, unit_price, total_price, promo_code))),
+per_value AS (SELECT column_name, v, COUNT(*) AS c FROM cells GROUP BY ALL),
+counted AS (
+  SELECT r.rule_id, r.kind, r.column_name, SUM(p.c) AS n,
+         coalesce(SUM(p.c) FILTER (WHERE p.v IS NULL), 0) AS nulls,
+         coalesce(SUM(p.c) FILTER (WHERE p.v IS NOT NULL AND (
+             (r.kind = 'unique' AND p.c >= 2)
+          OR (r.kind = 'between' AND ((r.min_value IS NOT NULL AND TRY_CAST(p.v AS DOUBLE) < r.min_value)
+                                   OR (r.max_value IS NOT NULL AND TRY_CAST(p.v AS DOUBLE) > r.max_value)))
+          OR (r.kind = 'in_set' AND NOT list_contains(r.value_set, p.v)))), 0) AS bad
+  FROM quality_rules r JOIN per_value p ON p.column_name = r.column_name
+  WHERE {rule_filter}
+  GROUP BY ALL),
+results AS (
+  SELECT rule_id, kind, column_name, CAST(n AS BIGINT) AS element_count,
+         CAST(CASE WHEN kind = 'not_null' THEN 0 ELSE nulls END AS BIGINT) AS missing_count,
+         CAST(CASE WHEN kind = 'not_null' THEN nulls ELSE bad END AS BIGINT) AS unexpected_count,
+         CASE WHEN kind = 'not_null' THEN n ELSE n - nulls END AS denominator
+  FROM counted)
+SELECT rule_id, kind, column_name, element_count, missing_count, unexpected_count,
+       CASE WHEN denominator > 0 THEN 100.0 * unexpected_count / denominator END AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM results"""
+
+
+CONTRACT = "r.suite = 'silver_contract'"
+NOT_NULL_ON_SILVER_SQL = "WITH" + SILVER_CLEAN_CTE + _validation("clean", CONTRACT + " AND r.kind = 'not_null'")
+UNIQUE_ON_FEED_SQL = "WITH" + PARSED_FEED_CTE + _validation("sale_records", CONTRACT + " AND r.kind = 'unique'")
+RANGES_ON_SILVER_SQL = "WITH" + SILVER_CLEAN_CTE + _validation("clean", "r.kind = 'between'")
+ALLOWED_VALUES_ON_SILVER_SQL = "WITH" + SILVER_CLEAN_CTE + _validation("clean", "r.kind = 'in_set'")
+CONTRACT_ON_FEED_SQL = "WITH" + PARSED_FEED_CTE + _validation("parsed", CONTRACT)
+EXTENDED_ON_SILVER_SQL = "WITH" + SILVER_CLEAN_CTE + _validation("clean", "r.suite = 'extended'")
+CONTRACT_ON_SILVER_SQL = "WITH" + SILVER_CLEAN_CTE + _validation("clean", CONTRACT)
+CONTRACT_VERDICT_SQL = "WITH" + SILVER_CLEAN_CTE + _validation("clean", CONTRACT).replace(
+    "\nSELECT rule_id, kind, column_name, element_count", ",\nfinal AS (SELECT rule_id, kind, column_name, element_count", 1
+) + """)
+SELECT bool_and(success) AS passed,
+       coalesce(list_sort(list(rule_id) FILTER (WHERE NOT success)), []) AS failed_rules,
+       CAST(COUNT(*) AS INTEGER) AS rules_evaluated
+FROM final"""
+
 # Query name -> the SQL stating its result.
 QUERIES = {
     "normalize_sale_date": NORMALIZED_SALE_DATES_SQL,
@@ -184,7 +304,25 @@ QUERIES = {
     "stream_quarantine_sink": QUARANTINE_ROWS_SQL,
     "silver_refine_clean": SILVER_CLEAN_SQL,
     "silver_rebuild_from_bronze_version": SILVER_CLEAN_SQL,
-    "stream_silver_first_arrival": None,
+    "stream_silver_first_arrival": FIRST_DELIVERY_PER_SALE_SQL,
+    "incremental_silver_upsert": LATEST_DELIVERY_PER_SALE_SQL,
+    "dropped_duplicate_rows": DROPPED_DUPLICATES_SQL,
+    "table_overwrite_versions": BOTH_BRONZE_VERSIONS_SQL,
+    "schema_evolution_writes": LATEST_EXTRACT_SQL,
+    "bronze_append_daily_loads": DAILY_APPEND_VERSIONS_SQL,
+    "read_as_of_time": SILVER_AFTER_BOTH_ERASURES_SQL,
+    "version_diff": ERASED_ROWS_DIFF_SQL,
+    "gold_refresh_after_corrections": GOLD_AFTER_CORRECTIONS_SQL,
+    "gdpr_erase_all_layers": ERASURE_LOSSES_SQL,
+    "erasure_audit_report": ERASURE_AUDIT_SQL,
+    "check_not_null_silver": NOT_NULL_ON_SILVER_SQL,
+    "check_unique_bronze": UNIQUE_ON_FEED_SQL,
+    "check_between_silver": RANGES_ON_SILVER_SQL,
+    "check_in_set_silver": ALLOWED_VALUES_ON_SILVER_SQL,
+    "validate_suite_bronze": CONTRACT_ON_FEED_SQL,
+    "validate_suite_extended": EXTENDED_ON_SILVER_SQL,
+    "silver_quality_gate": CONTRACT_ON_SILVER_SQL,
+    "quality_gate_verdict": CONTRACT_VERDICT_SQL,
     "duplicate_sale_id_report": DUPLICATE_SALE_IDS_SQL,
     "quarantine_reason_breakdown": QUARANTINE_REASONS_SQL,
     "row_accounting_reconciliation": ROW_ACCOUNTING_SQL,
@@ -209,4 +347,3 @@ QUERIES = {
     "apply_change_feed": APPLIED_CHANGE_FEED_SQL,
     "stream_apply_corrections": APPLIED_CHANGE_FEED_SQL,
 }
-QUERIES = {k: v for k, v in QUERIES.items() if v is not None}

@@ -49,26 +49,17 @@ def normalized(rows) -> list[tuple]:
 
 
 def spark_rows(df) -> list[tuple]:
-    """Collect with UTC-naive timestamps, whatever the Python process time zone."""
+    """Collect with UTC-naive timestamps, whatever the session or process time zone."""
     from pyspark.sql import functions as F
     from pyspark.sql.types import TimestampType
 
-    cols = [
-        F.date_format(F.col(f.name), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(f.name)
-        if isinstance(f.dataType, TimestampType)
-        else F.col(f.name)
-        for f in df.schema.fields
+    epoch = dt.datetime(1970, 1, 1)
+    is_ts = [isinstance(f.dataType, TimestampType) for f in df.schema.fields]
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if t else F.col(f.name) for f, t in zip(df.schema.fields, is_ts)]
+    return [
+        tuple(epoch + dt.timedelta(microseconds=v) if t and v is not None else v for v, t in zip(r, is_ts))
+        for r in df.select(*cols).collect()
     ]
-    rows = df.select(*cols).collect()
-    fixed = []
-    for r in rows:
-        vals = []
-        for f, v in zip(df.schema.fields, r):
-            if isinstance(f.dataType, TimestampType) and v is not None:
-                v = dt.datetime.fromisoformat(v)
-            vals.append(v)
-        fixed.append(tuple(vals))
-    return fixed
 
 
 def diff(expected: list[tuple], got: list[tuple], limit: int = 5) -> str:
