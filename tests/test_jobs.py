@@ -98,3 +98,81 @@ def test_history_sequence(spark, small_dir):
 @pytest.mark.parametrize("name", ["schema_evolution_writes", "bronze_append_daily_loads", "gdpr_erase_all_layers"])
 def test_jobs_run(spark, small_dir, name):
     assert table_jobs.__dict__[name](spark, small_dir).count() > 0
+
+
+def _order_key(values):
+    out = []
+    for v in values:
+        if v is None:
+            out.append((1, 0, 0))
+        elif isinstance(v, float) and math.isnan(v):
+            out.append((0, 1, 0))
+        else:
+            out.append((0, 0, v))
+    return tuple(out)
+
+
+def test_watermark_against_day_by_day_replay(spark, small_dir):
+    """Replays the feed one delivery day at a time in plain Python."""
+    import datetime as dt
+    from decimal import ROUND_HALF_UP, Decimal
+
+    import pyarrow.parquet as pq
+
+    from strata.sources.feed import FEED_COLUMNS
+
+    table = pq.read_table(f"{small_dir}/sale_records.parquet", columns=FEED_COLUMNS).to_pylist()
+
+    def parse(text):
+        try:
+            d = dt.date.fromisoformat(text) if text and len(text) == 10 and text[4] == "-" and text[7] == "-" else None
+        except ValueError:
+            return None
+        return d if d is not None and d.isoformat() == text and text.isascii() else None
+
+    days = {}
+    for r in table:
+        r = dict(r, sale_date=parse(r["sale_date"]))
+        days.setdefault(r["ingested_at"].astimezone(dt.timezone.utc).date(), []).append(r)
+    mark, seen, kept, late = None, set(), [], []
+    for day in sorted(days):
+        rows = days[day]
+        wm = None if mark is None else mark - dt.timedelta(days=3)
+        fresh = []
+        for r in rows:
+            if r["sale_date"] is None:
+                continue
+            if wm is not None and r["sale_date"] < wm:
+                late.append((r["sale_id"], r["sale_date"], wm))
+                continue
+            valid = r["sale_id"] is not None and r["units"] is not None and r["total_price"] is not None and (
+                math.isnan(r["units"]) or r["units"] > 0) and (math.isnan(r["total_price"]) or r["total_price"] > 0)
+            if valid:
+                fresh.append(r)
+        fresh.sort(key=lambda r: (r["ingested_at"], _order_key([r[c] for c in FEED_COLUMNS if c not in ("sale_id", "ingested_at")])))
+        for r in fresh:
+            if r["sale_id"] not in seen:
+                seen.add(r["sale_id"])
+                kept.append(r)
+        dated = [r["sale_date"] for r in rows if r["sale_date"] is not None]
+        if dated:
+            mark = max([mark, *dated]) if mark else max(dated)
+    expected = {}
+    for r in kept:
+        key = (r["sale_date"], r["store_id"], r["channel"])
+        rev, units = expected.get(key, (None, None))
+        p = r["total_price"]
+        if p is not None and not math.isnan(p):
+            cents = Decimal(repr(p)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            rev = cents if rev is None else rev + cents
+        if r["units"] is not None:
+            units = r["units"] if units is None else units + r["units"]
+        expected[key] = (rev, units)
+    got = {(r["sale_date"], r["store_id"], r["channel"]): (r["revenue"], r["total_units"])
+           for r in stream_jobs.stream_daily_sales_watermark(spark, small_dir).collect()}
+    assert set(got) == set(expected)
+    for key, (rev, units) in expected.items():
+        assert got[key][0] == rev and got[key][1] == pytest.approx(units)
+    got_late = sorted((r["sale_id"] or 0, r["sale_date"], r["watermark"])
+                      for r in stream_jobs.stream_late_rows_dropped(spark, small_dir).collect())
+    assert got_late == sorted((s or 0, d, w) for s, d, w in late)
