@@ -295,6 +295,46 @@ SELECT bool_and(success) AS passed,
        CAST(COUNT(*) AS INTEGER) AS rules_evaluated
 FROM final"""
 
+
+ROWS_PER_BATCH_SQL = "SELECT batch_id, CAST(COUNT(*) AS BIGINT) AS row_count FROM sale_records GROUP BY batch_id"
+
+TOP_OFFENDING_VALUES_SQL = "WITH" + SILVER_CLEAN_CTE + _validation("clean", CONTRACT).split("\ncounted AS (")[0] + """
+offending AS (
+  SELECT r.rule_id, p.v, p.c FROM quality_rules r JOIN per_value p ON p.column_name = r.column_name
+  WHERE r.suite = 'silver_contract' AND (
+       (r.kind = 'not_null' AND p.v IS NULL)
+    OR (r.kind = 'unique' AND p.v IS NOT NULL AND p.c >= 2)
+    OR (r.kind = 'between' AND p.v IS NOT NULL
+        AND ((r.min_value IS NOT NULL AND TRY_CAST(p.v AS DOUBLE) < r.min_value)
+          OR (r.max_value IS NOT NULL AND TRY_CAST(p.v AS DOUBLE) > r.max_value)))
+    OR (r.kind = 'in_set' AND p.v IS NOT NULL AND NOT list_contains(r.value_set, p.v)))),
+ranked AS (
+  SELECT rule_id, v, c, row_number() OVER (PARTITION BY rule_id ORDER BY c DESC, TRY_CAST(v AS DOUBLE) ASC NULLS FIRST, v ASC NULLS FIRST) AS rank
+  FROM offending)
+SELECT rule_id, CAST(rank AS INTEGER) AS rank, v AS value, CAST(c AS BIGINT) AS count FROM ranked WHERE rank <= 20"""
+
+LAYER_SUMMARY_SQL = "WITH" + SILVER_CLEAN_CTE + _validation("clean", CONTRACT).replace(
+    "\nSELECT rule_id, kind, column_name, element_count", ",\nfinal AS (SELECT rule_id, kind, column_name, element_count", 1
+) + """),
+gate AS (SELECT bool_and(success) AS passed FROM final),
+""" + REQUEST_KEYS_CTE.strip() + """,
+counts AS (
+  SELECT 'bronze' AS layer, COUNT(*) AS n, 0 AS ord FROM sale_records
+  UNION ALL SELECT 'silver_quarantine', COUNT(*), 1 FROM parsed WHERE sale_id IS NULL OR units <= 0 OR total_price <= 0
+  UNION ALL SELECT 'undecided', COUNT(*), 2 FROM parsed WHERE sale_id IS NOT NULL AND (units IS NULL OR total_price IS NULL)
+        AND NOT coalesce(units <= 0, false) AND NOT coalesce(total_price <= 0, false)
+  UNION ALL SELECT 'duplicates_dropped', (SELECT COUNT(*) FROM valid) - (SELECT COUNT(*) FROM clean), 3
+  UNION ALL SELECT 'silver_clean', COUNT(*), 4 FROM clean
+  UNION ALL SELECT 'gold', COUNT(*), 5 FROM (SELECT DISTINCT sale_date, store_id, channel FROM clean)
+  UNION ALL SELECT 'silver_clean_erased', COUNT(*), 6 FROM clean
+        WHERE customer_id IS NULL OR upper(trim(customer_id)) NOT IN (SELECT customer_key FROM request_keys))
+SELECT layer,
+       CAST(CASE WHEN layer IN ('gold', 'silver_clean_erased') AND NOT (SELECT passed FROM gate) THEN NULL ELSE n END AS BIGINT) AS row_count,
+       CASE WHEN layer IN ('undecided', 'duplicates_dropped') THEN false
+            WHEN layer IN ('gold', 'silver_clean_erased') THEN (SELECT passed FROM gate) ELSE true END AS written,
+       (SELECT passed FROM gate) AS gate_passed
+FROM counts"""
+
 # Query name -> the SQL stating its result.
 QUERIES = {
     "normalize_sale_date": NORMALIZED_SALE_DATES_SQL,
@@ -323,6 +363,10 @@ QUERIES = {
     "validate_suite_extended": EXTENDED_ON_SILVER_SQL,
     "silver_quality_gate": CONTRACT_ON_SILVER_SQL,
     "quality_gate_verdict": CONTRACT_VERDICT_SQL,
+    "stream_restart_exactly_once": ROWS_PER_BATCH_SQL,
+    "unexpected_value_summary": TOP_OFFENDING_VALUES_SQL,
+    "medallion_daily_run": LAYER_SUMMARY_SQL,
+    "medallion_restart_after_stop": LAYER_SUMMARY_SQL,
     "duplicate_sale_id_report": DUPLICATE_SALE_IDS_SQL,
     "quarantine_reason_breakdown": QUARANTINE_REASONS_SQL,
     "row_accounting_reconciliation": ROW_ACCOUNTING_SQL,

@@ -34,6 +34,8 @@ def test_clean_line_strips_bom_and_carriage_return(spark):
 
 
 def drop_file(spark):
+    # Two drop files made up for the test: a byte-order mark, a repeated header,
+    # a blank line, a short line, a padded field, text in a number and an extra field.
     header = "sale_id,sale_date,units,total_price"
     lines = [
         ("f1.csv", 1, "﻿" + header + "\r"),

@@ -8,6 +8,7 @@ from strata.operators import quality
 from strata.operators.quality import QualityGateFailed, Rule
 
 NAN = float("nan")
+# Rows made up for the test: copies, NULLs, NaN, padded and foreign channel values.
 ROWS = [
     (1, 1.0, 10.0, "STORE"),
     (1, 0.5, 0.005, "store"),

@@ -23,6 +23,7 @@ def row(sale_id, date="2024-11-25", store="STORE_000001", channel="STORE", custo
     return (sale_id, date, store, channel, customer, product, units, price, total, promo, source, batch, at)
 
 
+# Sale rows made up for the test, one odd case per line.
 ROWS = [
     row(1),
     row(1),                                   # exact copy

@@ -11,6 +11,7 @@ from strata.sources.tables import MAX_FRAGMENTS, TableError, VersionedTable
 UTC = dt.timezone.utc
 SCHEMA = "sale_id BIGINT, sale_date DATE, customer_id STRING, units DOUBLE"
 D1, D2, D3 = dt.date(2024, 11, 25), dt.date(2024, 11, 26), dt.date(2024, 11, 27)
+# Sales made up for the test; one has no date and no customer.
 ROWS = [(1, D1, "C001", 2.0), (2, D1, "C002", 1.0), (5, D2, "C001", 2.0), (8, D3, "C007", 1.0), (9, None, None, 1.0)]
 
 
