@@ -124,7 +124,7 @@ class WatermarkedSalesSink(BatchSink):
         accepted = self.table("accepted")
         if accepted.current() is not None:
             first = first.join(accepted.read().select("sale_id"), "sale_id", "left_anti")
-        self._append("accepted", first, batch_id)
+        accepted.append(first, tags=self.tag(batch_id), partition_by=["sale_date"])
         self._append("day_max", batch_days, batch_id)
         self._emit(batch_id, final=False)
 
@@ -132,21 +132,28 @@ class WatermarkedSalesSink(BatchSink):
         self.table(name).append(rows, tags=self.tag(batch_id))
 
     def _emit(self, batch_id, final: bool) -> None:
+        """Publish the groups of dates the watermark passed since the last emission.
+
+        Rows accepted later are never dated before the watermark, so the dates
+        in [previous horizon, new horizon) are final; each date is emitted once.
+        """
         accepted = self.table("accepted")
         if accepted.current() is None:
             return
-        rows = accepted.read()
         out = self.table("daily_sales")
-        if out.current() is not None:
-            done = out.read().select("sale_date").distinct()
-            rows = rows.join(done, "sale_date", "left_anti")
+        previous = out.current().tags.get("horizon") if out.current() is not None else None
+        rows = accepted.read()
+        if previous is not None:
+            rows = rows.where(F.col("sale_date") >= F.lit(previous).cast("date"))
+        horizon = None
         if not final:
             # The stream's current watermark: one scalar.
-            wm = self._day_max().agg(F.date_sub(F.max("max_sale_date"), self.delay)).collect()[0][0]
-            if wm is None:
+            horizon = self._day_max().agg(F.date_sub(F.max("max_sale_date"), self.delay)).collect()[0][0]
+            if horizon is None or (previous is not None and horizon.isoformat() <= previous):
                 return
-            rows = rows.where(F.col("sale_date") < F.lit(wm))
-        self._append("daily_sales", aggregates.daily_store_sales(rows), batch_id)
+            rows = rows.where(F.col("sale_date") < F.lit(horizon))
+        tags = {**self.tag(batch_id), "horizon": horizon.isoformat() if horizon else "9999-12-31"}
+        out.append(aggregates.daily_store_sales(rows), tags=tags, partition_by=["sale_date"])
 
     def flush(self) -> None:
         """Emit the groups the watermark has not passed yet, at the end of the stream."""
@@ -166,7 +173,9 @@ class CorrectionSink(BatchSink):
         latest = changes.latest_per_sale(changes.distinct_messages(batch.drop(DAY)))
         applied = self.table("applied")
         if applied.current() is not None:
-            seen = applied.read().groupBy("sale_id").agg(F.max(F.struct("changed_at", "correction_id")).alias("seen"))
+            # Only the sales this batch names: the state is semi-joined before it is aggregated.
+            mine = applied.read().join(latest.select("sale_id"), "sale_id", "left_semi")
+            seen = mine.groupBy("sale_id").agg(F.max(F.struct("changed_at", "correction_id")).alias("seen"))
             latest = latest.join(seen, "sale_id", "left").where(
                 F.col("seen").isNull() | (F.struct("changed_at", "correction_id") > F.col("seen"))
             ).drop("seen")

@@ -176,3 +176,24 @@ def test_watermark_against_day_by_day_replay(spark, small_dir):
     got_late = sorted((r["sale_id"] or 0, r["sale_date"], r["watermark"])
                       for r in stream_jobs.stream_late_rows_dropped(spark, small_dir).collect())
     assert got_late == sorted((s or 0, d, w) for s, d, w in late)
+
+
+def test_watermark_stream_over_two_waves_matches_one(spark, small_dir, tmp_path):
+    """Landing the feed in two waves gives two micro-batches and the same tables."""
+    from strata.functions import utc_date
+    from strata.sources import feed as src
+    from strata.streaming import sinks
+    from strata.streaming.replay import land_by_day, landed_schema, run_stream
+
+    rows = src.sale_records(spark, small_dir)
+    root = str(tmp_path / "waves")
+    landing, checkpoint = f"{root}/landing", f"{root}/_checkpoint"
+    sink = sinks.WatermarkedSalesSink(spark, root)
+    land_by_day(rows, utc_date("ingested_at"), landing, last="2024-11-20")
+    run_stream(spark, landing, landed_schema(rows), sink, checkpoint)
+    land_by_day(rows, utc_date("ingested_at"), landing, first="2024-11-21")
+    run_stream(spark, landing, landed_schema(rows), sink, checkpoint)
+    sink.flush()
+    assert len([v for v in sink.table("day_max").versions()]) == 2
+    assert same(sink.table("daily_sales").read(), stream_jobs.stream_daily_sales_watermark(spark, small_dir))
+    assert same(sink.table("late_rows").read(), stream_jobs.stream_late_rows_dropped(spark, small_dir))
