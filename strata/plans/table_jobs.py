@@ -62,8 +62,7 @@ def partitioned_overwrite_by_date(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _week(table: VersionedTable) -> DataFrame:
-    start, end = F.lit(WEEK_START).cast("date"), F.lit(WEEK_END).cast("date")
-    return table.read().where(F.col("sale_date").between(start, end))
+    return table.read_between("sale_date", WEEK_START, WEEK_END)
 
 
 def date_range_pruned_scan(spark: SparkSession, data_dir: str) -> DataFrame:

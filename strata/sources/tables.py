@@ -150,7 +150,9 @@ class VersionedTable:
 
     def _load_history(self) -> list:
         try:
-            hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.path}/_history")
+            # A glob: a table never written has no history folder, and a glob that
+            # matches nothing fails without logging a missing-path trace.
+            hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.path}/_histor[y]")
             rows = [r.asDict() for r in hist.withColumn("_micros", F.unix_micros("timestamp")).collect()]
             return sorted(rows, key=lambda r: r["version"])
         except Exception as exc:  # a table that was never written has no history folder
@@ -256,6 +258,13 @@ class VersionedTable:
         added = b.exceptAll(a).select(F.lit("added").alias("change"), "*")
         return removed.unionByName(added)
 
+    def read_between(self, column: str, low, high, version: int | None = None) -> DataFrame:
+        """Rows with ``column`` in [low, high] (NULLs excluded); on the partition
+        column only the folders of that range are listed and scanned."""
+        df = self.read(version)
+        return df.where(F.col(column).between(F.lit(low).cast(df.schema[column].dataType),
+                                              F.lit(high).cast(df.schema[column].dataType)))
+
     def history(self) -> DataFrame:
         """version, timestamp, operation and operationParameters, newest first."""
         hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.path}/_history")

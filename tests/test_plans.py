@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from strata.operators import refine
 from strata.plans import table_jobs
@@ -30,3 +31,16 @@ def test_dedup_limits_before_the_shuffle(spark, small_dir):
     text = plan(refine.refine_clean(feed.sale_records(spark, small_dir)))
     assert "WindowGroupLimit" in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
+
+
+def test_more_row_rules_add_no_scans(spark, small_dir):
+    from strata.operators import quality
+    from strata.operators.quality import Rule
+
+    rows = refine.normalize_dates(feed.sale_records(spark, small_dir))
+    few = [Rule("A", "not_null", "sale_id"), Rule("B", "between", "units", min_value=1.0)]
+    many = few + [Rule("C", "in_set", "channel", value_set=("STORE",)), Rule("D", "not_null", "product"),
+                  Rule("E", "between", "total_price", min_value=0.01, max_value=1e6)]
+    scans = [len(re.findall(r"^\(\d+\) Scan parquet", plan(quality.validate(rows, rules)), re.M))
+             for rules in (few, many)]
+    assert scans[0] == scans[1] == 1
