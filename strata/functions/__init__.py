@@ -5,6 +5,7 @@ from strata.functions.columns import (
     cents,
     customer_key,
     first_by_order,
+    number_text,
     parse_iso_date,
     utc_date,
     utc_timestamp,
@@ -15,6 +16,7 @@ __all__ = [
     "cents",
     "customer_key",
     "first_by_order",
+    "number_text",
     "parse_iso_date",
     "utc_date",
     "utc_timestamp",

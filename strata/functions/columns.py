@@ -64,3 +64,13 @@ def first_by_order(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def number_text(c: str | Column) -> Column:
+    """A double as its shortest round-trip text: plain notation for magnitudes in
+    [1e-4, 1e16) (``0.0005``, ``2.0``), Spark's exponent form outside it."""
+    v = _col(c)
+    digits = v.try_cast(DecimalType(38, 18)).cast("string")
+    plain = F.regexp_replace(F.regexp_replace(digits, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
+    in_range = (F.abs(v) >= F.lit(1e-4)) & (F.abs(v) < F.lit(1e16))
+    return F.when(v == 0, F.lit("0.0")).when(in_range & plain.isNotNull(), plain).otherwise(v.cast("string"))

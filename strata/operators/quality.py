@@ -28,6 +28,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions import number_text
+
 RESULT_COLUMNS = [
     "rule_id", "kind", "column_name", "element_count", "missing_count",
     "unexpected_count", "unexpected_percent", "success",
@@ -210,6 +212,8 @@ def unexpected_values(df: DataFrame, rules: list[Rule], k: int = 20) -> DataFram
         dtype = df.schema[r.column_name].dataType.typeName()
         if dtype == "date":
             text = F.date_format("_v", "yyyy-MM-dd")
+        elif dtype in ("double", "float"):
+            text = number_text("_v")
         else:
             text = F.col("_v").cast("string")
         frames.append(ranked.select("rule_id", F.col("rank").cast("int").alias("rank"), text.alias("value"), "count"))

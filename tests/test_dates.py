@@ -42,3 +42,14 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row["d"] == dt.date(2024, 11, 30)
+
+
+def test_number_text_is_shortest_round_trip(spark):
+    from strata.functions import number_text
+
+    values = [0.004, 0.0005, 0.25, 1.0, 2.5, 1234567.0, 0.1, 123.456, -0.75, 0.0, 1e-05, 1e16]
+    df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
+    got = [r[0] for r in df.select(number_text("v")).collect()]
+    plain = [repr(v) for v in values[:-2]]
+    assert got[:-2] == plain
+    assert float(got[-2]) == 1e-05 and float(got[-1]) == 1e16
