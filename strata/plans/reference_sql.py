@@ -274,7 +274,7 @@ results AS (
          CASE WHEN kind = 'not_null' THEN n ELSE n - nulls END AS denominator
   FROM counted)
 SELECT rule_id, kind, column_name, element_count, missing_count, unexpected_count,
-       CASE WHEN denominator > 0 THEN 100.0 * unexpected_count / denominator END AS unexpected_percent,
+       CASE WHEN denominator > 0 THEN CAST(100.0 AS DOUBLE) * unexpected_count / denominator END AS unexpected_percent,
        unexpected_count = 0 AS success
 FROM results"""
 
