@@ -34,16 +34,25 @@ def work_root(spark: SparkSession) -> str:
     It is the cluster's checkpoint folder (``spark.checkpoint.dir``). Only a local
     session without one gets a fresh temporary folder, set as its checkpoint folder.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        sc = None
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if sc is None:
+        return _LOCAL_ROOTS.setdefault(id(spark), tempfile.mkdtemp(prefix="strata-"))
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Temporary work folders of local sessions that cannot hold a checkpoint folder.
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared work folder."""
     return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
