@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import parse_iso_date
-from strata.sources.feed import CORRECTABLE_COLUMNS, DELIVERY_COLUMNS, FEED_COLUMNS
+from strata.sources.feed import CORRECTABLE_COLUMNS, FEED_COLUMNS
 from strata.sources.tables import VersionedTable
 
 MERGE_PREDICATE = "target.sale_id = source.sale_id"
@@ -139,13 +139,13 @@ def upsert_rows(table: VersionedTable, rows: DataFrame, at=None, check_keys: boo
 
 
 __all__ = [
-    "DELIVERY_COLUMNS",
     "apply_changes",
     "as_changes",
     "distinct_messages",
     "latest_per_sale",
     "merge_changes",
     "source_key_check",
+    "require_unique_keys",
     "touched_dates",
     "upsert_rows",
 ]
