@@ -335,6 +335,57 @@ SELECT layer,
        (SELECT passed FROM gate) AS gate_passed
 FROM counts"""
 
+
+def _validation_by(source: str, key: str, rule_filter: str) -> str:
+    """Contract results over ``source`` per value of ``key`` (each group checked on its own)."""
+    return f""",
+cells AS (
+  SELECT * FROM (
+    SELECT {key} AS grp, CAST(sale_id AS VARCHAR) AS sale_id, CAST(sale_date AS VARCHAR) AS sale_date, store_id,
+           channel, customer_id, product, CAST(units AS VARCHAR) AS units, CAST(unit_price AS VARCHAR) AS unit_price,
+           CAST(total_price AS VARCHAR) AS total_price, promo_code
+    FROM {source})
+  UNPIVOT INCLUDE NULLS (v FOR column_name IN (sale_id, sale_date, store_id, channel, customer_id, product,
+                                               units, unit_price, total_price, promo_code))),
+per_value AS (SELECT grp, column_name, v, COUNT(*) AS c FROM cells GROUP BY ALL),
+counted AS (
+  SELECT p.grp, r.rule_id, r.kind, r.column_name, SUM(p.c) AS n,
+         coalesce(SUM(p.c) FILTER (WHERE p.v IS NULL), 0) AS nulls,
+         coalesce(SUM(p.c) FILTER (WHERE p.v IS NOT NULL AND (
+             (r.kind = 'unique' AND p.c >= 2)
+          OR (r.kind = 'between' AND ((r.min_value IS NOT NULL AND TRY_CAST(p.v AS DOUBLE) < r.min_value)
+                                   OR (r.max_value IS NOT NULL AND TRY_CAST(p.v AS DOUBLE) > r.max_value)))
+          OR (r.kind = 'in_set' AND NOT list_contains(r.value_set, p.v)))), 0) AS bad
+  FROM quality_rules r JOIN per_value p ON p.column_name = r.column_name
+  WHERE {rule_filter}
+  GROUP BY ALL),
+results AS (
+  SELECT grp, rule_id, kind, column_name, CAST(n AS BIGINT) AS element_count,
+         CAST(CASE WHEN kind = 'not_null' THEN nulls ELSE bad END AS BIGINT) AS unexpected_count
+  FROM counted)"""
+
+
+PARTITION_QUALITY_ROLLUP_SQL = "WITH" + SILVER_CLEAN_CTE + _validation_by("clean", "sale_date", CONTRACT) + """
+SELECT grp AS sale_date, column_name, CAST(COUNT(*) AS INTEGER) AS rules_evaluated,
+       CAST(COUNT(*) FILTER (WHERE unexpected_count = 0) AS INTEGER) AS rules_passed,
+       CAST(COUNT(*) FILTER (WHERE unexpected_count > 0) AS INTEGER) AS rules_failed
+FROM results GROUP BY ALL"""
+
+DAILY_LOAD_QUALITY_SQL = "WITH" + PARSED_FEED_CTE + """,
+day_valid AS (
+  SELECT *, CAST(timezone('UTC', ingested_at) AS DATE) AS load_date FROM parsed
+  WHERE sale_id IS NOT NULL AND units > 0 AND total_price > 0),
+day_clean AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY load_date, sale_id ORDER BY
+      sale_date ASC NULLS LAST, store_id ASC NULLS LAST, channel ASC NULLS LAST,
+      customer_id ASC NULLS LAST, product ASC NULLS LAST, units ASC NULLS LAST,
+      unit_price ASC NULLS LAST, total_price ASC NULLS LAST, promo_code ASC NULLS LAST,
+      source_file ASC NULLS LAST, batch_id ASC NULLS LAST, ingested_at ASC NULLS LAST) AS rn
+    FROM day_valid)
+  WHERE rn = 1)""" + _validation_by("day_clean", "load_date", CONTRACT) + """
+SELECT grp AS load_date, rule_id, element_count, unexpected_count, unexpected_count = 0 AS success FROM results"""
+
 # Query name -> the SQL stating its result.
 QUERIES = {
     "normalize_sale_date": NORMALIZED_SALE_DATES_SQL,
@@ -367,6 +418,8 @@ QUERIES = {
     "unexpected_value_summary": TOP_OFFENDING_VALUES_SQL,
     "medallion_daily_run": LAYER_SUMMARY_SQL,
     "medallion_restart_after_stop": LAYER_SUMMARY_SQL,
+    "quality_report_per_partition": PARTITION_QUALITY_ROLLUP_SQL,
+    "stream_quality_per_load_day": DAILY_LOAD_QUALITY_SQL,
     "duplicate_sale_id_report": DUPLICATE_SALE_IDS_SQL,
     "quarantine_reason_breakdown": QUARANTINE_REASONS_SQL,
     "row_accounting_reconciliation": ROW_ACCOUNTING_SQL,
