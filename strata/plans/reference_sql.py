@@ -386,6 +386,36 @@ day_clean AS (
   WHERE rn = 1)""" + _validation_by("day_clean", "load_date", CONTRACT) + """
 SELECT grp AS load_date, rule_id, element_count, unexpected_count, unexpected_count = 0 AS success FROM results"""
 
+
+RUN_QUALITY_ROLLUP_SQL = "WITH" + SILVER_CLEAN_CTE + """,
+runs AS (SELECT 'bronze' AS run_id, * FROM parsed UNION ALL SELECT 'silver_clean' AS run_id, * FROM clean)""" + \
+    _validation_by("runs", "run_id", CONTRACT) + """
+SELECT grp AS run_id, column_name, CAST(COUNT(*) AS INTEGER) AS rules_evaluated,
+       CAST(COUNT(*) FILTER (WHERE unexpected_count = 0) AS INTEGER) AS rules_passed,
+       CAST(COUNT(*) FILTER (WHERE unexpected_count > 0) AS INTEGER) AS rules_failed
+FROM results GROUP BY ALL"""
+
+RERUN_VERSIONS_SQL = "WITH" + SILVER_CLEAN_CTE + _validation("clean", CONTRACT).replace(
+    "\nSELECT rule_id, kind, column_name, element_count", ",\nfinal AS (SELECT rule_id, kind, column_name, element_count", 1
+) + """),
+gate AS (SELECT bool_and(success) AS passed FROM final),
+""" + REQUEST_KEYS_CTE.strip() + """,
+n AS (SELECT
+  (SELECT COUNT(*) FROM sale_records) AS bronze,
+  (SELECT COUNT(*) FROM parsed WHERE sale_id IS NULL OR units <= 0 OR total_price <= 0) AS quarantine,
+  (SELECT COUNT(*) FROM clean) AS clean,
+  (SELECT COUNT(*) FROM (SELECT DISTINCT sale_date, store_id, channel FROM clean)) AS gold,
+  (SELECT COUNT(*) FROM clean WHERE customer_id IS NULL
+     OR upper(trim(customer_id)) NOT IN (SELECT customer_key FROM request_keys)) AS erased,
+  (SELECT passed FROM gate) AS passed),
+runs AS (SELECT * FROM range(2) t(run))
+SELECT table_name, CAST(version AS BIGINT) AS version, operation, CAST(row_count AS BIGINT) AS row_count FROM (
+  SELECT 'bronze' AS table_name, run AS version, 'WRITE' AS operation, bronze AS row_count FROM runs, n
+  UNION ALL SELECT 'silver_quarantine', run, 'WRITE', quarantine FROM runs, n
+  UNION ALL SELECT 'silver_clean', CASE WHEN passed THEN 2 * run ELSE run END, 'WRITE', clean FROM runs, n
+  UNION ALL SELECT 'silver_clean', 2 * run + 1, 'DELETE', erased FROM runs, n WHERE passed
+  UNION ALL SELECT 'gold', run, 'WRITE', gold FROM runs, n WHERE passed)"""
+
 # Query name -> the SQL stating its result.
 QUERIES = {
     "normalize_sale_date": NORMALIZED_SALE_DATES_SQL,
@@ -420,6 +450,8 @@ QUERIES = {
     "medallion_restart_after_stop": LAYER_SUMMARY_SQL,
     "quality_report_per_partition": PARTITION_QUALITY_ROLLUP_SQL,
     "stream_quality_per_load_day": DAILY_LOAD_QUALITY_SQL,
+    "quality_report_per_run": RUN_QUALITY_ROLLUP_SQL,
+    "medallion_rerun_idempotent": RERUN_VERSIONS_SQL,
     "duplicate_sale_id_report": DUPLICATE_SALE_IDS_SQL,
     "quarantine_reason_breakdown": QUARANTINE_REASONS_SQL,
     "row_accounting_reconciliation": ROW_ACCOUNTING_SQL,
