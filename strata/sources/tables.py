@@ -135,6 +135,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
         # History rows seen or written by this handle; a single writer keeps it exact.
         self._rows: list | None = [] if new else None
+        # The parsed form of ``_rows``, rebuilt when the rows change.
+        self._parsed: tuple | None = None
         # Partition values the last copy-on-write change rewrote (None: all of them).
         self.last_touched: list | None = None
 
@@ -161,8 +163,11 @@ class VersionedTable:
             raise
 
     def versions(self) -> list[Version]:
+        rows = self._history_rows()
+        if self._parsed is not None and self._parsed[0] is rows:
+            return self._parsed[1]
         out = []
-        for r in self._history_rows():
+        for r in rows:
             out.append(
                 Version(
                     version=r["version"],
@@ -175,6 +180,7 @@ class VersionedTable:
                     tags=dict(r["tags"] or {}),
                 )
             )
+        self._parsed = (rows, out)
         return out
 
     def exists(self) -> bool:
