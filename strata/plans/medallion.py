@@ -73,10 +73,13 @@ def run_daily_flow(
     run_id: str | None = None,
     stop_after: str | None = None,
     extra_layers: DataFrame | None = None,
+    raise_on_failure: bool = False,
 ) -> DataFrame:
     """Run (or resume) the flow over ``bronze_rows`` and return its layer summary.
 
-    Columns of the summary: layer, row_count, written, gate_passed.
+    Columns of the summary: layer, row_count, written, gate_passed. With
+    ``raise_on_failure``, a failed gate raises :class:`quality.QualityGateFailed`
+    (carrying the failed rule ids) once its results are published.
     """
     run_id = run_id or uuid.uuid4().hex
     tables = FlowTables(root, spark)
@@ -112,6 +115,8 @@ def run_daily_flow(
         version = stored.append(stamped, tags={"run_id": run_id})
         finish("gate", {"passed": quality.gate_passes(stored.read(version).where(F.col("run_id") == run_id))})
     passed = done["gate"]["passed"]
+    if not passed and raise_on_failure:
+        quality.enforce(tables.table("quality_results").read().where(F.col("run_id") == run_id))
 
     if passed and "gold" not in done:
         gv = gold.overwrite(aggregates.daily_store_sales(clean.read(clean_version)), partition_by=["sale_date"])

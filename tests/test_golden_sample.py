@@ -85,3 +85,23 @@ def test_sample_flow(spark, tmp_path):
     assert [r["sale_id"] for r in quarantined] == [7]
     results = VersionedTable(spark, f"{root}/quality_results").read()
     assert quality.gate_passes(results)
+
+
+def test_failed_gate_halts_before_gold(spark, tmp_path):
+    from strata.operators.quality import QualityGateFailed
+
+    path = tmp_path / "sales.csv"
+    path.write_text(SAMPLE)
+    feed = read_csv(spark, str(path)).select(*[F.col(k).alias(v) for k, v in NAMES.items()])
+    strict = [*RULES, Rule("R9", "between", "units", max_value=1.0)]
+    root = str(tmp_path / "lake")
+    requests = spark.createDataFrame([("C001",)], "customer_id STRING")
+    try:
+        run_daily_flow(spark, feed, strict, requests, root, raise_on_failure=True)
+    except QualityGateFailed as err:
+        assert err.failed_rules == ["R9"]
+    else:
+        raise AssertionError("the gate must fail on units above 1")
+    assert not VersionedTable(spark, f"{root}/gold").exists()
+    assert [r["operation"] for r in VersionedTable(spark, f"{root}/silver_clean").history().collect()] == ["WRITE"]
+    assert VersionedTable(spark, f"{root}/quality_results").read().where("rule_id = 'R9' AND NOT success").count() == 1
