@@ -63,9 +63,11 @@ def item_grams(items: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = Words()
         for batch in batches:
+            rows = []
             for item_id, text in zip(batch["item_id"], batch["text"]):
                 words = code(text)
-                yield pd.DataFrame({"item_id": item_id, "gram": np.unique(grams(words))}).assign(item_words=[words.astype(np.int64)] * len(np.unique(grams(words))))
+                rows += [(item_id, gram, words.astype(np.int64)) for gram in np.unique(grams(words))]
+            yield pd.DataFrame(rows, columns=["item_id", "gram", "item_words"])
 
     known = items.filter("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
     return known.mapInPandas(run, "item_id long, gram long, item_words array<long>")

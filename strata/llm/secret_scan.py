@@ -38,28 +38,31 @@ DICTIONARY = """
 CREDENTIAL = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|credential|auth\w*|bearer|(api|access|private)[ _-]?key)\W*$"
 HARMLESS = r"(?i)\b(commit|revision|sha\d*|md5|checksum|digest|etag|hash|uuid|guid|build|version|order|invoice|isbn|phone|tel|id|serial)\W*$"
 
-FEATURES = {
-    "length": F.length("value"),
-    "changes": F.length(F.regexp_replace("kinds", r"(.)\1+", "$1")) / F.length("value"),
-    "digits": F.length(F.regexp_replace("kinds", "[^0]", "")) / F.length("value"),
-    "capitals": F.length(F.regexp_replace("kinds", "[^A]", "")) / F.length("value"),
-    "variety": F.size(F.array_distinct(F.split("value", ""))) / F.length("value"),
-    "hexadecimal": F.col("value").rlike("^[0-9a-fA-F-]+$").cast("int"),
-    "dictionary": 1 - F.length(F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / F.length("value"),
-    "in_path": (F.contains("value", F.lit("/")) | F.col("before").rlike(r"[/.]$")).cast("int"),
-    "sample_path": F.coalesce(F.col("path").rlike(r"(?i)\b(tests?|examples?|samples?|docs|fixtures?)\b").cast("int"), F.lit(0)),
-    "credential_before": F.col("before").rlike(CREDENTIAL).cast("int"),
-    "harmless_before": F.col("before").rlike(HARMLESS).cast("int"),
-    "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("int"),
-    "quoted_after": F.col("after").rlike("^[\"']").cast("int"),
-    "known_prefix": F.col("value").rlike("^(AKIA|ASIA|ghp_|gho_|glpat-|sk_live_|xox[abp]-|AIza|npm_)").cast("int"),
-}
+
+def features() -> dict[str, Column]:
+    """What the forest judges a finding by, from its value, kinds, before, after and path."""
+    return {
+        "length": F.length("value"),
+        "changes": F.length(F.regexp_replace("kinds", r"(.)\1+", "$1")) / F.length("value"),
+        "digits": F.length(F.regexp_replace("kinds", "[^0]", "")) / F.length("value"),
+        "capitals": F.length(F.regexp_replace("kinds", "[^A]", "")) / F.length("value"),
+        "variety": F.size(F.array_distinct(F.split("value", ""))) / F.length("value"),
+        "hexadecimal": F.col("value").rlike("^[0-9a-fA-F-]+$").cast("int"),
+        "dictionary": 1 - F.length(F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / F.length("value"),
+        "in_path": (F.contains("value", F.lit("/")) | F.col("before").rlike(r"[/.]$")).cast("int"),
+        "sample_path": F.coalesce(F.col("path").rlike(r"(?i)\b(tests?|examples?|samples?|docs|fixtures?)\b").cast("int"), F.lit(0)),
+        "credential_before": F.col("before").rlike(CREDENTIAL).cast("int"),
+        "harmless_before": F.col("before").rlike(HARMLESS).cast("int"),
+        "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("int"),
+        "quoted_after": F.col("after").rlike("^[\"']").cast("int"),
+        "known_prefix": F.col("value").rlike("^(AKIA|ASIA|ghp_|gho_|glpat-|sk_live_|xox[abp]-|AIza|npm_)").cast("int"),
+    }
 
 
 def with_features(findings: DataFrame) -> DataFrame:
     """Add the features of findings (value, before, after, path)."""
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]", "0"), "[A-Z]", "A"), "[a-z]", "a"), "[^0aA]", "-")
-    return findings.withColumn("kinds", kinds).select("*", *(f.cast("double").alias(f"f_{name}") for name, f in FEATURES.items()))
+    return findings.withColumn("kinds", kinds).select("*", *(f.cast("double").alias(f"f_{name}") for name, f in features().items()))
 
 
 def template_findings(spark: SparkSession, each: int = 150) -> DataFrame:
@@ -88,7 +91,7 @@ def template_findings(spark: SparkSession, each: int = 150) -> DataFrame:
 
 def train_forest(findings: DataFrame, trees: int = 40) -> PipelineModel:
     """Fit the forest to labelled findings: value, before, after, path and label (1.0 for a secret)."""
-    gather = VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features")
+    gather = VectorAssembler(inputCols=[f"f_{name}" for name in features()], outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=7, featureSubsetStrategy="sqrt")
     return Pipeline(stages=[gather, forest]).fit(with_features(findings))
 
