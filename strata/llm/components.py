@@ -31,10 +31,11 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    links, before = stored(links, "links"), None
+    links = stored(links, "links")
+    state = None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
-        before = state
+        # Links that form stars around the smallest ids stay as they are.
         links = stored(_inward(_outward(links)), "links")

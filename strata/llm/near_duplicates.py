@@ -100,35 +100,41 @@ def family_links(members: DataFrame, percent: int) -> DataFrame:
 
     members has bucket, doc_id, n_shingles and registers. Within a bucket, documents that are not close to an
     earlier leader become leaders. A leader is joined with all documents up to a distance at which
-    a document linked to one of its close ones can lie, so that no link leaves a family.
+    a document linked to one of its close ones can lie, so that no link leaves a family. Of leaders
+    that are joined already, a document gets a link to the first only.
     """
     limit = 1 - percent / 100
     close, wide = 1 - 1.7 * limit, 1 - 3.4 * limit
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bucket, ids, sizes, leaders = None, [], [], np.empty((0, 0), "<u2")
+        bucket, ids, sizes, joined, leaders = None, [], [], [], np.empty((0, 0), "<u2")
         for batch in batches:
             links = []
             sketched = np.frombuffer(b"".join(batch["registers"]), "<u2").reshape(len(batch), -1)
             for key, doc_id, n, sketch in zip(batch["bucket"], batch["doc_id"], batch["n_shingles"], sketched):
                 if key != bucket:
-                    bucket, ids, sizes, leaders = key, [], [], np.empty((8, len(sketch)), "<u2")
+                    bucket, ids, sizes, joined, leaders = key, [], [], [], np.empty((8, len(sketch)), "<u2")
                 near = similarity(sketch, leaders[: len(ids)], n, np.array(sizes)) if ids else np.empty(0)
-                links += [(doc_id, ids[i]) for i in np.flatnonzero(near >= wide)]
+                groups = {joined[i]: i for i in np.flatnonzero(near >= wide)[::-1]}
+                links += [(doc_id, ids[i]) for i in groups.values()]
+                own = min(groups, default=len(ids))
+                if len(groups) > 1:
+                    joined = [own if g in groups else g for g in joined]
                 if not len(near) or near.max() < close:
                     if len(ids) == len(leaders):
                         leaders = np.concatenate([leaders, np.empty_like(leaders)])
                     leaders[len(ids)] = sketch
                     ids.append(doc_id)
                     sizes.append(n)
+                    joined.append(own)
             yield pd.DataFrame(sorted(set(links)), columns=["a", "b"])
 
     sorted_buckets = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
     return sorted_buckets.mapInPandas(run, "a long, b long")
 
 
-def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join the same sets as all links of at least this similarity do.
+def linked(sets: list[np.ndarray], percent: int) -> list[list[int]]:
+    """The groups that links of at least this similarity make, each as its members' places.
 
     Each set is compared with those that nothing has reached yet.
     """
@@ -136,11 +142,11 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     parts = np.split(codes, np.cumsum(sizes)[:-1])
     marked = np.zeros(codes.max() + 1, np.int64)
-    left, reached, links = np.arange(len(sets)), [], []
-    flat = None
+    left, reached, groups, flat = np.arange(len(sets)), [], [], None
     while len(left) or reached:
         if not reached:
             reached.append(left[0])
+            groups.append([int(left[0])])
             left, flat = left[1:], None
         if not len(left):
             break
@@ -152,10 +158,10 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         marked[parts[at]] = 0
         hit = 100 * common >= percent * (sizes[at] + sizes[left] - common)
         if hit.any():
-            links += [(int(at), int(i)) for i in left[hit]]
+            groups[-1] += left[hit].tolist()
             reached += left[hit].tolist()
             left, flat = left[~hit], None
-    return links
+    return groups
 
 
 def confirmed_links(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -171,7 +177,9 @@ def confirmed_links(texts: DataFrame, shingle_words: int, percent: int) -> DataF
         for batch in batches:
             links = []
             for ids, texts in zip(batch["ids"], batch["texts"]):
-                links += [(ids[i], ids[j]) for i, j in linked([shingles(t) for t in texts], percent)]
+                for group in linked([shingles(t) for t in texts], percent):
+                    first = min(ids[i] for i in group)
+                    links += [(ids[i], first) for i in group if ids[i] != first]
             yield pd.DataFrame(links, columns=["a", "b"])
 
     return rows.select("ids", "texts").mapInPandas(run, "a long, b long")
