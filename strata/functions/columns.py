@@ -48,7 +48,7 @@ def cents(c: str | Column) -> Column:
 
     NaN and infinities give NULL, so sums skip them.
     """
-    return _col(c).try_cast(DecimalType(18, 2))
+    return _col(c).try_cast(DecimalType(28, 2))
 
 
 def customer_key(c: str | Column = "customer_id") -> Column:
@@ -67,10 +67,16 @@ def first_by_order(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
 
 
 def number_text(c: str | Column) -> Column:
-    """A double as its shortest round-trip text: plain notation for magnitudes in
-    [1e-4, 1e16) (``0.0005``, ``2.0``), Spark's exponent form outside it."""
-    v = _col(c)
-    digits = v.try_cast(DecimalType(38, 18)).cast("string")
-    plain = F.regexp_replace(F.regexp_replace(digits, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
-    in_range = (F.abs(v) >= F.lit(1e-4)) & (F.abs(v) < F.lit(1e16))
-    return F.when(v == 0, F.lit("0.0")).when(in_range & plain.isNotNull(), plain).otherwise(v.cast("string"))
+    """A double as its round-trip text: plain notation for magnitudes in
+    [1e-4, 1e16) (``0.0005``, ``2.0``), Spark's exponent form outside it.
+
+    Spark's own text keeps every digit; only the place of its point is moved.
+    """
+    text = _col(c).cast("string")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*$|[-.]", ""), r"(?<=.)0$", "")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    filled = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), "0")
+    large = F.concat(sign, F.substring(filled, F.lit(1), exponent + 1), F.lit("."), F.substring(filled, exponent + 2, F.length(filled)))
+    small = F.concat(sign, F.lit("0.000"), digits)
+    return F.when(_col(c) == 0, "0.0").when(exponent.between(0, 15), large).when(exponent == -4, small).otherwise(text)

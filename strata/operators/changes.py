@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import parse_iso_date
-from strata.sources.feed import CORRECTABLE_COLUMNS, FEED_COLUMNS
+from strata.sources.feed import CORRECTABLE_COLUMNS, DELIVERY_COLUMNS, FEED_COLUMNS
 from strata.sources.tables import VersionedTable
 
 MERGE_PREDICATE = "target.sale_id = source.sale_id"
@@ -75,19 +75,16 @@ def apply_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     Matched UPSERTs take the new business columns and keep delivery columns;
     unmatched UPSERTs are inserted with NULL delivery columns; DELETEs remove.
     """
-    src = changes.select(
-        "sale_id", F.col("op").alias("_op"), *[F.col(c).alias(f"_new_{c}") for c in CORRECTABLE_COLUMNS]
-    )
-    joined = target.join(src, "sale_id", "full_outer")
-    upsert = F.coalesce(F.col("_op") == "UPSERT", F.lit(False))
-    cols: list[Column] = [F.col("sale_id")]
-    for c in FEED_COLUMNS[1:]:
-        if c in CORRECTABLE_COLUMNS:
-            cols.append(F.when(upsert, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    keep = F.col("_op").isNull() | upsert
-    return joined.where(keep).select(*cols)
+    upserts = changes.where(F.col("op") == "UPSERT").select("sale_id", *CORRECTABLE_COLUMNS)
+    # The target stays where it is: only the changes are broadcast, if their measured size allows.
+    untouched = target.join(changes.select("sale_id"), "sale_id", "left_anti")
+    delivery = target.select("sale_id", *DELIVERY_COLUMNS)
+    replaced = delivery.join(upserts, "sale_id")
+    matched = target.select("sale_id").join(upserts.select("sale_id"), "sale_id", "left_semi")
+    inserted = upserts.join(matched, "sale_id", "left_anti")
+    inserted = inserted.withColumns({c: F.lit(None).cast(target.schema[c].dataType) for c in DELIVERY_COLUMNS})
+    parts = [df.select(*FEED_COLUMNS) for df in (untouched, replaced, inserted)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def touched_dates(target: DataFrame, changes: DataFrame) -> DataFrame:

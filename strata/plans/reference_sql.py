@@ -38,7 +38,7 @@ request_keys AS (SELECT DISTINCT upper(trim(customer_id)) AS customer_key FROM e
 def _gold(source: str) -> str:
     return f"""
 SELECT sale_date, store_id, channel,
-       CAST(SUM(TRY_CAST(total_price AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS revenue,
+       CAST(SUM(TRY_CAST(total_price AS DECIMAL(28,2))) AS DECIMAL(28,2)) AS revenue,
        SUM(units) AS total_units
 FROM {source} GROUP BY sale_date, store_id, channel"""
 
@@ -101,7 +101,7 @@ SELECT * FROM clean WHERE sale_date BETWEEN DATE '2024-11-25' AND DATE '2024-12-
 GOLD_FOR_WEEK_SQL = "WITH" + SILVER_CLEAN_CTE + ",\nweek AS (SELECT * FROM clean WHERE sale_date BETWEEN DATE '2024-11-25' AND DATE '2024-12-01')" + _gold("week")
 
 GOLD_TOTALS_SQL = "WITH" + SILVER_CLEAN_CTE + ",\ngold AS (" + _gold("clean") + """)
-SELECT CAST((SELECT SUM(TRY_CAST(total_price AS DECIMAL(18,2))) FROM clean) AS DECIMAL(38,2)) AS silver_revenue,
+SELECT CAST((SELECT SUM(TRY_CAST(total_price AS DECIMAL(28,2))) FROM clean) AS DECIMAL(38,2)) AS silver_revenue,
        CAST((SELECT SUM(revenue) FROM gold) AS DECIMAL(38,2)) AS gold_revenue,
        (SELECT SUM(units) FROM clean) AS silver_units,
        (SELECT SUM(total_units) FROM gold) AS gold_units,

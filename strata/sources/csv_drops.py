@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from strata.functions import parse_iso_date
 
-# One field after a comma: a closed quoted field, a quoted field running to the
-# end of a truncated line, or unquoted text. A comma is prepended to each line
-# so every field, the first and empty ones included, has one.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)'
+# One field after a comma: quoted text with what follows its closing quote (which a
+# truncated line may lack), or unquoted text. A comma is prepended to each line
+# so every field, the first and empty ones included, has one. Nothing is given
+# back once matched, so long fields need no deep stack.
+QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"?'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"?[^,]*+|[^,]*+)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 LOCAL_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -42,18 +44,15 @@ NUMERIC_COLUMNS = ("sale_id", "units", "unit_price", "total_price")
 
 def clean_line(c: Column) -> Column:
     """The line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(c, r"^\x{FEFF}", ""), r"\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, r"^\x{FEFF}", ""), r"\r\z", "")
 
 
 def split_fields(c: Column) -> Column:
     """CSV fields of a cleaned line, quotes removed and doubled quotes collapsed."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'), F.regexp_replace(F.regexp_extract(f, r'^"(.*?)"?$', 1), '""', '"')
-        ).otherwise(f),
-    )
+    inside = lambda f: F.regexp_replace(F.regexp_extract(f, f"^{QUOTED}", 1), '""', '"')
+    after = lambda f: F.regexp_replace(f, f"^{QUOTED}", "")
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), F.concat(inside(f), after(f))).otherwise(f))
 
 
 def is_integer(text: Column, bits: int = 64) -> Column:

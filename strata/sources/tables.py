@@ -1,6 +1,6 @@
 """Versioned tables over plain Parquet: snapshots, history and time travel.
 
-Every write lands in a fresh folder ``<table>/data/<write id>/`` through Spark's
+Every write lands in a fresh folder ``<table>/data/write_id=<id>/`` through Spark's
 job commit, and only then is one row appended to ``<table>/_history``. A reader
 looks up one history row and scans what it names, so a write that fails or is
 stopped half-way is never visible, and old versions never change.
@@ -22,19 +22,21 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 HISTORY_SCHEMA = (
     "version BIGINT, timestamp TIMESTAMP, operation STRING, operationParameters MAP<STRING,STRING>, "
     "schema STRING, partition_by ARRAY<STRING>, fragments STRING, tags MAP<STRING,STRING>"
 )
 HISTORY_COLUMNS = ["version", "timestamp", "operation", "operationParameters"]
+# The partition column that tells the folders of a table's writes apart.
+WRITE_ID = "write_id"
+# The folder name that Spark gives to rows without a partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-# A partial rewrite that would leave a version with more folders than this
-# rewrites the whole table into one folder instead.
-MAX_FRAGMENTS = 16
 
 
 class TableError(RuntimeError):
@@ -157,8 +159,8 @@ class VersionedTable:
             hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.path}/_histor[y]")
             rows = [r.asDict() for r in hist.withColumn("_micros", F.unix_micros("timestamp")).collect()]
             return sorted(rows, key=lambda r: r["version"])
-        except Exception as exc:  # a table that was never written has no history folder
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as exc:  # a table that was never written has no history folder
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
 
@@ -226,15 +228,26 @@ class VersionedTable:
             # Unpartitioned folders share one scan.
             folders = [f"{self.path}/{frag.folder}" for frag in v.fragments]
             return self.spark.read.schema(v.schema).parquet(*folders).select(*v.schema.names)
-        # Each partitioned folder is its own scan (partition discovery is per
-        # folder); compaction keeps their number small.
-        frames = []
+        # One scan over all folders; replaced partitions are filtered out by folder and value.
+        folders: dict[tuple, list[str]] = {}
         for frag in v.fragments:
-            df = self.spark.read.schema(v.schema).parquet(f"{self.path}/{frag.folder}")
-            if frag.exclude:
-                df = df.where(_outside(v.partition_by[0], frag.exclude))
-            frames.append(df.select(*v.schema.names))
-        return reduce(DataFrame.unionByName, frames)
+            folders.setdefault(tuple(frag.exclude), []).append(frag.folder)
+        paths = [f"{self.path}/{frag.folder}" for frag in v.fragments]
+        df = self.spark.read.schema(v.schema).option("basePath", f"{self.path}/data").parquet(*paths)
+        if any(folders):
+            write = lambda folder: folder.rpartition("=")[2]
+            current = [
+                F.col(WRITE_ID).isin(*map(write, names)) & (_outside(v.partition_by[0], exclude) if exclude else F.lit(True))
+                for exclude, names in folders.items()
+            ]
+            df = df.where(reduce(Column.__or__, current))
+        return df.select(*v.schema.names)
+
+    def compact(self, at: datetime | None = None) -> int:
+        """Publish the current rows anew in one folder, when many small rewrites slow down reads."""
+        cur = self.version_info()
+        folder = self._write_folder(self._read(cur), cur.partition_by)
+        return self._commit("OPTIMIZE", {}, cur.schema, cur.partition_by, [Fragment(folder)], at, {"rewritten": "[]"})
 
     def changed_partitions(self, old: int, new: int) -> list | None:
         """Partition values whose rows may differ between two versions (None: any)."""
@@ -278,7 +291,7 @@ class VersionedTable:
 
     # ----------------------------------------------------------------- writing
     def _write_folder(self, df: DataFrame, partition_by: tuple) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{WRITE_ID}=w{uuid.uuid4().hex}"
         writer = df
         if partition_by:
             # Cluster rows by partition value so each folder gets few files; AQE
@@ -387,7 +400,7 @@ class VersionedTable:
             raise TableError("batched appends need an unpartitioned table")
         data = df.drop(batch_column)
         schema = data.schema if cur is None else merge_schemas(cur.schema, data.schema)
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{WRITE_ID}=w{uuid.uuid4().hex}"
         (
             align(df, StructType([*schema.fields, df.schema[batch_column]]))
             .hint("rebalance", batch_column)
@@ -410,7 +423,10 @@ class VersionedTable:
         if when.tzinfo is None:
             when = when.replace(tzinfo=timezone.utc)
         rows = []
-        for offset, value in enumerate(sorted(batches)):
+        numeric = isinstance(df.schema[batch_column].dataType, NumericType)
+        # Values in their own order; days sort as text, a missing value comes last.
+        place = lambda value: (value == NULL_PARTITION, float(value) if numeric and value != NULL_PARTITION else value)
+        for offset, value in enumerate(sorted(batches, key=place)):
             fragments = [*fragments, Fragment(batches[value])]
             params = {"mode": "Append", "partitionBy": "[]", **(parameters or {})}
             rows.append(
@@ -457,12 +473,6 @@ class VersionedTable:
             return self._commit(operation, parameters, schema, cur.partition_by, kept, at, tags)
         pc = cur.partition_by[0]
         fresh = align(df.where(_inside(pc, texts)), schema)
-        if len(kept) + 1 > MAX_FRAGMENTS:
-            # Compaction: publish the whole table as one folder, so reads keep
-            # a bounded number of scans however many small rewrites came before.
-            whole = align(self._read(cur), schema).where(~_inside(pc, texts)).unionByName(fresh)
-            folder = self._write_folder(whole, cur.partition_by)
-            return self._commit(operation, parameters, schema, cur.partition_by, [Fragment(folder)], at, tags)
         folder = self._write_folder(fresh, cur.partition_by)
         return self._commit(operation, parameters, schema, cur.partition_by, [*kept, Fragment(folder)], at, tags)
 

@@ -141,9 +141,10 @@ class WatermarkedSalesSink(BatchSink):
         if accepted.current() is None:
             return
         out = self.table("daily_sales")
-        previous = out.current().tags.get("horizon") if out.current() is not None else None
+        last = out.current().tags if out.current() is not None else {}
+        previous, flushed = last.get("horizon"), "flushed" in last
         rows = accepted.read()
-        if previous is not None:
+        if previous is not None and not flushed:
             rows = rows.where(F.col("sale_date") >= F.lit(previous).cast("date"))
         horizon = None
         if not final:
@@ -152,11 +153,19 @@ class WatermarkedSalesSink(BatchSink):
             if horizon is None or (previous is not None and horizon.isoformat() <= previous):
                 return
             rows = rows.where(F.col("sale_date") < F.lit(horizon))
-        tags = {**self.tag(batch_id), "horizon": horizon.isoformat() if horizon else "9999-12-31"}
-        out.append(aggregates.daily_store_sales(rows), tags=tags, partition_by=["sale_date"])
+        reached = horizon.isoformat() if horizon else previous
+        tags = {**self.tag(batch_id), **({"horizon": reached} if reached else {}), **({"flushed": "true"} if final else {})}
+        groups = aggregates.daily_store_sales(rows)
+        if flushed:  # dates that a flush published early may have had more sales since
+            out.overwrite(groups, tags=tags, partition_by=["sale_date"])
+        else:
+            out.append(groups, tags=tags, partition_by=["sale_date"])
 
     def flush(self) -> None:
-        """Emit the groups the watermark has not passed yet, at the end of the stream."""
+        """Emit the groups the watermark has not passed yet, at the end of the stream.
+
+        A stream that goes on afterwards replaces them once the watermark moves.
+        """
         self._emit(-1, final=True)
 
 

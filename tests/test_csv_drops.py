@@ -89,3 +89,12 @@ def test_merged_schema_appends_new_columns(spark):
     assert merged["sale_id"] == (1, 2, "bigint")
     assert merged["promo_code"] == (5, 1, "string")
     assert sorted(p for p, _, _ in merged.values()) == [1, 2, 3, 4, 5]
+
+
+def test_long_and_odd_quoted_fields(spark):
+    # Lines made up for this test.
+    long, doubled = "x," * 50_000, '""' * 20_000
+    lines = [f'a,"{long}",b', f'"{doubled}",1', 'a,"line\u2028break\u0085and\rreturn",b', '"ab"x,"open, to the end']
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i INT, line STRING")
+    got = [r[0] for r in df.orderBy("i").select(C.split_fields(F.col("line"))).collect()]
+    assert got == [["a", long, "b"], ['"' * 20_000, "1"], ["a", "line\u2028break\u0085and\rreturn", "b"], ["abx", "open, to the end"]]

@@ -47,7 +47,7 @@ def test_utc_date_ignores_session_zone(spark):
 def test_number_text_is_shortest_round_trip(spark):
     from strata.functions import number_text
 
-    values = [0.004, 0.0005, 0.25, 1.0, 2.5, 1234567.0, 0.1, 123.456, -0.75, 0.0, 1e-05, 1e16]
+    values = [0.004, 0.0005, 0.25, 1.0, 2.5, 1234567.0, 0.1, 123.456, -0.75, 0.0, 0.0012345678901234567, -0.00025, 12345678901.25, 2e15, -1e7, 1e-05, 1e16]
     df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
     got = [r[0] for r in df.select(number_text("v")).collect()]
     plain = [repr(v) for v in values[:-2]]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import changes
-from strata.sources.tables import MAX_FRAGMENTS, TableError, VersionedTable
+from strata.sources.tables import TableError, VersionedTable
 
 UTC = dt.timezone.utc
 SCHEMA = "sale_id BIGINT, sale_date DATE, customer_id STRING, units DOUBLE"
@@ -77,14 +77,15 @@ def test_schema_evolution(spark, table_root):
     assert t.read(0).columns == ["sale_id", "units"]
 
 
-def test_compaction_bounds_fragments(spark, table_root):
+def test_small_merges_rewrite_only_their_dates(spark, table_root):
     t = VersionedTable(spark, f"{table_root}/clean", new=True)
     t.overwrite(spark.createDataFrame(ROWS, SCHEMA), partition_by=["sale_date"])
-    for i in range(MAX_FRAGMENTS + 2):
-        src = spark.createDataFrame([(100 + i, D1, "C1", 1.0)], SCHEMA)
-        changes.upsert_rows(t, src)
-        assert len(t.current().fragments) <= MAX_FRAGMENTS
-    assert t.read().count() == len(ROWS) + MAX_FRAGMENTS + 2
+    for i in range(18):
+        changes.upsert_rows(t, spark.createDataFrame([(100 + i, D1, "C1", 1.0)], SCHEMA))
+        assert t.current().rewritten == [D1.isoformat()]
+    rows = t.read().count()
+    t.compact()
+    assert rows == t.read().count() == len(ROWS) + 18 and len(t.current().fragments) == 1
 
 
 def test_batched_appends(spark, table_root):
