@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.inputs import DOCUMENT_COLUMNS, read_table
 
-#: A candidate: a whole run of at least 12 key characters with a digit, or beginning with 16 capitals.
-CANDIDATE = r"(?<![\p{L}0-9_+/-])(?=[A-Z]{16}|[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}"
+#: A candidate: a whole run of at least 12 key characters with a digit, or an access key id of capitals only.
+CANDIDATE = r"(?<![\p{L}0-9_+/-])(?=A[KS]IA[A-Z]{16}|[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}"
 #: Characters of text kept on each side of a candidate.
 BESIDE = 40
 
