@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -26,6 +26,31 @@ def daily_store_sales(silver: DataFrame) -> DataFrame:
     )
 
 
+def monthly_report(gold: DataFrame) -> DataFrame:
+    """Revenue and units per month on three levels: store, channel and total.
+
+    Each row has its share of the month's total revenue, and the revenue of the same group one
+    calendar month earlier. Columns that a level does not use are NULL; a NULL key in gold is a
+    group of its own. Shares of a total that is 0 or NULL are NULL.
+    """
+    level = F.array(*map(F.lit, ("store", "channel", "total")))
+    month = F.trunc("sale_date", "month").alias("month")
+    by_store = gold.groupBy(month, "channel", "store_id").agg(F.sum(F.col("revenue").cast(DecimalType(38, 2))).alias("revenue"), F.sum("total_units").alias("total_units"))
+    # Gold shrinks to a row for each store and month before it is repeated for the levels.
+    leveled = by_store.select("*", F.explode(level).alias("level")).select(
+        "level", "month", F.when(F.col("level") != "total", F.col("channel")).alias("channel"),
+        F.when(F.col("level") == "store", F.col("store_id")).alias("store_id"), "revenue", "total_units",
+    )
+    keys = ["level", "month", "channel", "store_id"]
+    groups = leveled.groupBy(*keys).agg(F.sum("revenue").cast(DecimalType(38, 2)).alias("revenue"), F.sum("total_units").alias("total_units"))
+    totals = groups.where("level = 'total'").select(F.col("month").alias("_month"), F.nullif(F.col("revenue").cast("double"), F.lit(0.0)).alias("_total"))
+    before = Window.partitionBy("level", "channel", "store_id").orderBy("month")
+    previous = F.when(F.lag("month").over(before) == F.add_months("month", -1), F.lag("revenue").over(before))
+    shared = groups.withColumn("previous_revenue", previous).join(totals, F.col("month").eqNullSafe(F.col("_month")), "left")
+    share = (F.col("revenue").cast("double") / F.col("_total")).alias("revenue_share")
+    return shared.select(*keys, "revenue", "total_units", share, "previous_revenue")
+
+
 def totals_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Silver and gold totals side by side; balanced when both pairs agree."""
     names = ["silver_revenue", "gold_revenue", "silver_units", "gold_units", "gold_rows"]

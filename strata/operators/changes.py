@@ -94,7 +94,7 @@ def touched_dates(target: DataFrame, changes: DataFrame) -> DataFrame:
     return old.unionByName(new)
 
 
-def merge_changes(table: VersionedTable, changes: DataFrame, operation: str = "MERGE", at=None) -> int:
+def merge_changes(table: VersionedTable, changes: DataFrame, operation: str = "MERGE", at=None, tags: dict | None = None) -> int:
     """Publish ``changes`` into a sale table as one copy-on-write version."""
     current = table.read()
     params = {"predicate": MERGE_PREDICATE}
@@ -104,6 +104,7 @@ def merge_changes(table: VersionedTable, changes: DataFrame, operation: str = "M
         operation,
         params,
         at,
+        tags,
     )
 
 

@@ -55,9 +55,9 @@ def without_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return keyed.join(keys, "_key", "left_anti").drop("_key")
 
 
-def erase_requested(table: VersionedTable, requests: DataFrame, at=None) -> int:
+def erase_requested(table: VersionedTable, requests: DataFrame, at=None, tags: dict | None = None) -> int:
     """Delete every row of requested customers from a table, as a DELETE version."""
-    return table.delete_matching(customer_key("customer_id"), request_keys(requests), ERASURE_PREDICATE, at)
+    return table.delete_matching(customer_key("customer_id"), request_keys(requests), ERASURE_PREDICATE, at, tags)
 
 
 def pseudonymize_requested(table: VersionedTable, requests: DataFrame, at=None) -> int:
@@ -95,6 +95,19 @@ def erasure_audit(requests: DataFrame, layers: dict[str, DataFrame]) -> DataFram
     )
 
 
+def retained_rows(table: VersionedTable, requests: DataFrame) -> DataFrame:
+    """Versions before the current one that still hold rows of requested customers, with rows and customers held."""
+    older = table.versions()[:-1]
+    listed = table.spark.createDataFrame([(v.version, v.timestamp, v.operation) for v in older], "version BIGINT, timestamp TIMESTAMP, operation STRING")
+    keyed = [table.read(v.version).select(F.lit(v.version).cast("bigint").alias("version"), customer_key("customer_id").alias("customer_key")) for v in older]
+    if not keyed:
+        return listed.select("*", F.lit(0).cast("bigint").alias("held_rows"), F.lit(0).cast("bigint").alias("held_customers"))
+    held = reduce(DataFrame.unionByName, keyed).join(request_keys(requests), "customer_key", "left_semi")
+    per_customer = held.groupBy("version", "customer_key").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_customer.groupBy("version").agg(F.sum("n").alias("held_rows"), F.count(F.lit(1)).alias("held_customers"))
+    return listed.join(counts, "version").select("version", "timestamp", "operation", "held_rows", "held_customers")
+
+
 def layer_losses(before_after: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """rows_before, rows_removed and rows_after per layer, as one lazy aggregation."""
     parts = []

@@ -187,37 +187,56 @@ def gate_passes(results: DataFrame) -> bool:
     return bool(verdict(results).collect()[0]["passed"])
 
 
+def _value_text(column: str, dtype: str) -> Column:
+    if dtype == "date":
+        return F.date_format(column, "yyyy-MM-dd")
+    return number_text(column) if dtype in ("double", "float") else F.col(column).cast("string")
+
+
 def unexpected_values(df: DataFrame, rules: list[Rule], k: int = 20) -> DataFrame:
     """The ``k`` most frequent offending values per rule, ties by value ascending.
 
     Values are ranked in their own type, then rendered as text: a date as
-    yyyy-MM-dd, a number in its plain shortest form, NULL for NULL. The rank-k
-    window is planned with a partial group limit before its shuffle.
+    yyyy-MM-dd, a number in its plain shortest form, NULL for NULL. All rules
+    share one pass, one count and one ranking, whose partial group limit comes
+    before its shuffle.
     """
-    frames = []
-    for r in rules:
-        if r.kind == "unique":
-            counted = (
-                df.groupBy(r.column.alias("_v")).agg(F.count(F.lit(1)).alias("count"))
-                .where(F.col("_v").isNotNull() & (F.col("count") >= 2))
-            )
-        else:
-            counted = df.where(r.unexpected()).groupBy(r.column.alias("_v")).agg(F.count(F.lit(1)).alias("count"))
-        w = Window.partitionBy("rule_id").orderBy(F.desc("count"), F.asc_nulls_first("_v"))
-        ranked = (
-            counted.withColumn("rule_id", F.lit(r.rule_id))
-            .withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-        )
-        dtype = df.schema[r.column_name].dataType.typeName()
-        if dtype == "date":
-            text = F.date_format("_v", "yyyy-MM-dd")
-        elif dtype in ("double", "float"):
-            text = number_text("_v")
-        else:
-            text = F.col("_v").cast("string")
-        frames.append(ranked.select("rule_id", F.col("rank").cast("int").alias("rank"), text.alias("value"), "count"))
-    return reduce(DataFrame.unionByName, frames)
+    types = {df.schema[r.column_name].dataType for r in rules}
+    fields = {f"v{i}": t for i, t in enumerate(sorted(types, key=lambda t: t.simpleString()))}
+
+    def failed(r: Rule) -> Column:
+        own = df.schema[r.column_name].dataType
+        values = [(r.column if t == own else F.lit(None).cast(t)).alias(name) for name, t in fields.items()]
+        counts = r.column.isNotNull() if r.kind == "unique" else r.unexpected()
+        return F.when(counts, F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(2 if r.kind == "unique" else 1).alias("least"), *values))
+
+    found = df.select(F.explode(F.array_compact(F.array(*map(failed, rules)))).alias("f")).select("f.*")
+    counted = found.groupBy("rule_id", "least", *fields).agg(F.count(F.lit(1)).alias("count")).where("count >= least")
+    order = Window.partitionBy("rule_id").orderBy(F.desc("count"), *map(F.asc_nulls_first, fields))
+    ranked = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    text = F.coalesce(*(_value_text(name, t.typeName()) for name, t in fields.items()))
+    return ranked.select("rule_id", F.col("rank").cast("int").alias("rank"), text.alias("value"), "count")
+
+
+def results_without_rows(groups: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The passing results of groups that hold no row: nothing checked, nothing unexpected."""
+    zero = F.lit(0)
+    return groups.select("*", F.inline(F.array(*(_result_struct(r, zero, zero, zero) for r in rules)))).select(*groups.columns, *RESULT_COLUMNS)
+
+
+def rejected_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Rows that break a row-level rule, with ``failed_rules``: the ids of all that they break, ascending."""
+    broken = [F.when(r.unexpected(), F.lit(r.rule_id)) for r in sorted(rules, key=lambda r: r.rule_id) if r.kind != "unique"]
+    return df.withColumn("failed_rules", F.array_compact(F.array(*broken)).cast("array<string>")).where(F.size("failed_rules") > 0)
+
+
+def pass_rates(results: DataFrame, run: str) -> DataFrame:
+    """Per rule, over stored runs named by column ``run``: runs, runs passed, pass rate and the last run that failed."""
+    counted = results.groupBy("rule_id", "column_name").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if("success").alias("runs_passed"),
+        F.max(F.when(~F.col("success"), F.col(run))).alias("last_failed_run"),
+    )
+    return counted.select("rule_id", "column_name", "runs", "runs_passed", (F.col("runs_passed") / F.col("runs")).alias("pass_rate"), "last_failed_run")
 
 
 def rollup_per_column(results: DataFrame, by: list[str]) -> DataFrame:

@@ -1,27 +1,26 @@
 """The daily medallion flow: bronze, silver, quality gate, gold and erasure.
 
-Stages run in order and each records its completion, with the table versions
-it wrote, in a journal table. A run that is stopped resumes at its first
-unfinished stage: finished stages are not repeated, and a stage stopped
-half-way left no visible version (see :mod:`strata.sources.tables`). A failed
-gate halts the run after its results are published: gold is not written and
-erasure does not run, and the run is reported as failed.
+Stages run in order, and every table version names the run and stage that wrote
+it. A run that is stopped, between two writes of a stage too, continues behind
+its last version: no write is repeated, and a write stopped half-way left no
+visible version (see :mod:`strata.sources.tables`). A failed gate halts the run
+after its results are published: gold is not written and erasure does not run,
+and the run is reported as failed.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import aggregates, erasure, quality, refine
 from strata.sources.tables import VersionedTable
 
-STAGES = ("bronze", "silver", "gate", "gold", "erasure")
 SUMMARY_LAYERS = (
     "bronze", "silver_quarantine", "undecided", "duplicates_dropped", "silver_clean", "gold", "silver_clean_erased",
 )
@@ -44,26 +43,6 @@ class FlowTables:
         return self._handles[name]
 
 
-class Journal:
-    """Finished stages per run, with the versions each wrote."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root}/_runs")
-        self.spark = spark
-
-    def finished(self, run_id: str) -> dict[str, dict]:
-        done = {}
-        for v in self.table.versions():
-            p = v.tags
-            if p.get("run_id") == run_id and "stage" in p:
-                done[p["stage"]] = json.loads(p.get("detail", "{}"))
-        return done
-
-    def record(self, run_id: str, stage: str, detail: dict) -> None:
-        row = self.spark.createDataFrame([(run_id, stage)], "run_id STRING, stage STRING")
-        self.table.append(row, tags={"run_id": run_id, "stage": stage, "detail": json.dumps(detail)})
-
-
 def run_daily_flow(
     spark: SparkSession,
     bronze_rows: DataFrame,
@@ -83,75 +62,62 @@ def run_daily_flow(
     """
     run_id = run_id or uuid.uuid4().hex
     tables = FlowTables(root, spark)
-    journal = Journal(spark, root)
-    done = journal.finished(run_id)
 
-    def finish(stage: str, detail: dict) -> None:
-        journal.record(run_id, stage, detail)
-        done[stage] = detail
+    def once(name: str, stage: str, write: Callable[[VersionedTable, dict], int]) -> DataFrame:
+        """The rows of the version that this run's stage wrote to a table; written now if there is none."""
+        table, tags = tables.table(name), {"run_id": run_id, "stage": stage}
+        version = table.version_with(tags)
+        return table.read(write(table, tags) if version is None else version)
+
+    def finish(stage: str) -> None:
         if stop_after == stage:
             raise StopRequested(f"run {run_id} stopped after {stage}")
 
-    bronze, clean, quarantine = tables.table("bronze"), tables.table("silver_clean"), tables.table("silver_quarantine")
-    gold = tables.table("gold")
+    bronze = once("bronze", "bronze", lambda table, tags: table.overwrite(bronze_rows, tags=tags))
+    finish("bronze")
 
-    if "bronze" not in done:
-        finish("bronze", {"bronze": bronze.overwrite(bronze_rows)})
-    bronze_version = done["bronze"]["bronze"]
+    by_date = ["sale_date"]
+    clean = once("silver_clean", "silver", lambda table, tags: table.overwrite(refine.refine_clean(bronze), by_date, tags=tags))
+    quarantine = once("silver_quarantine", "silver", lambda table, tags: table.overwrite(refine.refine_quarantine(bronze), tags=tags))
+    finish("silver")
 
-    if "silver" not in done:
-        source = bronze.read(bronze_version)
-        cv = clean.overwrite(refine.refine_clean(source), partition_by=["sale_date"])
-        qv = quarantine.overwrite(refine.refine_quarantine(source))
-        finish("silver", {"silver_clean": cv, "silver_quarantine": qv})
-    clean_version = done["silver"]["silver_clean"]
-
-    if "gate" not in done:
-        results = quality.validate(clean.read(clean_version), rules)
-        stamped = results.select(
-            F.lit(run_id).alias("run_id"), F.lit(datetime.now(timezone.utc)).alias("run_at"), "*"
-        )
-        stored = tables.table("quality_results")
-        version = stored.append(stamped, tags={"run_id": run_id})
-        finish("gate", {"passed": quality.gate_passes(stored.read(version).where(F.col("run_id") == run_id))})
-    passed = done["gate"]["passed"]
+    stamp = F.lit(run_id).alias("run_id"), F.lit(datetime.now(timezone.utc)).alias("run_at")
+    checked = once("quality_results", "gate", lambda table, tags: table.append(quality.validate(clean, rules).select(*stamp, "*"), tags=tags))
+    results = checked.where(F.col("run_id") == run_id)
+    passed = quality.gate_passes(results)
+    finish("gate")
     if not passed and raise_on_failure:
-        quality.enforce(tables.table("quality_results").read().where(F.col("run_id") == run_id))
+        quality.enforce(results)
+
+    gold = erased = None
+    if passed:
+        gold = once("gold", "gold", lambda table, tags: table.overwrite(aggregates.daily_store_sales(clean), by_date, tags=tags))
+        finish("gold")
+        erased = once("silver_clean", "erasure", lambda table, tags: erasure.erase_requested(table, requests, tags=tags))
+        finish("erasure")
+    return layer_summary(spark, bronze, quarantine, clean, gold, erased, extra_layers)
 
-    if passed and "gold" not in done:
-        gv = gold.overwrite(aggregates.daily_store_sales(clean.read(clean_version)), partition_by=["sale_date"])
-        finish("gold", {"gold": gv})
-    if passed and "erasure" not in done:
-        finish("erasure", {"silver_clean": erasure.erase_requested(clean, requests)})
 
-    return layer_summary(spark, tables, done, extra_layers)
+def _counted(rows: DataFrame, **counts: Column) -> DataFrame:
+    """One (layer, n) row for each count, from a single pass over ``rows``."""
+    return rows.agg(F.array(*(F.struct(F.lit(layer).alias("layer"), n.alias("n")) for layer, n in counts.items())).alias("c")).select(F.inline("c"))
 
 
-def layer_summary(spark: SparkSession, tables: FlowTables, done: dict, extra: DataFrame | None) -> DataFrame:
-    """Row counts per layer of one run, counted in one pass over its versions."""
-    passed = done["gate"]["passed"]
-    bronze = tables.table("bronze").read(done["bronze"]["bronze"])
-    clean = tables.table("silver_clean").read(done["silver"]["silver_clean"])
+def layer_summary(
+    spark: SparkSession, bronze: DataFrame, quarantine: DataFrame, clean: DataFrame,
+    gold: DataFrame | None, erased: DataFrame | None, extra: DataFrame | None,
+) -> DataFrame:
+    """Row counts per layer of one run, with one pass over each table; gold and erased are None after a failed gate."""
+    passed, every = gold is not None, F.count(F.lit(1))
+    valid = F.count_if(F.coalesce(refine.is_valid(), F.lit(False)))
     parts = [
-        bronze.select(F.lit("bronze").alias("layer"), F.lit(1).alias("w")),
-        tables.table("silver_quarantine").read(done["silver"]["silver_quarantine"]).select(
-            F.lit("silver_quarantine").alias("layer"), F.lit(1).alias("w")
-        ),
-        refine.undecided_rows(refine.normalize_dates(bronze)).select(F.lit("undecided").alias("layer"), F.lit(1).alias("w")),
-        refine.valid_rows(refine.normalize_dates(bronze)).select(
-            F.lit("duplicates_dropped").alias("layer"), F.lit(1).alias("w")
-        ),
-        clean.select(F.lit("duplicates_dropped").alias("layer"), F.lit(-1).alias("w")),
-        clean.select(F.lit("silver_clean").alias("layer"), F.lit(1).alias("w")),
+        _counted(bronze, bronze=every, undecided=F.count_if(refine.is_undecided()), duplicates_dropped=valid),
+        _counted(clean, silver_clean=every, duplicates_dropped=-every),
+        _counted(quarantine, silver_quarantine=every),
     ]
     if passed:
-        parts.append(tables.table("gold").read(done["gold"]["gold"]).select(F.lit("gold").alias("layer"), F.lit(1).alias("w")))
-        parts.append(
-            tables.table("silver_clean").read(done["erasure"]["silver_clean"]).select(
-                F.lit("silver_clean_erased").alias("layer"), F.lit(1).alias("w")
-            )
-        )
-    counts = reduce(DataFrame.unionByName, parts).groupBy("layer").agg(F.sum("w").cast("bigint").alias("row_count"))
+        parts += [_counted(gold, gold=every), _counted(erased, silver_clean_erased=every)]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("layer").agg(F.sum("n").cast("bigint").alias("row_count"))
     written = {"bronze": True, "silver_quarantine": True, "undecided": False, "duplicates_dropped": False,
                "silver_clean": True, "gold": passed, "silver_clean_erased": passed}
     layers = spark.createDataFrame(

@@ -384,7 +384,11 @@ day_clean AS (
       source_file ASC NULLS LAST, batch_id ASC NULLS LAST, ingested_at ASC NULLS LAST) AS rn
     FROM day_valid)
   WHERE rn = 1)""" + _validation_by("day_clean", "load_date", CONTRACT) + """
-SELECT grp AS load_date, rule_id, element_count, unexpected_count, unexpected_count = 0 AS success FROM results"""
+SELECT grp AS load_date, rule_id, element_count, unexpected_count, unexpected_count = 0 AS success FROM results
+UNION ALL  -- days without a valid row pass every rule
+SELECT d.load_date, r.rule_id, 0, 0, true
+FROM (SELECT DISTINCT CAST(timezone('UTC', ingested_at) AS DATE) AS load_date FROM parsed) d CROSS JOIN quality_rules r
+WHERE d.load_date NOT IN (SELECT load_date FROM day_valid) AND """ + CONTRACT
 
 
 RUN_QUALITY_ROLLUP_SQL = "WITH" + SILVER_CLEAN_CTE + """,
@@ -417,7 +421,54 @@ SELECT table_name, CAST(version AS BIGINT) AS version, operation, CAST(row_count
   UNION ALL SELECT 'gold', run, 'WRITE', gold FROM runs, n WHERE passed)"""
 
 # Query name -> the SQL stating its result.
+REJECTED_SALES_SQL = "WITH" + SILVER_CLEAN_CTE + """
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN sale_id IS NULL THEN 'R1' END, CASE WHEN units < 1 THEN 'R3' END,
+    CASE WHEN total_price < 0.01 THEN 'R4' END, CASE WHEN channel NOT IN ('STORE', 'ECOMMERCE') THEN 'R5' END,
+    CASE WHEN sale_date IS NULL THEN 'R6' END, CASE WHEN customer_id IS NULL THEN 'R7' END,
+    CASE WHEN product IS NULL THEN 'R8' END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM clean)
+WHERE len(failed_rules) > 0"""
+
+MONTHLY_REPORT_SQL = "WITH" + SILVER_CLEAN_CTE + ",\ngold AS (" + _gold("clean") + """),
+dated AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, * FROM gold),
+levels AS (
+  SELECT 'store' AS level, month, channel, store_id, SUM(revenue) AS revenue, SUM(total_units) AS total_units FROM dated GROUP BY ALL
+  UNION ALL SELECT 'channel', month, channel, NULL, SUM(revenue), SUM(total_units) FROM dated GROUP BY ALL
+  UNION ALL SELECT 'total', month, NULL, NULL, SUM(revenue), SUM(total_units) FROM dated GROUP BY ALL)
+SELECT a.level, a.month, a.channel, a.store_id, CAST(a.revenue AS DECIMAL(38,2)) AS revenue, a.total_units,
+       CAST(a.revenue AS DOUBLE) / nullif(CAST(t.revenue AS DOUBLE), 0) AS revenue_share,
+       CAST(p.revenue AS DECIMAL(38,2)) AS previous_revenue
+FROM levels a
+LEFT JOIN levels t ON t.level = 'total' AND t.month IS NOT DISTINCT FROM a.month
+LEFT JOIN levels p ON p.level = a.level AND p.month = a.month - INTERVAL 1 MONTH
+  AND p.channel IS NOT DISTINCT FROM a.channel AND p.store_id IS NOT DISTINCT FROM a.store_id"""
+
+DAILY_QUALITY_HISTORY_SQL = "SELECT r.rule_id, any_value(q.column_name) AS column_name, CAST(COUNT(*) AS BIGINT) AS runs," + """
+       CAST(COUNT(*) FILTER (WHERE r.success) AS BIGINT) AS runs_passed,
+       COUNT(*) FILTER (WHERE r.success) / COUNT(*) AS pass_rate,
+       MAX(r.load_date) FILTER (WHERE NOT r.success) AS last_failed_run
+FROM (""" + DAILY_LOAD_QUALITY_SQL + """) r JOIN quality_rules q USING (rule_id)
+GROUP BY r.rule_id"""
+
+# Versions 0, 1 and 3 of the fixed write sequence: silver clean, then without one customer, then that again.
+RETAINED_VERSIONS_SQL = "WITH" + SILVER_CLEAN_CTE + "," + REQUEST_KEYS_CTE + """,
+held AS (SELECT customer_id, upper(trim(customer_id)) AS customer_key FROM clean
+         WHERE upper(trim(customer_id)) IN (SELECT customer_key FROM request_keys WHERE customer_key IS NOT NULL))
+SELECT v.version, v.timestamp, v.operation, CAST(COUNT(*) AS BIGINT) AS held_rows,
+       CAST(COUNT(DISTINCT customer_key) AS BIGINT) AS held_customers
+FROM (VALUES (CAST(0 AS BIGINT), TIMESTAMP '2025-03-01 10:00:00', 'WRITE'),
+             (CAST(1 AS BIGINT), TIMESTAMP '2025-03-01 11:00:00', 'DELETE'),
+             (CAST(3 AS BIGINT), TIMESTAMP '2025-03-01 13:00:00', 'RESTORE')) v(version, timestamp, operation)
+JOIN held ON v.version = 0 OR customer_id <> 'C0000000001'
+GROUP BY ALL"""
+
 QUERIES = {
+    "silver_rejected_sales": REJECTED_SALES_SQL,
+    "monthly_sales_report": MONTHLY_REPORT_SQL,
+    "quality_results_history": DAILY_QUALITY_HISTORY_SQL,
+    "erasure_retention_check": RETAINED_VERSIONS_SQL,
     "normalize_sale_date": NORMALIZED_SALE_DATES_SQL,
     "valid_rows_before_dedup": VALID_ROWS_SQL,
     "undecided_rows": UNDECIDED_ROWS_SQL,

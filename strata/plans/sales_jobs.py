@@ -123,6 +123,13 @@ def gold_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold
 
 
+def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and units per store, per channel and in total, with shares and the month before."""
+    gold = VersionedTable(spark, f"{new_run_dir(spark, 'monthly')}/gold", new=True)
+    gold.overwrite(aggregates.daily_store_sales(silver_clean(spark, data_dir)), partition_by=["sale_date"])
+    return aggregates.monthly_report(gold.read())
+
+
 def gold_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and gold revenue and units totals, which must agree."""
     root = new_run_dir(spark, "reconcile")
@@ -187,7 +194,16 @@ def validate_suite_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unexpected_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top offending values per failing contract rule on silver clean."""
-    return quality.unexpected_values(silver_clean(spark, data_dir), _rules(spark, data_dir, suite=CONTRACT_SUITE))
+    silver = publish_silver(spark, data_dir, new_run_dir(spark, "offenders")).read()
+    return quality.unexpected_values(silver, _rules(spark, data_dir, suite=CONTRACT_SUITE))
+
+
+def silver_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver clean sales that break the contract, with the rules that each breaks, published as a table of their own."""
+    rejected = quality.rejected_rows(silver_clean(spark, data_dir), _rules(spark, data_dir, suite=CONTRACT_SUITE))
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'rejected')}/silver_rejected", new=True)
+    table.overwrite(rejected)
+    return table.read()
 
 
 def quality_report_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,13 +82,21 @@ def stream_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
     return restarted.table("bronze").read().groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def stream_quality_per_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract results per delivery day of the streamed feed, each day refined on its own."""
+def _daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored contract results of every delivery day."""
     rules = quality.load_rules(src.quality_rules(spark, data_dir), suite=CONTRACT_SUITE)
     _, sink, *_ = _feed_stream(spark, data_dir, "stream-quality", lambda r: sinks.LoadDayQualitySink(spark, r, rules))
-    return sink.table("quality_results").read().select(
-        "load_date", "rule_id", "element_count", "unexpected_count", "success"
-    )
+    return sink.table("quality_results").read()
+
+
+def stream_quality_per_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract results per delivery day of the streamed feed, each day refined on its own."""
+    return _daily_quality(spark, data_dir).select("load_date", "rule_id", "element_count", "unexpected_count", "success")
+
+
+def quality_results_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each contract rule passed over all stored daily runs, and the last day that failed it."""
+    return quality.pass_rates(_daily_quality(spark, data_dir), "load_date")
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,6 +189,11 @@ def gdpr_erase_requested_customers(spark: SparkSession, data_dir: str) -> DataFr
     return _erased_silver(spark, data_dir, new_run_dir(spark, "erase")).read()
 
 
+def erasure_retention_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old versions of silver clean that still hold erased customers' rows and so call for expiry."""
+    return erasure.retained_rows(history_table(spark, data_dir), src.erasure_requests(spark, data_dir))
+
+
 def gold_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily store sales recomputed from silver clean after erasure."""
     return aggregates.daily_store_sales(gdpr_erase_requested_customers(spark, data_dir))

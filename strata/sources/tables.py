@@ -192,6 +192,13 @@ class VersionedTable:
         vs = self.versions()
         return vs[-1] if vs else None
 
+    def version_with(self, tags: dict) -> int | None:
+        """The version that carries all these tags: a write that names its run is done once, however often it is tried."""
+        for v in reversed(self.versions()):
+            if tags.items() <= v.tags.items():
+                return v.version
+        return None
+
     def version_info(self, version: int | None = None) -> Version:
         vs = self.versions()
         if not vs:
@@ -455,6 +462,7 @@ class VersionedTable:
         operation: str,
         parameters: dict,
         at: datetime | None = None,
+        tags: dict | None = None,
     ) -> int:
         """Publish ``df`` as the whole content of the given partition values.
 
@@ -465,9 +473,9 @@ class VersionedTable:
         schema = merge_schemas(cur.schema, df.schema)
         if not cur.partition_by:
             folder = self._write_folder(align(df, schema), ())
-            return self._commit(operation, parameters, schema, (), [Fragment(folder)], at)
+            return self._commit(operation, parameters, schema, (), [Fragment(folder)], at, tags)
         texts = sorted({_partition_text(p) for p in partitions}, key=lambda x: (x is None, x))
-        tags = {"rewritten": json.dumps(texts)}
+        tags = {"rewritten": json.dumps(texts), **(tags or {})}
         kept = [Fragment(f.folder, tuple(sorted(set(f.exclude) | set(texts), key=lambda x: (x is None, x)))) for f in cur.fragments]
         if not texts:
             return self._commit(operation, parameters, schema, cur.partition_by, kept, at, tags)
@@ -483,6 +491,7 @@ class VersionedTable:
         operation: str,
         parameters: dict,
         at: datetime | None = None,
+        tags: dict | None = None,
     ) -> int:
         """Copy-on-write change: ``touched`` lists the partition values that change
         (a frame with the partition column), ``transform`` maps the current rows of
@@ -491,16 +500,16 @@ class VersionedTable:
         current = self._read(cur)
         self.last_touched = None
         if not cur.partition_by:
-            return self.replace_partitions(transform(current), [], operation, parameters, at)
+            return self.replace_partitions(transform(current), [], operation, parameters, at, tags)
         pc = cur.partition_by[0]
         # Bounded by the number of partitions, not by the rows.
         values = [r[0] for r in touched.select(pc).distinct().collect()]
         self.last_touched = values
         texts = [_partition_text(v) for v in values]
         if not texts:
-            return self.replace_partitions(current.limit(0), [], operation, parameters, at)
+            return self.replace_partitions(current.limit(0), [], operation, parameters, at, tags)
         affected = current.where(_inside(pc, texts))
-        return self.replace_partitions(transform(affected), values, operation, parameters, at)
+        return self.replace_partitions(transform(affected), values, operation, parameters, at, tags)
 
     def delete_where(self, predicate: Column, predicate_text: str, at: datetime | None = None) -> int:
         """Remove rows where ``predicate`` is true; rows where it is NULL stay."""
@@ -513,7 +522,7 @@ class VersionedTable:
         return self.rewrite(matched, keep, "DELETE", {"predicate": predicate_text}, at)
 
     def delete_matching(
-        self, key: Column, keys: DataFrame, predicate_text: str, at: datetime | None = None
+        self, key: Column, keys: DataFrame, predicate_text: str, at: datetime | None = None, tags: dict | None = None
     ) -> int:
         """Remove rows whose ``key`` value is one of ``keys`` (a one-column frame).
 
@@ -528,7 +537,7 @@ class VersionedTable:
         def keep(df: DataFrame) -> DataFrame:
             return df.withColumn("_key", key).join(wanted, "_key", "left_anti").drop("_key")
 
-        return self.rewrite(matched, keep, "DELETE", {"predicate": predicate_text}, at)
+        return self.rewrite(matched, keep, "DELETE", {"predicate": predicate_text}, at, tags)
 
     def update_where(
         self, predicate: Column, assignments: dict[str, Column], predicate_text: str, at: datetime | None = None

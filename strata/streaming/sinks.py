@@ -1,14 +1,16 @@
 """``foreachBatch`` sinks that publish micro-batches into versioned tables.
 
-Every sink is idempotent per micro-batch: the version it commits names the
-stream and batch id, and a batch that was already committed (the stream
-restarted after the commit but before its checkpoint) is skipped. State lives
-in tables, never in driver memory, so a restarted stream resumes from its
-checkpoint and its tables alone.
+Every write happens once per micro-batch: the version that holds the rows names
+the stream and batch id, and a write whose version exists already (the stream
+stopped after it, but before its checkpoint) is skipped. State lives in tables,
+never in driver memory, so a restarted stream resumes from its checkpoint and
+its tables alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,36 +22,38 @@ from strata.streaming.replay import DAY
 
 
 class BatchSink:
-    """Base sink: idempotency bookkeeping around :meth:`process`."""
+    """Base sink: :meth:`process` publishes a batch with one :meth:`once` for each table."""
 
     name = "stream"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.marker = VersionedTable(spark, f"{root}/_batches")
-
-    def committed(self, batch_id: int) -> bool:
-        return any(
-            v.tags.get("stream") == self.name and v.tags.get("batch") == str(batch_id)
-            for v in self.marker.versions()
-        )
+        self._tables: dict[str, VersionedTable] = {}
 
     def tag(self, batch_id: int) -> dict:
         return {"stream": self.name, "stream_batch": str(batch_id)}
 
+    def once(self, name: str, batch_id: int, write: Callable[[VersionedTable, dict], int]) -> None:
+        """Call ``write`` with a table and the batch's tags, unless a version with these tags exists."""
+        table = self.table(name)
+        if table.version_with(self.tag(batch_id)) is None:
+            write(table, self.tag(batch_id))
+
+    def append_once(self, name: str, batch_id: int, rows: DataFrame, partition_by=()) -> None:
+        self.once(name, batch_id, lambda table, tags: table.append(rows, tags=tags, partition_by=partition_by))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.committed(batch_id) or batch.isEmpty():
-            return
-        self.process(batch, batch_id)
-        row = self.spark.createDataFrame([(self.name, batch_id)], "stream STRING, batch BIGINT")
-        self.marker.append(row, tags={"stream": self.name, "batch": str(batch_id)})
+        if not batch.isEmpty():
+            self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
+        if name not in self._tables:
+            self._tables[name] = VersionedTable(self.spark, f"{self.root}/{name}")
+        return self._tables[name]
 
 
 class AppendSink(BatchSink):
@@ -63,7 +67,7 @@ class AppendSink(BatchSink):
         rows = batch.drop(DAY)
         if self.transform is not None:
             rows = self.transform(rows)
-        self.table(self.target).append(rows, tags=self.tag(batch_id), partition_by=self.partition_by)
+        self.append_once(self.target, batch_id, rows, self.partition_by)
 
 
 def earliest_delivery_order() -> list:
@@ -82,7 +86,7 @@ class FirstArrivalSink(BatchSink):
         target = self.table("silver_clean")
         if target.current() is not None:
             first = first.join(target.read().select("sale_id"), "sale_id", "left_anti")
-        target.append(first, tags=self.tag(batch_id), partition_by=["sale_date"])
+        self.append_once("silver_clean", batch_id, first, ["sale_date"])
 
 
 class WatermarkedSalesSink(BatchSink):
@@ -118,18 +122,16 @@ class WatermarkedSalesSink(BatchSink):
         )
         marked = rows.join(marks, "load_date", "left")
         late = marked.where(F.col("sale_date") < F.col("watermark"))
-        self._append("late_rows", late.select("sale_id", "sale_date", "ingested_at", "watermark"), batch_id)
+        self.append_once("late_rows", batch_id, late.select("sale_id", "sale_date", "ingested_at", "watermark"))
         kept = marked.where(F.col("sale_date").isNotNull() & F.coalesce(F.col("sale_date") >= F.col("watermark"), F.lit(True)))
         first = refine.dedup_by_key(refine.valid_rows(kept.select(*FEED_COLUMNS)), order=earliest_delivery_order())
         accepted = self.table("accepted")
         if accepted.current() is not None:
             first = first.join(accepted.read().select("sale_id"), "sale_id", "left_anti")
-        accepted.append(first, tags=self.tag(batch_id), partition_by=["sale_date"])
-        self._append("day_max", batch_days, batch_id)
-        self._emit(batch_id, final=False)
-
-    def _append(self, name, rows, batch_id):
-        self.table(name).append(rows, tags=self.tag(batch_id))
+        self.append_once("accepted", batch_id, first, ["sale_date"])
+        self.append_once("day_max", batch_id, batch_days)
+        if self.table("daily_sales").version_with(self.tag(batch_id)) is None:
+            self._emit(batch_id, final=False)
 
     def _emit(self, batch_id, final: bool) -> None:
         """Publish the groups of dates the watermark passed since the last emission.
@@ -188,10 +190,9 @@ class CorrectionSink(BatchSink):
             latest = latest.join(seen, "sale_id", "left").where(
                 F.col("seen").isNull() | (F.struct("changed_at", "correction_id") > F.col("seen"))
             ).drop("seen")
-        silver = self.table("silver_clean")
-        changes.merge_changes(silver, changes.as_changes(latest))
-        marks = latest.select("sale_id", "changed_at", "correction_id")
-        applied.append(marks, tags=self.tag(batch_id))
+        merged = changes.as_changes(latest)
+        self.once("silver_clean", batch_id, lambda silver, tags: changes.merge_changes(silver, merged, tags=tags))
+        self.append_once("applied", batch_id, latest.select("sale_id", "changed_at", "correction_id"))
 
 
 class ErasureSink(BatchSink):
@@ -200,11 +201,12 @@ class ErasureSink(BatchSink):
     name = "erasure"
 
     def process(self, batch, batch_id):
-        erasure.erase_requested(self.table("silver_clean"), batch.drop(DAY))
+        requests = batch.drop(DAY)
+        self.once("silver_clean", batch_id, lambda silver, tags: erasure.erase_requested(silver, requests, tags=tags))
 
 
 class LoadDayQualitySink(BatchSink):
-    """Refine each delivery day on its own and check it against the contract."""
+    """Refine each delivery day on its own and check it against the contract; a day without a valid row passes."""
 
     name = "quality_per_load_day"
 
@@ -215,8 +217,10 @@ class LoadDayQualitySink(BatchSink):
     def process(self, batch, batch_id):
         rows = refine.valid_rows(refine.normalize_dates(batch)).withColumnRenamed(DAY, "load_date")
         day_clean = first_by_order(rows, ["sale_id", "load_date"], refine.tie_break_order(FEED_COLUMNS))
-        results = quality.validate(day_clean, self.rules, by=["load_date"])
-        self.table("quality_results").append(results, tags=self.tag(batch_id))
+        valid = F.bool_or(F.coalesce(refine.is_valid(), F.lit(False)))
+        without = batch.groupBy(F.col(DAY).alias("load_date")).agg(valid.alias("valid")).where("NOT valid").select("load_date")
+        results = quality.validate(day_clean, self.rules, by=["load_date"]).unionByName(quality.results_without_rows(without, self.rules))
+        self.append_once("quality_results", batch_id, results)
 
 
 __all__ = [
