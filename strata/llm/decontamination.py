@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, edited copies included.
 
-An item's rarest word n-grams in the corpus are its seeds. Where a document holds a seed,
-the passage around it is aligned with the item by the Smith-Waterman method, which allows
-changed, added and missing words. The score is the share of the item's words that the best
-alignment gains.
+Word n-grams of an item are its seeds. Where a document holds a seed, the passage around it
+is aligned with the item by the Smith-Waterman method, which allows changed, added and missing
+words. The score is the share of the item's words that the best alignment gains. Every passage
+that can reach the score of a leak holds a seed: only so many n-grams are left out, the most
+common ones, as such a passage is bound to share and one more.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.inputs import DOCUMENT_COLUMNS, read_table, stored
 
-#: Words in a seed, and the share of an item's n-grams, rarest first, that serve as seeds.
-SEED_WORDS, SEED_SHARE = 3, 0.5
+#: Most words in a seed; short items have shorter ones.
+SEED_WORDS = 3
 #: A passage is a leak from this score on.
 LEAK = 0.6
 #: What a matching word gains; a differing or skipped word costs as much as it gains.
@@ -47,10 +48,24 @@ class Words:
         return np.fromiter(map(self.known.__getitem__, words), np.uint32, len(words))
 
 
-def grams(words: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the n-grams of a word sequence; a shorter sequence counts as one n-gram."""
-    n = min(SEED_WORDS, len(words))
-    out = np.zeros(len(words) - n + 1 if n else 0, np.uint64)
+def shared_grams(length: int, n: int) -> int:
+    """How many of an item's n-grams a passage with the score of a leak holds at least.
+
+    Each edit costs the score one word and parts the matching words once more, and each part has
+    n - 1 n-grams fewer than words. Most are lost when all words match and others stand between.
+    """
+    edits = int((1 - LEAK) * length + 1e-9)
+    return length - (n - 1) * (edits + 1)
+
+
+def seed_words(length: int) -> int:
+    """Words in the seeds of an item: as many as leave every leak at least one n-gram."""
+    return next(n for n in range(SEED_WORDS, 0, -1) if n == 1 or shared_grams(length, n) > 0)
+
+
+def grams(words: np.ndarray, n: int) -> np.ndarray:
+    """64-bit hashes of the n-grams of a word sequence; a shorter sequence has none."""
+    out = np.zeros(max(0, len(words) - n + 1), np.uint64)
     for i in range(n):
         out = (out ^ words[i : i + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
@@ -58,7 +73,10 @@ def grams(words: np.ndarray) -> np.ndarray:
 
 
 def item_grams(items: DataFrame) -> DataFrame:
-    """Distinct n-grams of each item (item_id, text), with the item's words."""
+    """Distinct n-grams of each item (item_id, text): size, times in the item, and the item's words.
+
+    `spare` is how many n-grams of the item can be left out without losing a leak.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = Words()
@@ -66,11 +84,13 @@ def item_grams(items: DataFrame) -> DataFrame:
             rows = []
             for item_id, text in zip(batch["item_id"], batch["text"]):
                 words = code(text)
-                rows += [(item_id, gram, words.astype(np.int64)) for gram in np.unique(grams(words))]
-            yield pd.DataFrame(rows, columns=["item_id", "gram", "item_words"])
+                n = seed_words(len(words))
+                spare = shared_grams(len(words), n) - 1
+                rows += [(item_id, gram, n, times, spare, words.astype(np.int64)) for gram, times in zip(*np.unique(grams(words, n), return_counts=True))]
+            yield pd.DataFrame(rows, columns=["item_id", "gram", "size", "times", "spare", "item_words"])
 
     known = items.filter("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
-    return known.mapInPandas(run, "item_id long, gram long, item_words array<long>")
+    return known.mapInPandas(run, "item_id long, gram long, size int, times long, spare long, item_words array<long>")
 
 
 def bit_filter(seeds: DataFrame) -> np.ndarray:
@@ -88,14 +108,27 @@ def held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[low >> 5] >> (low & 31).astype(np.uint32)) & 1 == 1
 
 
+def sizes_of(seeds: DataFrame) -> list[int]:
+    """The numbers of words that seeds have, SEED_WORDS different ones at most."""
+    return sorted(r[0] for r in seeds.select("size").distinct().collect())
+
+
+def held_grams(words: np.ndarray, sizes: list[int], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where n-grams of the given sizes start that have their bit set, in text order, and their hashes."""
+    found = [(np.flatnonzero(held(bits, hashes)), hashes) for hashes in (grams(words, n) for n in sizes)]
+    at = np.concatenate([np.zeros(0, np.int64), *(i for i, _ in found)])
+    order = np.argsort(at, kind="stable")
+    return at[order], np.concatenate([np.zeros(0, np.int64), *(hashes[i] for i, hashes in found)])[order]
+
+
 def document_counts(docs: DataFrame, known: DataFrame) -> DataFrame:
     """In how many documents each n-gram of the items stands (gram, n_docs), over all documents."""
-    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(known))
+    bits, sizes = docs.sparkSession.sparkContext.broadcast(bit_filter(known)), sizes_of(known)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = Words()
         for batch in batches:
-            found = [np.unique(g[held(bits.value, g)]) for g in map(grams, map(code, batch["text"]))]
+            found = [np.unique(held_grams(code(text), sizes, bits.value)[1]) for text in batch["text"]]
             gram, count = np.unique(np.concatenate(found), return_counts=True)
             yield pd.DataFrame({"gram": gram, "n": count})
 
@@ -103,12 +136,11 @@ def document_counts(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def choose_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rarest half of each item's n-grams, ties by hash, with the item's words."""
+    """The n-grams of each item without its most common ones, as many as it can spare; with the item's words."""
     known = stored(item_grams(items), "item-grams")
     counted = known.join(document_counts(docs, known), "gram", "left").fillna(0, ["n_docs"])
-    place = F.row_number().over(Window.partitionBy("item_id").orderBy("n_docs", "gram"))
-    size = F.count("*").over(Window.partitionBy("item_id"))
-    return stored(counted.select("item_id", "gram", "item_words", (place <= F.ceil(size * SEED_SHARE)).alias("rare")).filter("rare").drop("rare"), "item-seeds")
+    left_out = F.sum("times").over(Window.partitionBy("item_id").orderBy(F.desc("n_docs"), "gram").rowsBetween(Window.unboundedPreceding, 0))
+    return stored(counted.select("item_id", "gram", "size", "item_words", (left_out > F.col("spare")).alias("seed")).filter("seed").drop("seed"), "item-seeds")
 
 
 def passages(docs: DataFrame, seeds: DataFrame, longest: int) -> DataFrame:
@@ -117,7 +149,7 @@ def passages(docs: DataFrame, seeds: DataFrame, longest: int) -> DataFrame:
     Seeds at most `longest` words apart share a passage, which goes on as far on both sides; every
     seed lies in one passage, and passages of more than 16 times that length are cut with overlap.
     """
-    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(seeds))
+    bits, sizes = docs.sparkSession.sparkContext.broadcast(bit_filter(seeds)), sizes_of(seeds)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = Words()
@@ -125,14 +157,14 @@ def passages(docs: DataFrame, seeds: DataFrame, longest: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = code(text)
-                hashes = grams(words)
-                at = np.flatnonzero(held(bits.value, hashes))
+                at, hashes = held_grams(words, sizes, bits.value)
                 if len(at):
                     new = np.diff(at, prepend=at[0]) > longest
                     group = np.cumsum(new) * (len(words) + 1) + (at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]) // (14 * longest)
-                    for part in np.split(at, np.flatnonzero(np.diff(group)) + 1):
+                    cuts = np.flatnonzero(np.diff(group)) + 1
+                    for part, gram in zip(np.split(at, cuts), np.split(hashes, cuts)):
                         first = max(0, part[0] - longest)
-                        rows.append((doc_id, first, words[first : part[-1] + SEED_WORDS + longest].astype(np.int64), np.unique(hashes[part])))
+                        rows.append((doc_id, first, words[first : part[-1] + SEED_WORDS + longest].astype(np.int64), np.unique(gram)))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "words", "grams"])
 
     known = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
