@@ -15,7 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.inputs import DOCUMENT_COLUMNS, read_table, stored
@@ -143,8 +143,13 @@ def choose_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
     return stored(counted.select("item_id", "gram", "size", "item_words", (left_out > F.col("spare")).alias("seed")).filter("seed").drop("seed"), "item-seeds")
 
 
+def row_key() -> list[Column]:
+    """What tells rows of documents apart, also rows without an id or with the same one."""
+    return [F.col("doc_id").cast("string").alias("key"), F.xxhash64("text").alias("text_hash")]
+
+
 def passages(docs: DataFrame, seeds: DataFrame, longest: int) -> DataFrame:
-    """Word sequences around the seeds in each document: doc_id, start (first word), words, grams.
+    """Word sequences around the seeds in each document: its row key, start (first word), words, grams.
 
     Seeds at most `longest` words apart share a passage, which goes on as far on both sides; every
     seed lies in one passage, and passages of more than 16 times that length are cut with overlap.
@@ -155,7 +160,7 @@ def passages(docs: DataFrame, seeds: DataFrame, longest: int) -> DataFrame:
         code = Words()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for key, text_hash, text in zip(batch["key"], batch["text_hash"], batch["text"]):
                 words = code(text)
                 at, hashes = held_grams(words, sizes, bits.value)
                 if len(at):
@@ -164,11 +169,10 @@ def passages(docs: DataFrame, seeds: DataFrame, longest: int) -> DataFrame:
                     cuts = np.flatnonzero(np.diff(group)) + 1
                     for part, gram in zip(np.split(at, cuts), np.split(hashes, cuts)):
                         first = max(0, part[0] - longest)
-                        rows.append((doc_id, first, words[first : part[-1] + SEED_WORDS + longest].astype(np.int64), np.unique(gram)))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "words", "grams"])
+                        rows.append((key, text_hash, first, words[first : part[-1] + SEED_WORDS + longest].astype(np.int64), np.unique(gram)))
+            yield pd.DataFrame(rows, columns=["key", "text_hash", "start", "words", "grams"])
 
-    known = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return known.mapInPandas(run, "doc_id long, start long, words array<long>, grams array<long>")
+    return docs.select(*row_key(), "text").mapInPandas(run, "key string, text_hash long, start long, words array<long>, grams array<long>")
 
 
 def align(item: np.ndarray, passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -193,17 +197,12 @@ def align(item: np.ndarray, passages: list[np.ndarray]) -> tuple[np.ndarray, np.
     return best / (MATCH * len(item)), end
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Benchmark items (item_id, text) that stand in whole documents (doc_id, text), also edited.
-
-    Returns doc_id, item_id, score (LEAK to 1, the best passage) and end_word (where that passage ends,
-    in words). Empty and null texts hold nothing and are in nothing; rows without an id are not
-    searched. Repeated rows and items are reported once; two items with equal text are reported both.
-    """
+def leaks_of_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The leaks that `find_leaks` returns, with the row key in place of doc_id."""
     seeds = choose_seeds(docs, items)
     longest = seeds.agg(F.max(F.size("item_words"))).first()[0] or 1
     found = passages(docs, seeds, 2 * longest).withColumn("gram", F.explode("grams")).drop("grams")
-    pairs = found.join(seeds, "gram").dropDuplicates(["doc_id", "start", "item_id"])
+    pairs = found.join(seeds, "gram").dropDuplicates(["key", "text_hash", "start", "item_id"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -213,16 +212,28 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                 for i in range(0, len(same), 256):
                     part = same.iloc[i : i + 256]
                     score, end = align(item, part["words"].tolist())
-                    yield pd.DataFrame({"doc_id": part["doc_id"], "item_id": part["item_id"], "score": score, "end_word": part["start"] + end})
+                    yield pd.DataFrame({"key": part["key"], "text_hash": part["text_hash"], "item_id": part["item_id"], "score": score, "end_word": part["start"] + end})
 
-    scored = pairs.select("doc_id", "start", "words", "item_id", "item_words").mapInPandas(run, "doc_id long, item_id long, score double, end_word long")
+    scored = pairs.select("key", "text_hash", "start", "words", "item_id", "item_words").mapInPandas(run, "key string, text_hash long, item_id long, score double, end_word long")
     best = F.max(F.struct("score", "end_word")).alias("best")
-    return scored.filter(F.col("score") >= LEAK).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return scored.filter(F.col("score") >= LEAK).groupBy("key", "text_hash", "item_id").agg(best).select("key", "text_hash", "item_id", "best.*")
+
+
+def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Benchmark items (item_id, text) that stand in whole documents (doc_id, text), also edited.
+
+    Returns doc_id, item_id, score (LEAK to 1, the best passage) and end_word (where that passage ends,
+    in words). Empty and null texts hold nothing and are in nothing. Repeated rows and items are
+    reported once; two items with equal text are reported both, and so are two texts with one doc_id.
+    """
+    return leaks_of_rows(docs, items).select(F.col("key").cast("long").alias("doc_id"), "item_id", "score", "end_word")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold no benchmark item, with their columns unchanged."""
-    return docs.select(*DOCUMENT_COLUMNS).join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    leaks = leaks_of_rows(docs, items).select(F.col("key").alias("_key"), F.col("text_hash").alias("_hash")).distinct()
+    key, text_hash = row_key()
+    return docs.select(*DOCUMENT_COLUMNS).join(leaks, key.eqNullSafe(F.col("_key")) & (text_hash == F.col("_hash")), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
