@@ -1,6 +1,7 @@
 """Finding secrets in documents, with a random forest that removes false positives.
 
-Candidates are long runs of key characters. A forest judges each by its length,
+Candidates are long runs of key characters, and whatever is assigned to a word such as
+"password". A forest judges each by its length,
 its changes between kinds of characters, how much of it dictionary words cover, whether it
 is part of a path, and the words beside it. It learns from labelled findings.
 """
@@ -16,8 +17,13 @@ from pyspark.sql import functions as F
 
 from strata.llm.inputs import DOCUMENT_COLUMNS, read_table
 
-#: A candidate: a whole run of at least 12 key characters with a digit, or an access key id of capitals only.
-CANDIDATE = r"(?<![\p{L}0-9_+/-])(?=A[KS]IA[A-Z]{16}|[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}"
+#: Words that name a credential.
+CREDENTIAL_WORD = r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|credential|auth(?!or(?!i[sz]))\w{0,12}|bearer|(?:api|access|private|secret)[ _-]?key)"
+#: A value of at least 6 characters that follows such a word and = or :, up to white space, a quote or a closing mark.
+ASSIGNED = rf"""(?<=[=:]>?\s{{0,2}}["'`]?)(?<=(?i:{CREDENTIAL_WORD})["'`]?\s{{0,2}}[=:]{{1,2}}>?\s{{0,2}}["'`]?)(?!(?i:bearer|basic|digest)\s)[^\s"'`<>=:][^\s"'`<>]{{4,}}[^\s"'`<>.,;:?)\]}}]"""
+#: A whole run of at least 12 key characters with a digit, or an access key id of capitals only.
+KEY = r"(?<![\p{L}0-9_+/-])(?=A[KS]IA[A-Z]{16}|[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}"
+CANDIDATE = f"{ASSIGNED}|{KEY}"
 #: Characters of text kept on each side of a candidate.
 BESIDE = 40
 
@@ -35,7 +41,7 @@ DICTIONARY = """
 """.split()
 
 #: Words beside a value that speak for a credential, and for a harmless identifier.
-CREDENTIAL = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|credential|auth\w*|bearer|(api|access|private)[ _-]?key)\W*$"
+CREDENTIAL = rf"(?i){CREDENTIAL_WORD}\W*$"
 HARMLESS = r"(?i)\b(commit|revision|sha\d*|md5|checksum|digest|etag|hash|uuid|guid|build|version|order|invoice|isbn|phone|tel|id|serial)\W*$"
 
 
@@ -49,6 +55,8 @@ def features() -> dict[str, Column]:
         "variety": F.size(F.array_distinct(F.split("value", ""))) / F.length("value"),
         "hexadecimal": F.col("value").rlike("^[0-9a-fA-F-]+$").cast("int"),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / F.length("value"),
+        "plain_words": F.col("value").rlike(r"^\p{L}?\p{Ll}+([._/-]\p{Ll}+)*\W*$").cast("int"),
+        "code": F.col("value").rlike(r"^[$%]?[{(]|^\$\w+$|\w[(\[]|://").cast("int"),
         "in_path": (F.contains("value", F.lit("/")) | F.col("before").rlike(r"[/.]$")).cast("int"),
         "sample_path": F.coalesce(F.col("path").rlike(r"(?i)\b(tests?|examples?|samples?|docs|fixtures?)\b").cast("int"), F.lit(0)),
         "credential_before": F.col("before").rlike(CREDENTIAL).cast("int"),
@@ -70,16 +78,24 @@ def template_findings(spark: SparkSession, each: int = 150) -> DataFrame:
 
     The values are digests of running numbers; none was ever in use.
     """
-    rows = spark.range(each, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 512).alias("hex"), F.base64(F.unhex(F.sha2(F.concat(F.lit("b"), "id"), 512))).alias("b64"))
+    rows = spark.range(each, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 512).alias("hex"), F.base64(F.unhex(F.sha2(F.concat(F.lit("b"), "id"), 512))).alias("b64"), "id")
     hexa, b64 = F.col("hex"), F.regexp_replace("b64", "[+/=]", "x")
     letters = F.upper(F.translate(b64, "0189", "QRST"))
     word = lambda i: F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.conv(F.substring(hexa, i, 4), 16, 10).cast("int") % len(DICTIONARY)) + 1)
     number = F.substring(F.translate(hexa, "abcdef", "123456"), 1, 14)
+    lower, mixed = F.translate(hexa, "0123456789", "ghiklmnoprst"[:10]), F.translate(b64, "0123456789", "GhKmPqRtWz")
     join = lambda *parts: F.concat(*(F.lit(p) if isinstance(p, str) else p for p in parts))
     shapes = [
         (1, "password=", F.substring(hexa, 1, 18), " "), (1, 'token = "', F.substring(hexa, 3, 40), '" '), (1, "", join("AKIA", F.substring(letters, 1, 14), "2X"), " "),
         (1, "is ", join("AKIA", F.substring(letters, 9, 15), "7"), "."), (1, 'secret: "', F.substring(b64, 1, 40), '"'), (1, "api_key=", F.substring(b64, 5, 32), " "),
         (1, "export TOKEN=", join("ghp_", F.substring(b64, 1, 36)), " "), (1, "Authorization: Bearer ", F.substring(b64, 1, 64), " "), (1, "pwd: ", F.substring(b64, 7, 16), ","),
+        (1, "password=", join(F.substring(lower, 1, 6), F.substring(number, 1, 1), F.substring(lower, 8, 1), F.substring(number, 2, 1)), " "), (1, "password: ", F.substring(b64, 3, 8), " "),
+        (1, 'passwd = "', join(F.substring(b64, 9, 5), "&", F.substring(lower, 3, 4), F.substring(number, 3, 1)), '"'), (1, "pwd=", join(F.substring(mixed, 2, 7), "!", F.substring(number, 4, 2)), " "),
+        (1, "api_key=", F.substring(mixed, 1, 16), " "), (1, 'secret: "', F.substring(mixed, 20, 24), '"'), (1, "password=", F.substring(number, 1, 8), " "),
+        (0, "password: ", F.substring(lower, 1, 7), " "), (0, "secret: ", F.initcap(F.substring(lower, 5, 9)), " "), (0, "token=", join(F.substring(lower, 2, 5), ".", F.substring(lower, 9, 6)), ","),
+        (0, "password = ", join(word(1), "_", word(5)), " "), (0, "token: ", join(word(1), F.initcap(word(5))), ","), (0, "secret=", join("${", F.upper(word(1)), "_", F.upper(word(5))), "}"),
+        (0, "password: ", F.repeat(F.lit("*"), F.lit(6) + F.col("id").cast("int") % 7), " "), (0, "token: ", F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int") * 67).cast("string"), " "),
+        (0, "password = ", join("get_", word(1), "(", word(5)), ")"), (0, "auth: ", join("https://example.org/", word(1), "/", F.substring(lower, 1, 6)), " "),
         (0, "commit ", F.substring(hexa, 1, 40), " "), (0, "sha256:", F.substring(hexa, 1, 64), " "), (0, "md5 = ", F.substring(hexa, 9, 32), " "),
         (0, "id=", F.regexp_replace(F.substring(hexa, 1, 32), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), " "), (0, "password=", join(word(1), word(5), "123"), " "),
         (0, 'token = "', join("your-", word(1), "-", word(5), "-1"), '"'), (0, "order ", number, " "), (0, "call ", number, " "), (0, "the ", join(word(1), "_", word(5), "_", word(9), "2"), " "),
@@ -122,7 +138,7 @@ def find_secrets(docs: DataFrame, keep: list[Column | str], forest: PipelineMode
 def redact(docs: DataFrame, forest: PipelineModel | None = None) -> DataFrame:
     """Documents with every found secret replaced by a mark and n_chars counted anew; no row is dropped."""
     key = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
-    values = find_secrets(docs, [key.alias("_key")], forest).groupBy("_key").agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values"))
+    values = find_secrets(docs, [key.alias("_key")], forest).groupBy("_key").agg(F.sort_array(F.collect_set(F.struct(F.length("value"), "value")), asc=False)["value"].alias("_values"))
     joined = docs.select(*DOCUMENT_COLUMNS, key.alias("_key")).join(values, "_key", "left")
     clean = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit("[SECRET]")))
     text = F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)
