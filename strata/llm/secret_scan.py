@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.inputs import DOCUMENT_COLUMNS, read_table
@@ -113,26 +113,41 @@ def train_forest(findings: DataFrame, trees: int = 40) -> PipelineModel:
 
 
 def candidates(docs: DataFrame, keep: list[Column | str]) -> DataFrame:
-    """Distinct candidates of each whole text (text, source), with what stands beside the first of each."""
-    values = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    found = docs.select(*keep, "text", F.col("source").cast("string").alias("path"), F.explode(values).alias("value"))
-    at, length = F.instr("text", F.col("value")), F.length("value")
-    start = F.greatest(at - BESIDE, F.lit(1))
-    return found.withColumn("start", at - 1).withColumns({
-        "before": F.substring("text", start, at - start), "after": F.substring("text", at + length, F.lit(BESIDE)),
-    }).drop("text")
+    """Every candidate in each whole text (text, source): value, start, and what stands beside it."""
+    values, gaps = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE)
+    parts = F.zip_with(F.slice(gaps, 1, F.size("_values")), "_values", lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    place = "struct<value:string,start:int>"
+
+    def add(state: Column, part: Column) -> Column:
+        start = state["end"] + part["gap"]
+        found = F.array_append(state["found"], F.struct(part["value"].alias("value"), start.alias("start")).cast(place))
+        return F.struct((start + F.length(part["value"])).alias("end"), found.alias("found"))
+
+    def beside(at: Column) -> Column:
+        first = F.greatest(at["start"] - BESIDE, F.lit(0))
+        before = F.substring("text", first + 1, at["start"] - first)
+        after = F.substring("text", at["start"] + F.length(at["value"]) + 1, F.lit(BESIDE))
+        return F.struct(at["value"].alias("value"), at["start"].alias("start"), before.alias("before"), after.alias("after"))
+
+    none = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{place}>").alias("found"))
+    places = F.transform(F.aggregate(parts, none, add, lambda state: state["found"]), beside)
+    some = docs.select(*keep, "text", F.col("source").cast("string").alias("path"), values.alias("_values")).filter(F.size("_values") > 0)
+    names = [c for c in some.columns if c not in ("text", "_values")]
+    return some.select(*names, F.explode(places).alias("_place")).select(*names, "_place.*")
 
 
 def find_secrets(docs: DataFrame, keep: list[Column | str], forest: PipelineModel | None = None) -> DataFrame:
     """Secrets in the whole texts of docs (text, source and the columns in `keep`).
 
-    Returns `keep`, value, start (of its first place, counted from 0) and score, for candidates with a
-    score above 0.5; one row for each distinct value of a row of docs. Null and empty texts hold none, a
-    null source is no path. Repeated rows are searched each.
+    Returns `keep`, value, start (counted from 0) and score, one row for each place of a candidate. Each
+    place is judged by the words beside it; a value that scores above 0.5 in one place is a secret in
+    every place with the same `keep`, and has the highest score in all. Null and empty texts hold none,
+    a null source is no path. Repeated rows are searched each.
     """
     judged = (forest or train_forest(template_findings(docs.sparkSession))).transform(with_features(candidates(docs, keep)))
     names = [c for c in judged.columns if c not in ("path", "before", "after", "kinds", "features", "rawPrediction", "probability", "prediction") and not c.startswith("f_")]
-    return judged.select(*names, vector_to_array("probability")[1].alias("score")).filter("score > 0.5")
+    of_value = Window.partitionBy(*(c for c in names if c != "start"))
+    return judged.select(*names, F.max(vector_to_array("probability")[1]).over(of_value).alias("score")).filter("score > 0.5")
 
 
 def redact(docs: DataFrame, forest: PipelineModel | None = None) -> DataFrame:
