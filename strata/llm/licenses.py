@@ -65,6 +65,8 @@ RULES = [
 
 #: A sentence ends at a mark that white space follows, or at an empty line.
 SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
+#: Marks at the start of a line, as those of a comment. Without them, an empty comment line is an empty line.
+LINE_MARKS = r"(?m)^[^\p{L}\p{N}\n]*+(?:(?:dnl|rem|REM)\b)?"
 
 
 def normalized(sentence: Column) -> Column:
@@ -76,10 +78,10 @@ def sentences_of(text: Column) -> Column:
     """The sentences of a text, in order; one that spans lines is followed by each of its lines.
 
     So a notice is found both when its sentence is wrapped and when it has a line of its own
-    after text without a closing mark.
+    after text without a closing mark. Text in a source comment counts as without comment marks.
     """
     with_lines = lambda s: F.when(F.contains(s, F.lit("\n")), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s))
-    return F.flatten(F.transform(F.split(text, SENTENCE_END), with_lines))
+    return F.flatten(F.transform(F.split(F.regexp_replace(text, LINE_MARKS, ""), SENTENCE_END), with_lines))
 
 
 def recognize(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
