@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.inputs import DOCUMENT_COLUMNS, read_table, stored
+from strata.llm.inputs import DOCUMENT_COLUMNS, read_table, stored, with_row_key
 
 #: Registers in a band, and the share of links that may fail to meet in any band.
 BAND, MISSED = 6, 1e-4
@@ -217,9 +217,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with its columns unchanged.
 
-    Rows without doc_id are told apart by their text.
+    Rows without doc_id, or with the same one, are told apart by their text.
     """
-    keyed = docs.select(*DOCUMENT_COLUMNS, F.coalesce("doc_id", F.xxhash64("text")).alias("_key"))
+    keyed = with_row_key(docs.select(*DOCUMENT_COLUMNS), "_key")
     found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, percent)
     kept = found.filter("kept").select(F.col("doc_id").alias("_key"))
     return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*DOCUMENT_COLUMNS)

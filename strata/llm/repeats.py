@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.inputs import read_table, stored
+from strata.llm.inputs import read_table, stored, with_row_key
 
 #: Bytes that an anchor's hash covers.
 ANCHOR = 50
@@ -246,9 +246,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True)
     Returns a row for each row of docs (doc_id, text): doc_id, n_bytes, kept (the remaining bytes) and
     spans (first byte and end of each removed run). With keep_first, the first copy in order of doc_id
     and place stays; else all copies go. Overlapping passages count, and all are judged on
-    the input. Null and empty texts have no bytes. Rows without doc_id are told apart by their text.
+    the input. Null and empty texts have no bytes. Rows without doc_id, or with the
+    same one, are told apart by their text.
     """
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = with_row_key(docs.select("doc_id", "text"), "key").withColumn("text", F.coalesce("text", F.lit("")))
     spans = repeated_spans(texts.select("key", "text"), length, keep_first)
     spans = spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 

@@ -46,6 +46,12 @@ def test_rows_without_id_repeated_rows_and_empty_tables(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_different_texts_with_one_id_are_kept(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("one", "two", "three")]
+    rows = [(1, t, None, None, None, "") for t in [*texts, texts[0]]] + [(2, texts[1], None, None, None, "")]
+    assert sorted(r.text for r in keep_one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()) == sorted(texts)
+
+
 def test_components_of_chains_and_self_links(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(60, 50), (70, 70)], "a long, b long")
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(50, 50), (60, 50)}

@@ -31,5 +31,13 @@ def test_removed_bytes_are_those_of_repeated_strings(spark, keep_first):
         assert {at for s in r.spans for at in range(s.start, s.end)} == gone[r.doc_id]
 
 
+def test_texts_with_one_id_have_their_own_spans(spark):
+    draw = random.Random(3)
+    passage, one, two = ("".join(draw.choice("abcd") for _ in range(n)) for n in (150, 40, 90))
+    docs = spark.createDataFrame([(1, one + passage), (1, passage + two), (1, two)], "doc_id long, text string")
+    kept = sorted(bytes(r.kept).decode() for r in remove_repeats(docs, 100, keep_first=False).collect())
+    assert kept == sorted([one, two, two])
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
