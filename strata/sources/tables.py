@@ -11,6 +11,12 @@ only those partitions and lets the new version keep every other partition from
 the folders it already had: copy-on-write per partition. A restore copies the
 fragment list of the old version, without moving data.
 
+Batches can also be upserted by a key: each version then stores only the rows
+that its batch changed, and a read resolves every key to its latest batch.
+
+Old versions can be expired. Their history rows stay, their data goes as far as
+no readable version shares it, and reading them is an error.
+
 The table assumes a single writer at a time. Version numbers start at 0.
 """
 
@@ -21,12 +27,15 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from strata.functions import first_by_order
+
 HISTORY_SCHEMA = (
     "version BIGINT, timestamp TIMESTAMP, operation STRING, operationParameters MAP<STRING,STRING>, "
     "schema STRING, partition_by ARRAY<STRING>, fragments STRING, tags MAP<STRING,STRING>"
@@ -45,17 +54,31 @@ class TableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Fragment:
-    """A write folder, minus the partition values later versions rewrote."""
+    """A write folder, minus the partition values later versions rewrote.
+
+    Where the values that a folder holds are known, ``only`` lists those still in use instead.
+    """
 
     folder: str
     exclude: tuple = field(default=())
+    only: tuple | None = None
 
     def to_json(self) -> dict:
-        return {"folder": self.folder, "exclude": list(self.exclude)}
+        kept = {} if self.only is None else {"only": list(self.only)}
+        return {"folder": self.folder, "exclude": list(self.exclude), **kept}
 
     @staticmethod
     def from_json(d: dict) -> "Fragment":
-        return Fragment(d["folder"], tuple(d.get("exclude") or ()))
+        return Fragment(d["folder"], tuple(d.get("exclude") or ()), None if d.get("only") is None else tuple(d["only"]))
+
+    def without(self, values: list) -> "Fragment":
+        """This fragment after a later version rewrote the partitions of these values."""
+        if self.only is not None:
+            return Fragment(self.folder, only=tuple(v for v in self.only if v not in values))
+        return Fragment(self.folder, tuple(sorted({*self.exclude, *values}, key=_nulls_last)))
+
+    def uses(self, value: str | None) -> bool:
+        return value not in self.exclude if self.only is None else value in self.only
 
 
 @dataclass(frozen=True)
@@ -76,6 +99,10 @@ class Version:
         return None if value is None else json.loads(value)
 
 
+def _nulls_last(value) -> tuple:
+    return value is None, value
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -141,6 +168,9 @@ class VersionedTable:
         self._parsed: tuple | None = None
         # Partition values the last copy-on-write change rewrote (None: all of them).
         self.last_touched: list | None = None
+        self._expired: set[int] = set()
+        # Folders that this handle wrote, the only ones it may delete.
+        self._written: set[str] = set()
 
     # ----------------------------------------------------------------- reading
     def _history_rows(self) -> list:
@@ -158,7 +188,10 @@ class VersionedTable:
             # matches nothing fails without logging a missing-path trace.
             hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.path}/_histor[y]")
             rows = [r.asDict() for r in hist.withColumn("_micros", F.unix_micros("timestamp")).collect()]
-            return sorted(rows, key=lambda r: r["version"])
+            # Rows without a version are notes that expire earlier ones.
+            notes = [r["operationParameters"]["versions"] for r in rows if r["version"] is None]
+            self._expired = {v for note in notes for v in json.loads(note)}
+            return sorted((r for r in rows if r["version"] is not None), key=lambda r: r["version"])
         except AnalysisException as exc:  # a table that was never written has no history folder
             if exc.getCondition() == "PATH_NOT_FOUND":
                 return []
@@ -226,35 +259,59 @@ class VersionedTable:
         """The rows of a version (default: the current one), columns in stored order."""
         if as_of is not None:
             version = self.version_as_of(as_of)
-        return self._read(self.version_info(version))
+        info = self.version_info(version)
+        if not self.is_readable(info.version):
+            raise TableError(f"version {info.version} of table {self.path} has expired")
+        return self._read(info)
+
+    def is_readable(self, version: int) -> bool:
+        """Whether a version exists and has not expired."""
+        return any(v.version == version for v in self.versions()) and version not in self._expired
+
+    def upserts(self, version: int | None = None) -> DataFrame:
+        """All rows that the batches of an upserted table hold, replaced ones too, with their batch column."""
+        v = self.version_info(version)
+        folders = [f"{self.path}/{frag.folder}" for frag in v.fragments]
+        rows = self.spark.read.schema(v.schema).option("basePath", f"{self.path}/data").parquet(*folders)
+        return rows.select(*v.schema.names, v.tags["upsert_batch"])
 
     def _read(self, v: Version) -> DataFrame:
         if not v.fragments:
             return self.spark.createDataFrame([], v.schema)
-        if not v.partition_by:
+        if "upsert_key" in v.tags:
+            latest = first_by_order(self.upserts(v.version), [v.tags["upsert_key"]], [F.col(v.tags["upsert_batch"]).desc_nulls_last()])
+            return latest.select(*v.schema.names)
+        divided_by = v.partition_by[0] if v.partition_by else v.tags.get("replace_by")
+        if divided_by is None:
             # Unpartitioned folders share one scan.
             folders = [f"{self.path}/{frag.folder}" for frag in v.fragments]
             return self.spark.read.schema(v.schema).parquet(*folders).select(*v.schema.names)
         # One scan over all folders; replaced partitions are filtered out by folder and value.
         folders: dict[tuple, list[str]] = {}
         for frag in v.fragments:
-            folders.setdefault(tuple(frag.exclude), []).append(frag.folder)
+            folders.setdefault((frag.exclude, frag.only), []).append(frag.folder)
         paths = [f"{self.path}/{frag.folder}" for frag in v.fragments]
         df = self.spark.read.schema(v.schema).option("basePath", f"{self.path}/data").parquet(*paths)
-        if any(folders):
+        if any(exclude or only is not None for exclude, only in folders):
             write = lambda folder: folder.rpartition("=")[2]
             current = [
-                F.col(WRITE_ID).isin(*map(write, names)) & (_outside(v.partition_by[0], exclude) if exclude else F.lit(True))
-                for exclude, names in folders.items()
+                F.col(WRITE_ID).isin(*map(write, names))
+                & (_outside(divided_by, exclude) if only is None else _inside(divided_by, list(only)))
+                for (exclude, only), names in folders.items()
             ]
             df = df.where(reduce(Column.__or__, current))
         return df.select(*v.schema.names)
 
-    def compact(self, at: datetime | None = None) -> int:
-        """Publish the current rows anew in one folder, when many small rewrites slow down reads."""
+    def compact(self, at: datetime | None = None, partition_by: list[str] | tuple | None = None) -> int:
+        """Publish the current rows anew in one folder, when many small rewrites slow down reads.
+
+        ``partition_by`` deals the table out anew; by default its partitioning stays.
+        """
         cur = self.version_info()
-        folder = self._write_folder(self._read(cur), cur.partition_by)
-        return self._commit("OPTIMIZE", {}, cur.schema, cur.partition_by, [Fragment(folder)], at, {"rewritten": "[]"})
+        columns = cur.partition_by if partition_by is None else tuple(partition_by)
+        folder = self._write_folder(self._read(cur), columns)
+        unchanged = {"rewritten": "[]"} if columns == cur.partition_by else {}
+        return self._commit("OPTIMIZE", {}, cur.schema, columns, [Fragment(folder)], at, unchanged)
 
     def changed_partitions(self, old: int, new: int) -> list | None:
         """Partition values whose rows may differ between two versions (None: any)."""
@@ -267,7 +324,7 @@ class VersionedTable:
             if v.rewritten is None:
                 return None
             changed.update(v.rewritten)
-        return sorted(changed, key=lambda x: (x is None, x))
+        return sorted(changed, key=_nulls_last)
 
     def diff(self, old: int, new: int) -> DataFrame:
         """Rows removed and added from ``old`` to ``new`` (multiset difference of whole rows).
@@ -294,7 +351,7 @@ class VersionedTable:
     def history(self) -> DataFrame:
         """version, timestamp, operation and operationParameters, newest first."""
         hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.path}/_history")
-        return hist.select(*HISTORY_COLUMNS).orderBy(F.desc("version"))
+        return hist.where("version IS NOT NULL").select(*HISTORY_COLUMNS).orderBy(F.desc("version"))
 
     # ----------------------------------------------------------------- writing
     def _write_folder(self, df: DataFrame, partition_by: tuple) -> str:
@@ -308,8 +365,19 @@ class VersionedTable:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(f"{self.path}/{folder}")
+        self._written.add(folder)
         return folder
 
+    def _log(self, rows: list[tuple]) -> None:
+        """Append history rows in one file. They are one literal, so no Python worker starts for them."""
+        fields = StructType.fromDDL(HISTORY_SCHEMA).names
+        micros = lambda value: (value - EPOCH) // timedelta(microseconds=1) if isinstance(value, datetime) else value
+        text = json.dumps([dict(zip(fields, map(micros, row))) for row in rows])
+        plain = HISTORY_SCHEMA.replace("TIMESTAMP", "BIGINT")
+        log = self.spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"ARRAY<STRUCT<{plain}>>")))
+        log = log.withColumn("timestamp", F.timestamp_micros("timestamp"))
+        log.write.mode("append").parquet(f"{self.path}/_history")
+
     def _commit(
         self,
         operation: str,
@@ -335,12 +403,7 @@ class VersionedTable:
             json.dumps([f.to_json() for f in fragments]),
             {k: str(v) for k, v in (tags or {}).items()},
         )
-        (
-            self.spark.createDataFrame([row], HISTORY_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(f"{self.path}/_history")
-        )
+        self._log([row])
         cached = dict(zip(["version", "timestamp", "operation", "operationParameters", "schema", "partition_by", "fragments", "tags"], row))
         cached["_micros"] = (row[1] - EPOCH) // timedelta(microseconds=1)
         self._rows = sorted([*self._history_rows(), cached], key=lambda r: r["version"])
@@ -380,6 +443,8 @@ class VersionedTable:
         cur = self.current()
         if cur is None:
             return self.overwrite(df, partition_by=partition_by, at=at, parameters={"mode": "Append"}, tags=tags)
+        if "upsert_key" in cur.tags:
+            raise TableError("rows of an upserted table have a batch: use append_batches")
         schema = merge_schemas(cur.schema, df.schema)
         folder = self._write_folder(align(df, schema), cur.partition_by)
         params = {"mode": "Append", "partitionBy": json.dumps(list(cur.partition_by))}
@@ -393,6 +458,7 @@ class VersionedTable:
         at: datetime | None = None,
         operation: str = "WRITE",
         parameters: dict | None = None,
+        upsert_key: str | None = None,
     ) -> list[int]:
         """Append each value of ``batch_column`` as its own version, in ascending order.
 
@@ -401,10 +467,14 @@ class VersionedTable:
         jobs instead of 2N, and either every version appears or none does.
         Version k holds the batches up to the k-th; earlier rows are never
         rewritten. The batch column itself is not stored.
+
+        With ``upsert_key``, a row replaces the rows of earlier batches that share its key.
+        A batch may hold a key once.
         """
         cur = self.current()
-        if cur is not None and cur.partition_by:
-            raise TableError("batched appends need an unpartitioned table")
+        if cur is not None and (cur.partition_by or cur.tags.get("upsert_key") != upsert_key):
+            raise TableError("batched appends need an unpartitioned table, and the key it was created with")
+        kind = {"upsert_key": upsert_key, "upsert_batch": batch_column} if upsert_key else {}
         data = df.drop(batch_column)
         schema = data.schema if cur is None else merge_schemas(cur.schema, data.schema)
         folder = f"data/{WRITE_ID}=w{uuid.uuid4().hex}"
@@ -416,7 +486,7 @@ class VersionedTable:
             .parquet(f"{self.path}/{folder}")
         )
         # The written batch folders, from the listing of the new folder only.
-        listed = self.spark.read.parquet(f"{self.path}/{folder}").inputFiles()
+        listed = self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").inputFiles()
         prefix = f"{batch_column}="
         batches: dict[str, str] = {}
         for file in listed:
@@ -445,16 +515,46 @@ class VersionedTable:
                     schema.json(),
                     [],
                     json.dumps([f.to_json() for f in fragments]),
-                    {batch_column: value, "rewritten": "[]"},
+                    {batch_column: value, "rewritten": "[]", **kind},
                 )
             )
+        self._written.update(batches.values())
         if rows:
-            self.spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(
-                f"{self.path}/_history"
-            )
+            self._log(rows)
         self._rows = None
         return [r[0] for r in rows]
 
+    def replace_batches(self, df: DataFrame, batch_column: str, column: str, changed: dict, at: datetime | None = None) -> list[int]:
+        """Publish each value of ``batch_column`` as its own version that renews some values of ``column``.
+
+        ``changed`` names, for each batch, all values of ``column`` that it renews: its rows replace
+        every earlier row with these values, and a value without rows disappears. A batch must
+        have rows. One job writes all batches, each in one folder; values that no batch renews are
+        never rewritten. Both lists are bounded by the calendar if batches and values are days.
+        """
+        cur = self.current()
+        if cur is not None and cur.tags.get("replace_by") != column:
+            raise TableError(f"table {self.path} is not renewed by {column}")
+        data = df.drop(batch_column)
+        schema = data.schema if cur is None else merge_schemas(cur.schema, data.schema)
+        prefix = f"w{uuid.uuid4().hex}-"
+        rows = align(df, StructType([*schema.fields, df.schema[batch_column]]))
+        rows = rows.withColumn(WRITE_ID, F.concat(F.lit(prefix), F.col(batch_column).cast("string"))).drop(batch_column)
+        rows.hint("rebalance", WRITE_ID).write.mode("append").partitionBy(WRITE_ID).parquet(f"{self.path}/data")
+        fragments, log = list(cur.fragments) if cur else [], []
+        for version, batch in enumerate(sorted(changed), 0 if cur is None else cur.version + 1):
+            values = sorted(map(_partition_text, changed[batch]), key=_nulls_last)
+            folder = f"data/{WRITE_ID}={prefix}{_partition_text(batch)}"
+            self._written.add(folder)
+            fragments = [f for f in (old.without(values) for old in fragments) if f.only] + [Fragment(folder, only=tuple(values))]
+            params = {"mode": "Overwrite", "replaceBy": column}
+            tags = {batch_column: _partition_text(batch), "replace_by": column, "rewritten": json.dumps(values)}
+            log.append((version, at or _now(), "WRITE", params, schema.json(), [], json.dumps([f.to_json() for f in fragments]), tags))
+        if log:
+            self._log(log)
+        self._rows = None
+        return [row[0] for row in log]
+
     def replace_partitions(
         self,
         df: DataFrame,
@@ -474,9 +574,9 @@ class VersionedTable:
         if not cur.partition_by:
             folder = self._write_folder(align(df, schema), ())
             return self._commit(operation, parameters, schema, (), [Fragment(folder)], at, tags)
-        texts = sorted({_partition_text(p) for p in partitions}, key=lambda x: (x is None, x))
+        texts = sorted({_partition_text(p) for p in partitions}, key=_nulls_last)
         tags = {"rewritten": json.dumps(texts), **(tags or {})}
-        kept = [Fragment(f.folder, tuple(sorted(set(f.exclude) | set(texts), key=lambda x: (x is None, x)))) for f in cur.fragments]
+        kept = [f for f in (old.without(texts) for old in cur.fragments) if f.only != ()]
         if not texts:
             return self._commit(operation, parameters, schema, cur.partition_by, kept, at, tags)
         pc = cur.partition_by[0]
@@ -590,4 +690,57 @@ class VersionedTable:
     def restore(self, version: int, at: datetime | None = None) -> int:
         """Publish the contents of an earlier version as a new version."""
         old = self.version_info(version)
+        if not self.is_readable(old.version):
+            raise TableError(f"version {version} of table {self.path} has expired")
         return self._commit("RESTORE", {"version": str(version)}, old.schema, old.partition_by, list(old.fragments), at)
+
+    # ----------------------------------------------------------------- expiry
+    def expire(self, versions: list[int], at: datetime | None = None) -> list[str]:
+        """Make versions unreadable for good and delete the rows that only they hold.
+
+        Versions share folders: a folder goes once no readable version uses it, and of a
+        partitioned folder the partitions that none uses. The history rows stay. Only data
+        that this handle wrote is deleted. The paths of older data are returned, to be
+        removed by whoever looks after the storage. The current version cannot expire.
+        """
+        gone = sorted({self.version_info(v).version for v in versions} - self._expired)
+        if self.version_info().version in gone:
+            raise TableError("the current version cannot expire")
+        if not gone:
+            return []
+        # First the note: a stop in between leaves data that nobody can read, never a version without its data.
+        self._log([(None, at or _now(), "EXPIRE", {"versions": json.dumps(gone)}, None, None, None, None)])
+        self._expired.update(gone)
+        readable: dict[str, list[Fragment]] = {}
+        for v in self.versions():
+            for frag in v.fragments if v.version not in self._expired else ():
+                readable.setdefault(frag.folder, []).append(frag)
+        left = []
+        for folder in sorted({frag.folder for v in gone for frag in self.version_info(v).fragments}):
+            for part in self._unused_parts(folder, readable.get(folder, [])):
+                if folder in self._written:
+                    self._delete(part)
+                else:
+                    left.append(f"{self.path}/{part}")
+        return left
+
+    def _unused_parts(self, folder: str, users: list[Fragment]) -> list[str]:
+        """The folder itself if no readable version uses it, else those of its partitions that none uses."""
+        if not users:
+            return [folder]
+        if all(frag.only is None and not frag.exclude for frag in users):
+            return []
+        path, files = self._storage(folder)
+        names = [status.getPath().getName() for status in files.listStatus(path) if status.isDirectory()]
+        values = {name: unquote(name.partition("=")[2]) for name in names if "=" in name}
+        return [f"{folder}/{n}" for n, v in sorted(values.items()) if not any(f.uses(None if v == NULL_PARTITION else v) for f in users)]
+
+    def _storage(self, folder: str) -> tuple:
+        """A folder of this table as a path of Spark's storage layer, and the file system that holds it."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+        return path, path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def _delete(self, part: str) -> None:
+        path, files = self._storage(part)
+        files.delete(path, True)

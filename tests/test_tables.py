@@ -106,3 +106,66 @@ def test_diff_compares_only_rewritten_partitions(spark, table_root):
     got = sorted((r["change"], r["sale_id"]) for r in t.diff(0, 2).collect())
     assert got == [("added", 8), ("removed", 1), ("removed", 5), ("removed", 8)]
     assert t.history().collect()[0]["operationParameters"] == {"predicate": "sale_id = 8"}
+
+
+def test_upserted_batches_hold_one_row_for_each_key(spark, table_root):
+    t = VersionedTable(spark, f"{table_root}/clean", new=True)
+    first = spark.createDataFrame([(1, "a", D1), (2, "a", D1), (2, "b", D2)], "sale_id BIGINT, state STRING, day DATE")
+    t.append_batches(first, "day", operation="MERGE", upsert_key="sale_id")
+    t.append_batches(spark.createDataFrame([(1, "c", D3), (3, "c", D3)], first.schema), "day", operation="MERGE", upsert_key="sale_id")
+    seen = [sorted(map(tuple, t.read(v).collect())) for v in range(3)]
+    assert seen == [[(1, "a"), (2, "a")], [(1, "a"), (2, "b")], [(1, "c"), (2, "b"), (3, "c")]]
+    assert t.upserts().count() == 5
+    with pytest.raises(TableError):
+        t.append(spark.createDataFrame([(4, "d")], "sale_id BIGINT, state STRING"))
+    t.compact()
+    assert sorted(map(tuple, VersionedTable(spark, t.path).read().collect())) == seen[2]
+
+
+def test_batches_renew_only_the_values_they_name(spark, table_root):
+    t = VersionedTable(spark, f"{table_root}/gold", new=True)
+    schema = "sale_date DATE, n BIGINT, day DATE"
+    t.replace_batches(spark.createDataFrame([(D1, 1, D1), (D2, 1, D1), (None, 1, D1), (D2, 2, D2)], schema), "day", "sale_date",
+                      {D1: [D1, D2, None], D2: [D2, D1]})
+    t.replace_batches(spark.createDataFrame([(D3, 3, D3)], schema), "day", "sale_date", {D3: [D3]})
+    seen = [sorted(map(tuple, t.read(v).collect()), key=str) for v in range(3)]
+    assert seen[0] == sorted([(D1, 1), (D2, 1), (None, 1)], key=str)
+    assert seen[1] == sorted([(D2, 2), (None, 1)], key=str)
+    assert seen[2] == sorted([(D2, 2), (D3, 3), (None, 1)], key=str)
+
+
+def test_expired_versions_lose_only_data_that_nobody_shares(spark, table_root):
+    import os
+
+    t = VersionedTable(spark, f"{table_root}/clean", new=True)
+    t.overwrite(spark.createDataFrame(ROWS, SCHEMA), partition_by=["sale_date"])
+    t.delete_where(F.col("customer_id") == "C001", "customer_id = 'C001'")
+    t.delete_where(F.col("customer_id") == "C007", "customer_id = 'C007'")
+    kept = ids(t.read())
+    with pytest.raises(TableError):
+        t.expire([2])
+    assert t.expire([0]) == []
+    assert ids(t.read(1)) == [2, 8, 9]
+    assert t.expire([0, 1]) == []
+    for table in (t, VersionedTable(spark, t.path)):
+        assert [table.is_readable(v) for v in range(4)] == [False, False, True, False]
+        assert ids(table.read()) == kept == [2, 9]
+        for version in (0, 1):
+            with pytest.raises(TableError):
+                table.read(version)
+        with pytest.raises(TableError):
+            table.restore(1)
+        assert [r["version"] for r in table.history().collect()] == [2, 1, 0]
+    files = [os.path.join(folder, f) for folder, _, names in os.walk(t.path) for f in names if f.startswith("part-")]
+    held = spark.read.option("basePath", f"{t.path}/data").parquet(*[f for f in files if "/data/" in f])
+    assert held.where("customer_id IN ('C001', 'C007')").count() == 0
+
+
+def test_data_of_other_writers_is_reported_not_deleted(spark, table_root):
+    t = VersionedTable(spark, f"{table_root}/clean", new=True)
+    t.overwrite(spark.createDataFrame(ROWS, SCHEMA))
+    t.overwrite(spark.createDataFrame(ROWS[:1], SCHEMA))
+    later = VersionedTable(spark, t.path)
+    left = later.expire([0])
+    assert len(left) == 1 and spark.read.parquet(left[0]).count() == len(ROWS)
+    assert not later.is_readable(0)
