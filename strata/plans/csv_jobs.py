@@ -1,7 +1,9 @@
-"""Jobs over the till CSV drop files: parsing, rejects, inference and the daily run."""
+"""Jobs over CSV: folders of daily files, and the till drop files with their rejects, inference and daily run."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,27 @@ from strata.functions import utc_timestamp
 from strata.plans.medallion import run_daily_flow
 from strata.session import new_run_dir
 from strata.sources import csv_drops as csv
+from strata.sources import csv_files
 from strata.sources import feed as src
 from strata.sources.tables import VersionedTable
 
 # Load time stamped on every bronze row of a drop ingestion.
 DROP_LOAD_TIME = "2025-01-15 06:00:00"
 
+# Sale columns that hold text even where every value looks like a number.
+SALE_TEXT = ("sale_date", "store_id", "channel", "customer_id", "product", "promo_code")
+
+
+def load_csv_folder(spark: SparkSession, folder: str, root: str, loaded_at: datetime) -> VersionedTable:
+    """Load a folder of daily sale files into ``root/bronze`` as a new version, stamped with the load time.
+
+    Every record becomes a row, repeated ones too. Number columns get their type from the values;
+    text stays as written.
+    """
+    bronze = VersionedTable(spark, f"{root}/bronze")
+    bronze.overwrite(csv_files.stamp_ingestion(csv_files.read_folder(spark, folder, SALE_TEXT), loaded_at))
+    return bronze
+
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.parsed_lines(src.sale_file_lines(spark, data_dir))

@@ -1,13 +1,26 @@
-"""CSV files on storage, read with Spark's CSV source."""
+"""CSV files on storage, read with Spark's CSV source.
+
+Files of one folder may differ in their columns: each has a header line, and columns are matched
+by name. Records may span lines, since quoted fields can hold line breaks, so one task reads a
+file as a whole.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: How numbers are written, by type. Leading zeros are none, so that codes like 007 stay text.
+NUMBERS = {
+    "bigint": r"^-?(0|[1-9][0-9]*)$",
+    "double": r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|-?Infinity)$",
+}
+#: Columns that a file may have at most.
+MOST_COLUMNS = 64
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files with a header line.
@@ -24,3 +37,53 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def stamp_ingestion(df: DataFrame, at: datetime, column: str = "ingested_at") -> DataFrame:
     """Stamp every row with the load time of its ingestion."""
     return df.withColumn(column, F.lit(at))
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, cells): every record of a folder, header lines too, as text cells by position."""
+    names = [f"c{i}" for i in range(MOST_COLUMNS + 1)]
+    reader = spark.read.schema(", ".join(f"{n} STRING" for n in names))
+    reader = reader.options(multiLine=True, quote='"', escape='"', lineSep="\n", encoding="UTF-8", recursiveFileLookup=True)
+    return reader.csv(folder).select(F.col("_metadata.file_path").alias("file"), F.array(*(F.nullif(n, F.lit("")) for n in names)).alias("cells"))
+
+
+def _cell(name: Column | str) -> Column:
+    """The value of a record under a header name; NULL if its file lacks the column."""
+    place = F.nullif(F.array_position("header", name).cast("int"), F.lit(0))
+    return F.try_element_at("cells", place)
+
+
+def read_folder(spark: SparkSession, folder: str, text: tuple = ()) -> DataFrame:
+    """All records of a folder's CSV files, with columns matched by their header names.
+
+    A column whose values are all whole numbers becomes BIGINT, one whose values are all numbers
+    DOUBLE, any other stays text, exactly as written. Columns named in ``text`` stay text
+    whatever they hold. Empty fields, and columns that a file lacks, are NULL. Columns stand in
+    the order of the headers; one that only some files have comes after the columns it follows
+    there. A header line that occurs again within its file is no record. A folder without a
+    header line is an error.
+
+    Headers and types take one pass. What reaches the driver is one row for each column name.
+    """
+    every = _records(spark, folder)
+    # A file's records keep their order, so its header is the one with the smallest number.
+    first = every.withColumn("at", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("cells", "at").alias("first"))
+    headers = first.select("*", F.transform("first", lambda h: F.regexp_replace(h, r"^\x{FEFF}", "")).alias("header"))
+    records = every.join(headers, "file").where(~F.col("cells").eqNullSafe(F.col("first")))
+    cells = headers.select("file", F.posexplode("header").alias("place", "name")).where("name IS NOT NULL")
+    columns = cells.groupBy("name").agg(F.max("place").alias("place")).orderBy("place", "name").collect()
+    if not columns:
+        raise ValueError(f"no CSV file with a header line in {folder}")
+    if columns[-1]["place"] >= MOST_COLUMNS:
+        raise ValueError(f"a CSV file in {folder} has more than {MOST_COLUMNS} columns")
+    names = [c["name"] for c in columns]
+    open_types = [n for n in names if n not in text]
+    named = records.select(*(_cell(F.lit(n)).alias(n) for n in names))
+
+    def holds(name: str, number: str, pattern: str) -> Column:
+        cell = F.col(f"`{name}`")
+        return F.bool_and(F.when(cell.isNotNull(), cell.rlike(pattern) & cell.try_cast(number).isNotNull()))
+
+    tests = [F.array_compact(F.array(*(F.when(holds(n, t, p), F.lit(t)) for t, p in NUMBERS.items()))) for n in open_types]
+    found = dict(zip(open_types, named.agg(*tests).collect()[0])) if tests else {}
+    return named.select(*(F.col(f"`{n}`").cast((found.get(n) or ["string"])[0]).alias(n) for n in names))
