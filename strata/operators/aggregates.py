@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from strata.functions import cents
+from strata.session import stored
+from strata.sources.feed import CORRECTABLE_COLUMNS
 
 GOLD_KEYS = ["sale_date", "store_id", "channel"]
 GOLD_COLUMNS = [*GOLD_KEYS, "revenue", "total_units"]
@@ -26,6 +31,41 @@ def daily_store_sales(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_store_sales_by_load(upserts: DataFrame, after: date | None) -> tuple[DataFrame, DataFrame]:
+    """:func:`daily_store_sales` as it stood after each load day, for the sale dates that the day changed.
+
+    ``upserts`` holds all deliveries of sales with their ``load_date``, one per sale and day; a later one replaces
+    an earlier. Load days up to ``after`` are left out of the result, but their sales count.
+    Returns the groups, with their load_date, and (load_date, sale_date): what each day changed,
+    dates that a sale left included.
+
+    Deliveries are first added up by the time for which they held, so what is repeated for the
+    days of a changed date is a few sums for each store, not its sales.
+    """
+    held = Window.partitionBy("sale_id").orderBy("load_date")
+    periods = upserts.select(*GOLD_KEYS, "total_price", "units", "load_date", F.lead("load_date").over(held).alias("until"))
+    sums = periods.groupBy(*GOLD_KEYS, "load_date", "until").agg(F.sum(cents("total_price")).alias("revenue"), F.sum("units").alias("total_units"))
+    sums = stored(sums, "sums-by-load")
+    is_new = F.lit(True) if after is None else F.col("day") > F.lit(after)
+    days = sums.select("sale_date", F.explode(F.array("load_date", "until")).alias("day")).where(F.col("day").isNotNull() & is_new)
+    # At most one list of load days for each sale date.
+    changed = days.groupBy(F.col("sale_date").alias("_date")).agg(F.collect_set("day").alias("days"))
+    standing = F.filter("days", lambda d: (d >= F.col("load_date")) & (F.col("until").isNull() | (d < F.col("until"))))
+    repeated = sums.join(changed, F.col("sale_date").eqNullSafe(F.col("_date"))).select(*GOLD_KEYS, "revenue", "total_units", F.explode(standing).alias("load_date"))
+    groups = repeated.groupBy("load_date", *GOLD_KEYS).agg(F.sum("revenue").cast(DecimalType(28, 2)).alias("revenue"), F.sum("total_units").alias("total_units"))
+    return groups, changed.select(F.explode("days").alias("load_date"), F.col("_date").alias("sale_date"))
+
+
+def suspected_doubles(silver: DataFrame) -> DataFrame:
+    """Groups of sales that agree in everything but their id and delivery: likely booked twice.
+
+    Text is compared exactly; NULL equals NULL and NaN equals NaN.
+    """
+    ids = F.array_sort(F.collect_list("sale_id"))
+    groups = silver.groupBy(*CORRECTABLE_COLUMNS).agg(ids.alias("sale_ids")).where(F.size("sale_ids") > 1)
+    return groups.select(F.col("sale_ids")[0].alias("first_sale_id"), "sale_ids", F.size("sale_ids").cast("bigint").alias("sale_count"), *CORRECTABLE_COLUMNS)
+
+
 def monthly_report(gold: DataFrame) -> DataFrame:
     """Revenue and units per month on three levels: store, channel and total.
 
@@ -115,3 +155,13 @@ def approx_price_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFra
     )
     q = priced.groupBy("channel").agg(F.percentile_approx("p", [0.01, 0.5, 0.99], accuracy).alias("q"))
     return q.select("channel", F.col("q")[0].alias("p01"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p99"))
+
+
+def layer_revenue(layers: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows and revenue of each layer, given its rows and the name of its price column; revenue is NULL without a price."""
+    money = DecimalType(38, 2)
+    totals = [
+        rows.agg(F.count(F.lit(1)).alias("row_count"), F.sum(cents(price)).cast(money).alias("revenue")).select(F.lit(name).alias("layer"), "row_count", "revenue")
+        for name, (rows, price) in layers.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)

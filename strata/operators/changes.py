@@ -10,10 +10,11 @@ rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import parse_iso_date
+from strata.session import stored
 from strata.sources.feed import CORRECTABLE_COLUMNS, DELIVERY_COLUMNS, FEED_COLUMNS
 from strata.sources.tables import VersionedTable
 
@@ -87,6 +88,17 @@ def apply_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def apply_to_unique(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """:func:`apply_changes` in one join, for a target that holds every sale id once.
+
+    A target that was just deduplicated by sale id is already dealt out by it and does not shuffle again.
+    """
+    new = changes.select("sale_id", "op", F.struct(*CORRECTABLE_COLUMNS).alias("new"))
+    joined = target.join(new, "sale_id", "full").where("op IS NULL OR op = 'UPSERT'")
+    values = [F.when(F.col("op").isNull(), F.col(c)).otherwise(F.col(f"new.{c}")).alias(c) for c in CORRECTABLE_COLUMNS]
+    return joined.select("sale_id", *values, *DELIVERY_COLUMNS).select(*FEED_COLUMNS)
+
+
 def touched_dates(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Sale dates a change rewrites: old dates of matched sales, new dates of upserts."""
     old = target.join(changes.select("sale_id"), "sale_id", "left_semi").select("sale_date")
@@ -95,7 +107,11 @@ def touched_dates(target: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def merge_changes(table: VersionedTable, changes: DataFrame, operation: str = "MERGE", at=None, tags: dict | None = None) -> int:
-    """Publish ``changes`` into a sale table as one copy-on-write version."""
+    """Publish ``changes`` into a sale table as one copy-on-write version.
+
+    The changes are stored first, since finding the touched dates and merging each read them.
+    """
+    changes = stored(changes, "changes")
     current = table.read()
     params = {"predicate": MERGE_PREDICATE}
     return table.rewrite(
@@ -108,6 +124,24 @@ def merge_changes(table: VersionedTable, changes: DataFrame, operation: str = "M
     )
 
 
+def state_periods(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The successive states of every sale, each with the period in which it held.
+
+    A sale starts with its row in ``sales``, if it has one, whose ``valid_from`` is NULL. Each
+    UPSERT then starts a state and each message ends the one before, so periods never overlap;
+    after a DELETE the sale has no state until the next UPSERT. Of messages made at the same time
+    the one with the largest correction_id counts.
+    """
+    messages = distinct_messages(corrections)
+    payload = F.struct("op", *CORRECTABLE_COLUMNS)
+    steps = messages.groupBy("sale_id", F.col("changed_at").alias("valid_from")).agg(F.max_by(payload, "correction_id").alias("m"))
+    steps = steps.select("sale_id", "valid_from", "m.*").withColumn("sale_date", parse_iso_date("sale_date"))
+    first = sales.select("sale_id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit("UPSERT").alias("op"), *CORRECTABLE_COLUMNS)
+    order = Window.partitionBy("sale_id").orderBy(F.col("valid_from").asc_nulls_first())
+    ended = first.unionByName(steps).withColumn("valid_to", F.lead("valid_from").over(order)).where("op = 'UPSERT'")
+    return ended.select("sale_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *CORRECTABLE_COLUMNS)
+
+
 def require_unique_keys(source: DataFrame, key: str = "sale_id") -> None:
     """Fail when the merge source holds a key twice: a merge must not pick one at random."""
     from strata.sources.tables import TableError
@@ -138,11 +172,13 @@ def upsert_rows(table: VersionedTable, rows: DataFrame, at=None, check_keys: boo
 
 __all__ = [
     "apply_changes",
+    "apply_to_unique",
     "as_changes",
     "distinct_messages",
     "latest_per_sale",
     "merge_changes",
     "source_key_check",
+    "state_periods",
     "require_unique_keys",
     "touched_dates",
     "upsert_rows",

@@ -2,8 +2,8 @@
 
 Requests are typed by people, so a customer key is the id with surrounding
 blanks removed and letters upper-cased, for requests and sale rows alike. Rows
-with a NULL customer id never match. Erasure here is a logical delete of the
-current version: earlier versions keep the rows until their folders expire.
+with a NULL customer id never match. A delete changes the current version only:
+earlier versions keep the rows until :func:`purge_requested` expires them.
 """
 
 from __future__ import annotations
@@ -48,13 +48,6 @@ def erasure_subjects(requests: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def without_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rows whose customer key no request names (NULL customer ids stay)."""
-    keyed = rows.withColumn("_key", customer_key("customer_id"))
-    keys = request_keys(requests).withColumnRenamed("customer_key", "_key")
-    return keyed.join(keys, "_key", "left_anti").drop("_key")
-
-
 def erase_requested(table: VersionedTable, requests: DataFrame, at=None, tags: dict | None = None) -> int:
     """Delete every row of requested customers from a table, as a DELETE version."""
     return table.delete_matching(customer_key("customer_id"), request_keys(requests), ERASURE_PREDICATE, at, tags)
@@ -108,6 +101,22 @@ def retained_rows(table: VersionedTable, requests: DataFrame) -> DataFrame:
     return listed.join(counts, "version").select("version", "timestamp", "operation", "held_rows", "held_customers")
 
 
+def purge_requested(table: VersionedTable, requests: DataFrame) -> list[tuple]:
+    """Expire every older version that holds rows of requested customers, after they were erased from the current one.
+
+    Returns (version, operation, matched rows before the purge, readable afterwards) for each
+    version; versions without such rows stay as they are. A current version that still holds
+    some is an error: erase first.
+    """
+    versions = [v for v in table.versions() if table.is_readable(v.version)]
+    keyed = [table.read(v.version).select(F.lit(v.version).alias("version"), customer_key("customer_id").alias("customer_key")) for v in versions]
+    held = reduce(DataFrame.unionByName, keyed).join(request_keys(requests), "customer_key", "left_semi")
+    # One count for each version.
+    matched = dict(held.groupBy("version").count().collect())
+    table.expire(list(matched))
+    return [(v.version, v.operation, matched.get(v.version, 0), table.is_readable(v.version)) for v in table.versions()]
+
+
 def layer_losses(before_after: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """rows_before, rows_removed and rows_after per layer, as one lazy aggregation."""
     parts = []

@@ -224,10 +224,20 @@ def results_without_rows(groups: DataFrame, rules: list[Rule]) -> DataFrame:
     return groups.select("*", F.inline(F.array(*(_result_struct(r, zero, zero, zero) for r in rules)))).select(*groups.columns, *RESULT_COLUMNS)
 
 
+def broken_rules(rules: list[Rule]) -> Column:
+    """The ids of all row-level rules that a row breaks, ascending; an empty list for a row that breaks none."""
+    broken = [F.when(r.unexpected(), F.lit(r.rule_id)) for r in sorted(rules, key=lambda r: r.rule_id) if r.kind != "unique"]
+    return F.array_compact(F.array(*broken)).cast("array<string>")
+
+
 def rejected_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Rows that break a row-level rule, with ``failed_rules``: the ids of all that they break, ascending."""
-    broken = [F.when(r.unexpected(), F.lit(r.rule_id)) for r in sorted(rules, key=lambda r: r.rule_id) if r.kind != "unique"]
-    return df.withColumn("failed_rules", F.array_compact(F.array(*broken)).cast("array<string>")).where(F.size("failed_rules") > 0)
+    return df.withColumn("failed_rules", broken_rules(rules)).where(F.size("failed_rules") > 0)
+
+
+def accepted_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Rows that break no row-level rule: those that :func:`rejected_rows` leaves."""
+    return df.where(F.size(broken_rules(rules)) == 0)
 
 
 def pass_rates(results: DataFrame, run: str) -> DataFrame:

@@ -63,6 +63,11 @@ def dedup_by_key(df: DataFrame, key: str = "sale_id", order: list[Column] | None
     return first_by_order(df, [key], order or tie_break_order(df.columns, key))
 
 
+def later_delivery_order() -> list[Column]:
+    """Latest ingested_at first, then the first in ascending order of the other columns."""
+    return [F.col("ingested_at").desc(), *tie_break_order(FEED_COLUMNS)]
+
+
 def refine_clean(feed: DataFrame) -> DataFrame:
     """Silver clean: parsed dates, valid rows only, one row per sale id."""
     return dedup_by_key(valid_rows(normalize_dates(feed)))
@@ -167,7 +172,3 @@ def late_arrival_profile(feed: DataFrame) -> DataFrame:
         .groupBy("sale_date", "lag_bucket")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-
-
-def feed_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FEED_COLUMNS)

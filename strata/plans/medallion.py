@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import aggregates, erasure, quality, refine
+from strata.operators import aggregates, changes, erasure, quality, refine
 from strata.sources.tables import VersionedTable
 
 SUMMARY_LAYERS = (
@@ -34,14 +34,20 @@ class StopRequested(RuntimeError):
 class FlowTables:
     """One handle per table of the flow, so each history is read once per run."""
 
-    def __init__(self, root: str, spark: SparkSession):
-        self.root, self.spark, self._handles = root, spark, {}
+    def __init__(self, root: str, spark: SparkSession, run_id: str | None = None):
+        self.root, self.spark, self.run_id, self._handles = root, spark, run_id, {}
 
     def table(self, name: str) -> VersionedTable:
         if name not in self._handles:
             self._handles[name] = VersionedTable(self.spark, f"{self.root}/{name}")
         return self._handles[name]
 
+    def once(self, name: str, stage: str, write: Callable[[VersionedTable, dict], int]) -> DataFrame:
+        """The rows of the version that this run's stage wrote to a table; written now if there is none."""
+        table, tags = self.table(name), {"run_id": self.run_id, "stage": stage}
+        version = table.version_with(tags)
+        return table.read(write(table, tags) if version is None else version)
+
 
 def run_daily_flow(
     spark: SparkSession,
@@ -61,13 +67,7 @@ def run_daily_flow(
     (carrying the failed rule ids) once its results are published.
     """
     run_id = run_id or uuid.uuid4().hex
-    tables = FlowTables(root, spark)
-
-    def once(name: str, stage: str, write: Callable[[VersionedTable, dict], int]) -> DataFrame:
-        """The rows of the version that this run's stage wrote to a table; written now if there is none."""
-        table, tags = tables.table(name), {"run_id": run_id, "stage": stage}
-        version = table.version_with(tags)
-        return table.read(write(table, tags) if version is None else version)
+    once = FlowTables(root, spark, run_id).once
 
     def finish(stage: str) -> None:
         if stop_after == stage:
@@ -98,6 +98,48 @@ def run_daily_flow(
     return layer_summary(spark, bronze, quarantine, clean, gold, erased, extra_layers)
 
 
+def run_flow_with_rejects(
+    spark: SparkSession,
+    bronze_rows: DataFrame,
+    corrections: DataFrame,
+    rules: list[quality.Rule],
+    requests: DataFrame,
+    root: str,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Run (or resume) the flow with corrections applied and contract-breaking sales set aside.
+
+    Silver is refined, then corrected by the latest message of each sale. Sales that still break
+    a row-level rule go to ``silver_rejected`` with the rules they break; the rest is silver
+    clean. So one faulty sale no longer holds back everybody's gold, and only a fault that no
+    single row shows, such as a repeated key, fails the gate, which then raises
+    :class:`quality.QualityGateFailed` before gold. Returns (layer, row_count, revenue), with
+    revenue in exact cents.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    once = FlowTables(root, spark, run_id).once
+    by_date = ["sale_date"]
+    bronze = once("bronze", "bronze", lambda table, tags: table.overwrite(bronze_rows, tags=tags))
+    quarantine = once("silver_quarantine", "silver", lambda table, tags: table.overwrite(refine.refine_quarantine(bronze), tags=tags))
+
+    def corrected_silver() -> DataFrame:
+        latest = changes.as_changes(changes.latest_per_sale(changes.distinct_messages(corrections)))
+        return changes.apply_to_unique(refine.refine_clean(bronze), latest)
+
+    corrected = once("silver_corrected", "corrections", lambda table, tags: table.overwrite(corrected_silver(), by_date, tags=tags))
+    rejected = once("silver_rejected", "rejects", lambda table, tags: table.overwrite(quality.rejected_rows(corrected, rules), tags=tags))
+    clean = once("silver_clean", "rejects", lambda table, tags: table.overwrite(quality.accepted_rows(corrected, rules), by_date, tags=tags))
+
+    stamp = F.lit(run_id).alias("run_id"), F.lit(datetime.now(timezone.utc)).alias("run_at")
+    checked = once("quality_results", "gate", lambda table, tags: table.overwrite(quality.validate(clean, rules).select(*stamp, "*"), tags=tags))
+    quality.enforce(checked)
+    gold = once("gold", "gold", lambda table, tags: table.overwrite(aggregates.daily_store_sales(clean), by_date, tags=tags))
+    erased = once("silver_clean", "erasure", lambda table, tags: erasure.erase_requested(table, requests, tags=tags))
+    layers = {"bronze": bronze, "silver_quarantine": quarantine, "silver_corrected": corrected, "silver_rejected": rejected,
+              "silver_clean": clean, "gold": gold, "silver_clean_erased": erased}
+    return aggregates.layer_revenue({name: (rows, "revenue" if name == "gold" else "total_price") for name, rows in layers.items()})
+
+
 def _counted(rows: DataFrame, **counts: Column) -> DataFrame:
     """One (layer, n) row for each count, from a single pass over ``rows``."""
     return rows.agg(F.array(*(F.struct(F.lit(layer).alias("layer"), n.alias("n")) for layer, n in counts.items())).alias("c")).select(F.inline("c"))
@@ -199,3 +241,12 @@ def medallion_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     except StopRequested:
         pass
     return run_daily_flow(spark, feed, rules, requests, root, run_id=run_id)
+
+
+def medallion_run_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily flow with corrections applied and faulty sales set aside, so that gold is published; rows and revenue by layer."""
+    from strata.session import new_run_dir
+    from strata.sources import feed as src
+
+    rules, requests, feed = _contract_inputs(spark, data_dir)
+    return run_flow_with_rejects(spark, feed, src.sale_corrections(spark, data_dir), rules, requests, new_run_dir(spark, "rejects"))

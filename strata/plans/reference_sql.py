@@ -464,7 +464,81 @@ FROM (VALUES (CAST(0 AS BIGINT), TIMESTAMP '2025-03-01 10:00:00', 'WRITE'),
 JOIN held ON v.version = 0 OR customer_id <> 'C0000000001'
 GROUP BY ALL"""
 
+# Whether a row breaks a row-level rule of the contract.
+_BROKEN = """(coalesce(units < 1, false) OR coalesce(total_price < 0.01, false)
+  OR coalesce(channel NOT IN ('STORE', 'ECOMMERCE'), false)
+  OR sale_id IS NULL OR sale_date IS NULL OR customer_id IS NULL OR product IS NULL)"""
+
+DOUBLE_SALES_SQL = "WITH" + SILVER_CLEAN_CTE + """
+SELECT MIN(sale_id) AS first_sale_id, list_sort(list(sale_id)) AS sale_ids, CAST(COUNT(*) AS BIGINT) AS sale_count,
+  sale_date, store_id, channel, customer_id, product, units, unit_price, total_price
+FROM clean GROUP BY ALL HAVING COUNT(*) > 1"""
+
+SALE_PERIODS_SQL = "WITH" + SILVER_CLEAN_CTE + """,
+messages AS (
+  SELECT * FROM sale_corrections WHERE sale_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sale_id, changed_at ORDER BY correction_id DESC) = 1),
+steps AS (
+  SELECT sale_id, NULL AS valid_from, 'UPSERT' AS op, sale_date, store_id, channel, customer_id, product, units, unit_price, total_price FROM clean
+  UNION ALL
+  SELECT sale_id, changed_at, op, CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND strftime(try_strptime(sale_date, '%Y-%m-%d'), '%Y-%m-%d') = sale_date
+    THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END,
+    store_id, channel, customer_id, product, units, unit_price, total_price FROM messages),
+ended AS (SELECT *, lead(valid_from) OVER (PARTITION BY sale_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM steps)
+SELECT sale_id, valid_from, valid_to, valid_to IS NULL AS is_current,
+  sale_date, store_id, channel, customer_id, product, units, unit_price, total_price
+FROM ended WHERE op = 'UPSERT'"""
+
+LAYERS_WITH_REJECTS_SQL = "WITH" + SILVER_CLEAN_CTE + "," + REQUEST_KEYS_CTE + "," + _LATEST_MESSAGES.format(only="") + ",\ncorrected AS (" + _APPLY + f"""),
+accepted AS (SELECT * FROM corrected WHERE NOT {_BROKEN}),
+layers AS (
+  SELECT 'bronze' AS layer, total_price FROM sale_records
+  UNION ALL SELECT 'silver_quarantine', total_price FROM parsed WHERE sale_id IS NULL OR units <= 0 OR total_price <= 0
+  UNION ALL SELECT 'silver_corrected', total_price FROM corrected
+  UNION ALL SELECT 'silver_rejected', total_price FROM corrected WHERE {_BROKEN}
+  UNION ALL SELECT 'silver_clean', total_price FROM accepted
+  UNION ALL SELECT 'silver_clean_erased', total_price FROM accepted
+    WHERE coalesce(upper(trim(customer_id)) NOT IN (SELECT customer_key FROM request_keys WHERE customer_key IS NOT NULL), true)),
+gold AS (""" + _gold("accepted") + """)
+SELECT layer, CAST(COUNT(*) AS BIGINT) AS row_count, CAST(SUM(TRY_CAST(total_price AS DECIMAL(28,2))) AS DECIMAL(38,2)) AS revenue
+FROM layers GROUP BY layer
+UNION ALL SELECT 'gold', COUNT(*), CAST(SUM(revenue) AS DECIMAL(38,2)) FROM gold"""
+
+GOLD_OF_ACCEPTED_LOADS_SQL = "WITH" + PARSED_FEED_CTE + f""",
+accepted AS (
+  SELECT * FROM parsed WHERE sale_id IS NOT NULL AND units > 0 AND total_price > 0 AND NOT {_BROKEN}
+  QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY ingested_at DESC,
+      sale_date ASC NULLS LAST, store_id ASC NULLS LAST, channel ASC NULLS LAST,
+      customer_id ASC NULLS LAST, product ASC NULLS LAST, units ASC NULLS LAST,
+      unit_price ASC NULLS LAST, total_price ASC NULLS LAST, promo_code ASC NULLS LAST,
+      source_file ASC NULLS LAST, batch_id ASC NULLS LAST) = 1)""" + _gold("accepted")
+
+PURGED_VERSIONS_SQL = "WITH" + PARSED_FEED_CTE + "," + REQUEST_KEYS_CTE + """,
+loads AS (SELECT 0 AS version, * FROM parsed WHERE ingested_at < TIMESTAMPTZ '2024-12-01 00:00:00+00' UNION ALL SELECT 1, * FROM parsed),
+clean AS (
+  SELECT * FROM loads WHERE sale_id IS NOT NULL AND units > 0 AND total_price > 0
+  QUALIFY row_number() OVER (PARTITION BY version, sale_id ORDER BY
+      sale_date ASC NULLS LAST, store_id ASC NULLS LAST, channel ASC NULLS LAST,
+      customer_id ASC NULLS LAST, product ASC NULLS LAST, units ASC NULLS LAST,
+      unit_price ASC NULLS LAST, total_price ASC NULLS LAST, promo_code ASC NULLS LAST,
+      source_file ASC NULLS LAST, batch_id ASC NULLS LAST, ingested_at ASC NULLS LAST) = 1),
+held AS (
+  SELECT 'bronze' AS layer, version, customer_id FROM loads
+  UNION ALL SELECT 'silver_quarantine', version, customer_id FROM loads WHERE sale_id IS NULL OR units <= 0 OR total_price <= 0
+  UNION ALL SELECT 'silver_clean', version, customer_id FROM clean),
+counts AS (SELECT layer, version, COUNT(*) AS n FROM held WHERE upper(trim(customer_id)) IN (SELECT customer_key FROM request_keys) GROUP BY ALL)
+SELECT l.layer, CAST(v.version AS BIGINT) AS version, CASE v.version WHEN 2 THEN 'DELETE' ELSE 'WRITE' END AS operation,
+  CAST(coalesce(n, 0) AS BIGINT) AS matched_rows, n IS NULL AS readable
+FROM (VALUES ('bronze'), ('silver_quarantine'), ('silver_clean')) l(layer) CROSS JOIN range(3) v(version)
+LEFT JOIN counts c ON c.layer = l.layer AND c.version = v.version"""
+
 QUERIES = {
+    "suspected_double_sales": DOUBLE_SALES_SQL,
+    "sale_change_history": SALE_PERIODS_SQL,
+    "medallion_run_with_rejects": LAYERS_WITH_REJECTS_SQL,
+    "medallion_incremental_run": GOLD_OF_ACCEPTED_LOADS_SQL,
+    "gdpr_purge_history": PURGED_VERSIONS_SQL,
     "silver_rejected_sales": REJECTED_SALES_SQL,
     "monthly_sales_report": MONTHLY_REPORT_SQL,
     "quality_results_history": DAILY_QUALITY_HISTORY_SQL,

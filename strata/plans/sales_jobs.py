@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_iso_date
-from strata.operators import aggregates, quality, refine
+from strata.operators import aggregates, forecast, quality, refine
 from strata.session import new_run_dir
 from strata.sources import feed as src
 from strata.sources.tables import VersionedTable
@@ -249,3 +249,13 @@ def quality_report_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = publish_silver(spark, data_dir, root).read()
     stored = record_results(spark, quality.validate(silver, rules), root, "silver_clean")
     return quality.rollup_per_column(stored.read().drop("run_at"), ["run_id"])
+
+
+def suspected_double_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of silver clean that look alike in all but their id: likely booked twice."""
+    return aggregates.suspected_doubles(silver_clean(spark, data_dir))
+
+
+def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's revenue forecast a week ahead, for the last four weeks, beside what was sold."""
+    return forecast.weekly_forecasts(aggregates.daily_store_sales(silver_clean(spark, data_dir)))

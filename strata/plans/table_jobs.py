@@ -297,28 +297,39 @@ def gold_refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFr
     return gold.read()
 
 
-def later_delivery_order() -> list:
-    """Latest ingested_at first, then the first in ascending order of the other columns."""
-    return [F.col("ingested_at").desc(), *refine.tie_break_order(src.FEED_COLUMNS)]
-
-
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver clean built day by day: each load day's valid rows upserted by sale id.
 
-    The silver table is kept merge-on-read: each load day is one MERGE version
-    that appends that day's valid rows (one per sale id) without touching
-    earlier days, and a read resolves every sale id to its latest delivery.
+    Each load day is one MERGE version that stores only that day's rows. Reading any version
+    gives one row per sale id: its latest delivery up to that day.
     """
     valid = refine.valid_rows(refine.normalize_dates(src.sale_records(spark, data_dir)))
     # A day's upsert holds one row per sale id: that day's latest delivery.
     daily = first_by_order(
-        valid.withColumn("load_date", utc_date("ingested_at")), ["sale_id", "load_date"], later_delivery_order()
+        valid.withColumn("load_date", utc_date("ingested_at")), ["sale_id", "load_date"], refine.later_delivery_order()
     )
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'incremental')}/silver_upserts", new=True)
-    table.append_batches(daily, "load_date", operation="MERGE")
-    return resolve_upserts(table.read())
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'incremental')}/silver_clean", new=True)
+    table.append_batches(daily, "load_date", operation="MERGE", upsert_key="sale_id")
+    return table.read()
+
 
+def sale_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state a sale went through by corrections, with the period in which it held."""
+    return changes.state_periods(silver_clean(spark, data_dir), src.sale_corrections(spark, data_dir))
 
-def resolve_upserts(log: DataFrame) -> DataFrame:
-    """The current row per sale id of an upsert log: its latest delivery."""
-    return refine.dedup_by_key(log.select(*src.FEED_COLUMNS), order=later_delivery_order())
+
+def gdpr_purge_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase requested customers from bronze, quarantine and silver clean, then expire every older version that holds them."""
+    root = new_run_dir(spark, "purge")
+    requests = src.erasure_requests(spark, data_dir)
+    feed = src.sale_records(spark, data_dir)
+    first_loads = feed.where(F.col("ingested_at") < utc_timestamp("2024-12-01 00:00:00"))
+    layers = {"bronze": (lambda rows: rows, []), "silver_quarantine": (refine.refine_quarantine, []), "silver_clean": (refine.refine_clean, ["sale_date"])}
+    purged = []
+    for name, (refined, partition_by) in layers.items():
+        table = VersionedTable(spark, f"{root}/{name}", new=True)
+        for rows in (first_loads, feed):
+            table.overwrite(refined(rows), partition_by=partition_by)
+        erasure.erase_requested(table, requests)
+        purged += [(name, *row) for row in erasure.purge_requested(table, requests)]
+    return spark.createDataFrame(purged, "layer STRING, version BIGINT, operation STRING, matched_rows BIGINT, readable BOOLEAN")

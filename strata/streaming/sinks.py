@@ -93,7 +93,8 @@ class WatermarkedSalesSink(BatchSink):
     """Daily store sales under an event-time watermark on sale_date.
 
     The watermark of a delivery day is the greatest sale_date delivered on
-    earlier days minus ``delay_days``. Rows dated before it are late: listed in
+    earlier days minus ``delay_days``; sales dated after their own delivery do not
+    move it. Rows dated before it are late: listed in
     ``late_rows`` and dropped. Kept valid rows are deduplicated by first
     delivery across the whole stream (table ``accepted``). A day's groups are
     emitted to ``daily_sales`` once the watermark passes it, and never change
@@ -112,7 +113,8 @@ class WatermarkedSalesSink(BatchSink):
 
     def process(self, batch, batch_id):
         rows = refine.normalize_dates(batch).withColumnRenamed(DAY, "load_date")
-        batch_days = rows.groupBy("load_date").agg(F.max("sale_date").alias("max_sale_date"))
+        sold = F.when(F.col("sale_date") <= F.col("load_date"), F.col("sale_date"))
+        batch_days = rows.groupBy("load_date").agg(F.max(sold).alias("max_sale_date"))
         known = self._day_max()
         days = batch_days if known is None else known.unionByName(batch_days)
         # One row per delivery day: a bounded set, so the global order is cheap.

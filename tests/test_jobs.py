@@ -35,7 +35,7 @@ def test_incremental_upsert_keeps_latest_delivery(spark, small_dir):
     from strata.sources import feed
 
     valid = refine.valid_rows(refine.normalize_dates(feed.sale_records(spark, small_dir)))
-    expected = refine.dedup_by_key(valid, order=table_jobs.later_delivery_order())
+    expected = refine.dedup_by_key(valid, order=refine.later_delivery_order())
     assert same(table_jobs.incremental_silver_upsert(spark, small_dir), expected)
 
 
@@ -154,7 +154,8 @@ def test_watermark_against_day_by_day_replay(spark, small_dir):
             if r["sale_id"] not in seen:
                 seen.add(r["sale_id"])
                 kept.append(r)
-        dated = [r["sale_date"] for r in rows if r["sale_date"] is not None]
+        # A sale dated after its own delivery does not move the watermark.
+        dated = [r["sale_date"] for r in rows if r["sale_date"] is not None and r["sale_date"] <= day]
         if dated:
             mark = max([mark, *dated]) if mark else max(dated)
     expected = {}
@@ -176,6 +177,8 @@ def test_watermark_against_day_by_day_replay(spark, small_dir):
     got_late = sorted((r["sale_id"] or 0, r["sale_date"], r["watermark"])
                       for r in stream_jobs.stream_late_rows_dropped(spark, small_dir).collect())
     assert got_late == sorted((s or 0, d, w) for s, d, w in late)
+    delivered_soon = stream_jobs.stream_late_rows_dropped(spark, small_dir).where("date_diff(date(ingested_at), sale_date) <= 4")
+    assert got_late and delivered_soon.count() == 0
 
 
 def test_watermark_stream_over_two_waves_matches_one(spark, small_dir, tmp_path):

@@ -11,6 +11,7 @@ from strata.plans import reference_sql
 CORE = [
     "silver_refine_clean", "dropped_duplicate_rows", "duplicate_sale_id_report",
     "silver_quality_gate", "gdpr_erase_requested_customers", "apply_change_feed",
+    "suspected_double_sales", "sale_change_history", "medallion_run_with_rejects", "gdpr_purge_history",
 ]
 
 

@@ -8,7 +8,7 @@ import frames
 from strata.plans import reference_sql
 
 JOBS = {}
-for module in ("sales_jobs", "table_jobs", "stream_jobs", "csv_jobs", "medallion"):
+for module in ("sales_jobs", "table_jobs", "stream_jobs", "csv_jobs", "medallion", "incremental"):
     mod = importlib.import_module(f"strata.plans.{module}")
     for name in reference_sql.QUERIES:
         if hasattr(mod, name):
