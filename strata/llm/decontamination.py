@@ -89,7 +89,8 @@ def item_grams(items: DataFrame) -> DataFrame:
                 rows += [(item_id, gram, n, times, spare, words.astype(np.int64)) for gram, times in zip(*np.unique(grams(words, n), return_counts=True))]
             yield pd.DataFrame(rows, columns=["item_id", "gram", "size", "times", "spare", "item_words"])
 
-    known = items.filter("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
+    # Items without an id are told apart by their text.
+    known = items.select(F.coalesce(F.col("item_id").cast("long"), F.xxhash64("text")).alias("item_id"), "text").distinct()
     return known.mapInPandas(run, "item_id long, gram long, size int, times long, spare long, item_words array<long>")
 
 

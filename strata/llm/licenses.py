@@ -96,9 +96,9 @@ def recognize(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: lis
     keys = docs.sparkSession.createDataFrame(list(sentences.items()), "id string, sentence string")
     keys = keys.select(normalized(F.split("sentence", SENTENCE_END)[0]), "id").collect()  # as many as there are known sentences
     known = F.create_map(*(F.lit(x) for pair in keys for x in pair))
-    shortest, longest = min(len(k) for k, _ in keys), 2 * max(len(k) for k, _ in keys)
+    shortest = min(len(k) for k, _ in keys)
 
-    near = F.filter(sentences_of(F.col("text")), lambda s: F.length(s).between(shortest, longest))
+    near = F.filter(sentences_of(F.col("text")), lambda s: F.length(s) >= shortest)
     ids = F.filter(F.transform(near, lambda s: F.try_element_at(known, normalized(s))), lambda i: i.isNotNull())
     found = docs.select("doc_id", ids.alias("sentence_ids")).filter(F.size("sentence_ids") > 0)
 

@@ -28,13 +28,26 @@ MEASURED = 0.1
 BLOCK_ROWS, QUERY_ROWS = 16_384, 2_048
 
 
+def lengths(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Euclidean distances to a query; those whose squares leave the range of doubles are taken at a smaller scale."""
+    with np.errstate(over="ignore"):
+        found = np.sqrt(((vectors - query) ** 2).sum(axis=1))
+        far = ~np.isfinite(found)
+        if far.any():
+            small = 2.0**-600
+            found[far] = np.sqrt(((vectors[far] * small - query * small) ** 2).sum(axis=1)) / small
+    return found
+
+
 class Block:
     """The sorted projections of one block's vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors.astype(np.float64)
         self.lines = np.random.default_rng(7).standard_normal((vectors.shape[1], LINES))
-        places = self.vectors @ self.lines
+        # A power of two keeps sums of huge entries finite and changes no digit.
+        self.scale = 2.0 ** -max(0, np.frexp(np.abs(self.vectors).max())[1])
+        places = self.vectors * self.scale @ self.lines
         self.order = np.argsort(places, axis=0, kind="stable").T.copy()
         self.places = np.take_along_axis(places.T, self.order, axis=1)
         self.spread = float(places.std()) or 1.0
@@ -43,6 +56,8 @@ class Block:
         """Rows that collide with the query on enough lines, widening until there are `wanted`."""
         if wanted >= len(self.ids):
             return np.arange(len(self.ids))
+        # A query beyond the end of a line is as near to the line's vectors as the end is, in order.
+        place = np.clip(place, self.places[:, 0], self.places[:, -1])
         hits = np.zeros(len(self.ids), np.int64)
         low = high = np.array([np.searchsorted(v, p) for v, p in zip(self.places, place)])
         width = FIRST_WIDTH * self.spread
@@ -59,9 +74,11 @@ class Block:
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k nearest found and their distances, ties by id; never the query's own row."""
-        rows = self.near(query @ self.lines, k + 1 + max(100, int(MEASURED * len(self.ids))))
+        with np.errstate(over="ignore", invalid="ignore"):
+            place = np.nan_to_num(query * self.scale @ self.lines)
+        rows = self.near(place, k + 1 + max(100, int(MEASURED * len(self.ids))))
         rows = rows[self.ids[rows] != query_id]
-        distance = np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1))
+        distance = lengths(self.vectors[rows], query)
         best = np.lexsort((self.ids[rows], distance))[:k]
         return self.ids[rows][best], distance[best]
 

@@ -120,7 +120,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> Da
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe, segments, held = encoding(vocabulary), [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_id = None if doc_id is None else int(doc_id)
                 ids = np.append(bpe.encode_to_numpy(text, disallowed_special=()) if text else [], END).astype("<u2")
                 segments += [(doc_id, s, ids[s : s + length]) for s in range(0, len(ids), length)]
                 held += len(ids)
@@ -130,7 +131,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> Da
         if segments:
             yield packed_rows(segments, length)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, SCHEMA)
+    # As text, since pandas rounds large whole numbers that stand beside a null.
+    return docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text").mapInPandas(run, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -267,8 +267,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True)
                 rows.append((len(text), text[~removed].tobytes(), list(zip(first.tolist(), (last + 1).tolist()))))
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(rows, columns=["n_bytes", "kept", "spans"], index=batch.index)], axis=1)
 
-    joined = texts.join(spans, "key", "left").select("doc_id", "text", "starts")
-    return joined.mapInPandas(run, "doc_id long, n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
+    # Ids travel as text, since pandas rounds large whole numbers that stand beside a null.
+    joined = texts.join(spans, "key", "left").select(F.col("doc_id").cast("string").alias("doc_id"), "text", "starts")
+    cut = joined.mapInPandas(run, "doc_id string, n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
+    return cut.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

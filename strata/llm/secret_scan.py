@@ -55,7 +55,7 @@ def features() -> dict[str, Column]:
         "variety": F.size(F.array_distinct(F.split("value", ""))) / F.length("value"),
         "hexadecimal": F.col("value").rlike("^[0-9a-fA-F-]+$").cast("int"),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / F.length("value"),
-        "plain_words": F.col("value").rlike(r"^\p{L}?\p{Ll}+([._/-]\p{Ll}+)*\W*$").cast("int"),
+        "plain_words": F.col("value").rlike(r"^\p{L}?\p{Ll}++(?:[._/-]\p{Ll}++)*+\W*+$").cast("int"),
         "code": F.col("value").rlike(r"^[$%]?[{(]|^\$\w+$|\w[(\[]|://").cast("int"),
         "in_path": (F.contains("value", F.lit("/")) | F.col("before").rlike(r"[/.]$")).cast("int"),
         "sample_path": F.coalesce(F.col("path").rlike(r"(?i)\b(tests?|examples?|samples?|docs|fixtures?)\b").cast("int"), F.lit(0)),

@@ -17,6 +17,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from strata.llm.inputs import read_table, tokenizer_file
 
@@ -165,6 +166,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: list[str] | None =
     """
     keep = ["doc_id"] if keep is None else keep
     kept = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
+    types = {f.name: f.dataType for f in kept.schema[:-1]}
+    # Whole numbers travel as text, since pandas rounds large ones that stand beside a null.
+    whole = [name for name, t in types.items() if isinstance(t, IntegralType)]
+    kept = kept.withColumns({name: F.col(name).cast("string") for name in whole})
 
     def run(batches):
         bpe = encoder(vocabulary)
@@ -178,7 +183,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: list[str] | None =
                 yield out
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[:-1])
-    return kept.mapInPandas(run, f"{schema}, ids binary, n_tokens long, decoded string")
+    coded = kept.mapInPandas(run, f"{schema}, ids binary, n_tokens long, decoded string")
+    return coded.withColumns({name: F.col(name).cast(types[name]) for name in whole})
 
 
 def document_token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
