@@ -1,9 +1,11 @@
 """Collocations: phrases whose words stand together more often than their counts suggest.
 
-Frequent phrases are mined as Toivonen does. A sample proposes those that seem frequent. One pass over
-all texts then counts exactly the proposed phrases and their negative border: phrases not proposed
-whose parts all are. Where a part proves frequent that the sample had missed, another pass counts what
-this opens up, until nothing is left open. The sample only decides in which pass a phrase is counted.
+Frequent phrases are mined as Toivonen does. A sample proposes word pairs that seem frequent. All texts
+are then counted for every word, the proposed pairs and the longer phrases made of them, and for the
+negative border: the pairs that were not proposed. Most of these are rare and many, so they are
+counted by hash, which never counts too few. Where the border fails, that is where a hash proves
+frequent, another pass counts its pairs exactly, and the phrases that they open up. Nothing is left
+open then. The sample only decides in which pass a phrase is counted.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from strata.llm.inputs import read_table, stored
 #: One document in so many is sampled; a phrase seems frequent that occurs so often among them.
 SAMPLED, LEAST_SAMPLED = 5, 2
 #: Texts are counted together up to this many bytes, so that repeated phrases make one row.
-CHUNK_BYTES = 1 << 24
-#: Bits of the two filters of words and word pairs that seem frequent: 8 MB each, however large the corpus.
-#: Where two share a bit, more is counted than need be, never less.
-FILTER_BITS = 1 << 26
+CHUNK_BYTES = 1 << 23
+#: Bits of a pair's hash, and the first of them that find its place in the filter of pairs to count: 8 MB,
+#: however large the corpus. Where two pairs share a place, more is counted than need be, never less.
+HASH_BITS, FILTER_BITS = 40, 26
 #: Copies of the table of counts, so that a word which many phrases contain is looked up in several tasks.
 COPIES = 8
 
@@ -47,7 +49,7 @@ class Chunk:
         ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
         self.lang, self.words = lang, list(numbers)
         self.total = int((ids > 0).sum())
-        self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed=xxhash.xxh32_intdigest(lang)) for w in self.words), np.uint64, len(self.words))
+        self.seed = xxhash.xxh32_intdigest(lang)
         self.used = np.bincount(ids, minlength=len(self.words))
         inside = (ids[:-1] > 0) & (ids[1:] > 0)
         pairs, number, self.pair_counts = np.unique(ids[:-1][inside] * len(self.words) + ids[1:][inside], return_inverse=True, return_counts=True)
@@ -58,12 +60,10 @@ class Chunk:
         both = (at[:-1] >= 0) & (at[1:] >= 0)
         self.triples = at[:-1][both] * max(len(pairs), 1) + at[1:][both]
 
-    def word_bits(self) -> np.ndarray:
-        return (self.hashes >> np.uint64(38)).astype(np.int64)
-
-    def pair_bits(self) -> np.ndarray:
-        mixed = (self.hashes[self.first] * np.uint64(0x9E3779B97F4A7C15)) ^ (self.hashes[self.second] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(3))
-        return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(38)).astype(np.int64)
+    def pair_hashes(self) -> np.ndarray:
+        words = np.fromiter((xxhash.xxh3_64_intdigest(w, seed=self.seed) for w in self.words), np.uint64, len(self.words))
+        mixed = (words[self.first] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[self.second] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(3))
+        return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
     def rows(self, length: int, parts: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
         """Phrases of `length` words, given the word numbers at each place, with their counts."""
@@ -88,87 +88,59 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     yield from (Chunk(k, v) for k, v in held.items())
 
 
-class Filter:
-    """The words and word pairs that seem frequent so far, as two sets of bits."""
+def with_pairs(held: np.ndarray, hashes: DataFrame) -> np.ndarray:
+    """A filter and the hashes of a frame; what reaches the driver is at most as large as the filter."""
+    place = F.shiftright("hash", HASH_BITS - FILTER_BITS)
+    octets = hashes.select(place.alias("place")).groupBy(F.shiftright("place", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, int(place & 7))")).alias("bits"))
+    found, new = octets.toArrow(), held.copy()
+    new[found.column("at").to_numpy()] |= found.column("bits").to_numpy().astype(np.uint8)
+    return new
 
-    def __init__(self, words: np.ndarray | None = None, pairs: np.ndarray | None = None):
-        self.words = np.zeros(FILTER_BITS // 8, np.uint8) if words is None else words
-        self.pairs = np.zeros(FILTER_BITS // 8, np.uint8) if pairs is None else pairs
 
-    @staticmethod
-    def holds(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+def is_held(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes >> (HASH_BITS - FILTER_BITS)
+    return (held[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
-    def with_bits(self, found: DataFrame) -> Filter:
-        """This filter and the (length, bit) rows of a frame; what reaches the driver is at most the filter's size."""
-        octets = found.groupBy("length", F.shiftright("bit", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, int(bit & 7))")).alias("set")).toArrow()
-        length, at, bits = (octets.column(c).to_numpy() for c in ("length", "at", "set"))
-        new = Filter(self.words.copy(), self.pairs.copy())
-        for target, n in ((new.words, 1), (new.pairs, 2)):
-            target[at[length == n]] |= bits[length == n].astype(np.uint8)
-        return new
 
-    def __eq__(self, other: Filter) -> bool:
-        return np.array_equal(self.words, other.words) and np.array_equal(self.pairs, other.pairs)
+def _hashed(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts.astype(np.int64))], ["hash", "n"])
 
 
-def seeming_frequent(sample: DataFrame) -> DataFrame:
-    """The bits of words and word pairs that occur LEAST_SAMPLED times in a sample."""
+def frequent_hashes(texts: DataFrame, least: int, known: np.ndarray | None = None) -> DataFrame:
+    """The hashes of word pairs that occur `least` times, without those that a filter knows."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for c in chunks(batches):
-            for length, at, n in ((1, c.word_bits()[1:], c.used[1:]), (2, c.pair_bits(), c.pair_counts)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), length, np.int32)), pa.array(at), pa.array(n)], ["length", "bit", "n"])
-
-    return sample.mapInArrow(bits, "length int, bit long, n long").groupBy("length", "bit").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_SAMPLED)
-
+            hashes = c.pair_hashes()
+            new = slice(None) if shared.value is None else ~is_held(shared.value, hashes)
+            yield _hashed(hashes[new], c.pair_counts[new])
 
-def bits_of(frequent: DataFrame) -> DataFrame:
-    """The bits of frequent words and word pairs."""
+    return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_lang = defaultdict(list)
-            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                by_lang[lang].append(phrase.encode())
-            for lang, phrases in by_lang.items():
-                c = Chunk(lang, phrases)
-                single = c.used.copy()
-                np.subtract.at(single, np.concatenate([c.first, c.second]), np.tile(c.pair_counts, 2))
-                for length, at in ((1, c.word_bits()[1:][single[1:] > 0]), (2, c.pair_bits())):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), length, np.int32)), pa.array(at)], ["length", "bit"])
 
-    return frequent.where("length IN (1, 2)").select("lang", "phrase").mapInArrow(bits, "length int, bit long")
+def counted(texts: DataFrame, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
+    """Exact counts of pairs that the filter `now` holds and `before` did not, and of the triples made of pairs in `now`.
 
-
-def counted(texts: DataFrame, now: Filter, before: Filter | None) -> DataFrame:
-    """Exact counts of the phrases whose parts `now` holds and `before` did not; all words if there is none before.
-
-    A row of length 0 has the number of word occurrences.
+    Triples that `before` allowed are left out. Without `before`, all words are counted too, and a row of length 0 has their number.
     """
     shared = texts.sparkSession.sparkContext.broadcast((now, before))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
-
-        def opened(kind: str, at: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            held = now.holds(getattr(now, kind), at)
-            new = held[left] & held[right]
-            if before is not None:
-                old = before.holds(getattr(before, kind), at)
-                new &= ~(old[left] & old[right])
-            return new
-
         for c in chunks(batches):
             if before is None:
                 yield c.rows(0, [], np.array([c.total]))
                 yield c.rows(1, [np.arange(1, len(c.words))], c.used[1:])
             if not len(c.first):
                 continue
-            pairs = opened("words", c.word_bits(), c.first, c.second)
+            hashes = c.pair_hashes()
+            held = is_held(now, hashes)
+            old = np.zeros_like(held) if before is None else is_held(before, hashes)
+            pairs = held & ~old
             yield c.rows(2, [c.first[pairs], c.second[pairs]], c.pair_counts[pairs])
             left, right = np.divmod(c.triples, len(c.first))
-            triples, n = np.unique(c.triples[opened("pairs", c.pair_bits(), left, right)], return_counts=True)
+            triples, n = np.unique(c.triples[held[left] & held[right] & ~(old[left] & old[right])], return_counts=True)
             left, right = np.divmod(triples, len(c.first))
             yield c.rows(3, [c.first[left], c.second[left], c.second[right]], n)
 
@@ -181,13 +153,14 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
 
     texts has lang and text, neither null. The rows of length 0 hold each language's word occurrences.
     """
-    now = Filter().with_bits(seeming_frequent(texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)))
-    before, found = None, None
-    while before is None or now != before:
-        new = stored(counted(texts, now, before).where((F.col("f") >= least) | (F.col("length") == 0)), "phrase-counts")
-        found = new if found is None else found.unionByName(new)
-        before, now = now, now.with_bits(bits_of(new))
-    return found
+    enough = (F.col("f") >= least) | (F.col("length") == 0)
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+    proposed = with_pairs(np.zeros(1 << (FILTER_BITS - 3), np.uint8), frequent_hashes(sample, LEAST_SAMPLED))
+    found = stored(counted(texts, proposed, None).where(enough), "phrase-counts")
+    opened = with_pairs(proposed, frequent_hashes(texts, least, proposed))
+    if np.array_equal(opened, proposed):
+        return found
+    return found.unionByName(stored(counted(texts, opened, proposed).where(enough), "phrase-counts"))
 
 
 def collocations(docs: DataFrame, least: int = 10, most: int = 2_000) -> DataFrame:
