@@ -64,10 +64,10 @@ def tree_level(below: DataFrame, level: int) -> DataFrame:
 
 
 def merkle_tree(hashes: DataFrame) -> list[DataFrame]:
-    """Levels of the trees over all files, from the lowest ranges to the roots (file, sha256)."""
-    levels = [tree_level(hashes, 0)]
+    """Levels of the trees over all files, from the lowest ranges to the roots (file, sha256), each stored once."""
+    levels = [stored(tree_level(hashes, 0), "tree-level")]
     for level in range(1, LEVELS + 2):
-        levels.append(tree_level(levels[-1], level))
+        levels.append(stored(tree_level(levels[-1], level), "tree-level"))
     return levels
 
 
@@ -96,7 +96,7 @@ def audit(records: DataFrame, replica: DataFrame) -> DataFrame:
         if level < LEVELS:
             branches = branches.select("file", F.col("node").alias("above"))
         above = F.floor(F.col("node") / FANOUT)
-        branches = differing(*(x[level].withColumn("above", above) for x in (ours, theirs)), ["file", "node"], branches)
+        branches = stored(differing(*(x[level].withColumn("above", above) for x in (ours, theirs)), ["file", "node"], branches), "branches")
     copy = F.row_number().over(Window.partitionBy("file", "offset", "length").orderBy("sha256"))
     sides = [x.withColumns({"node": F.floor(F.col("offset") / RANGE_BYTES), "copy": copy}) for x in sides]
     found = differing(*sides, ["file", "offset", "length", "copy"], branches.select("file", "node")).drop("copy")
