@@ -206,10 +206,11 @@ def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame
             for key, text in zip(batch["key"], batch["text"]):
                 text = text.encode()
                 for anchor, first, last in anchors(text):
-                    digest = [xxhash.xxh3_128_digest(text[a : b + length]) for a, b in zip(first, last)]
+                    # Told apart by 64 bits beside the 64 of their anchor.
+                    digest = np.array([xxhash.xxh3_64_intdigest(text[a : b + length]) for a, b in zip(first, last)], np.uint64).view(np.int64)
                     yield pd.DataFrame({"key": key, "anchor": anchor, "first": first, "last": last, "digest": digest})
 
-    places = stored(texts.mapInPandas(find, "key long, anchor long, first long, last long, digest binary"), "anchors")
+    places = stored(texts.mapInPandas(find, "key long, anchor long, first long, last long, digest long"), "anchors")
     kept = F.min(F.struct("key", "first", "last")).alias("place")
     pieces = places.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), kept)
     pieces = stored(pieces.filter("copies > 1").unionByName(pieces.filter("copies = 1")), "pieces")
