@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from strata.functions import cents
+from strata.functions import cents, customer_key
 from strata.session import stored
 from strata.sources.feed import CORRECTABLE_COLUMNS
 
@@ -56,6 +56,47 @@ def daily_store_sales_by_load(upserts: DataFrame, after: date | None) -> tuple[D
     return groups, changed.select(F.explode("days").alias("load_date"), F.col("_date").alias("sale_date"))
 
 
+def revenue_revisions(choices: DataFrame) -> DataFrame:
+    """Each change of a gold row's revenue from one load day to the next, with the figure before.
+
+    ``choices`` holds the rows that stood in silver, with the ``load_date`` on which each replaced
+    the row of its sale before. Revenue is NULL while gold has no such row. A row adds its price on
+    its load date and takes it back when it is replaced, so each day costs only what it changed.
+    """
+    held = Window.partitionBy("sale_id").orderBy("load_date")
+    periods = choices.select(*GOLD_KEYS, cents("total_price").alias("price"), "load_date", F.lead("load_date").over(held).alias("until"))
+    steps = F.array(F.struct(F.col("load_date").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign")))
+    moved = periods.where("price IS NOT NULL").select(*GOLD_KEYS, "price", F.explode(steps).alias("step")).where("step.day IS NOT NULL")
+    signed = F.when(F.col("step.sign") > 0, F.col("price")).otherwise(-F.col("price"))
+    daily = moved.groupBy(*GOLD_KEYS, F.col("step.day").alias("load_date")).agg(F.sum(signed).alias("change"), F.sum("step.sign").alias("priced"))
+    by_day = Window.partitionBy(*GOLD_KEYS).orderBy("load_date")
+    known = F.when(F.sum("priced").over(by_day) > 0, F.sum("change").over(by_day).cast(DecimalType(28, 2)))
+    figures = daily.select(*GOLD_KEYS, "load_date", known.alias("revenue"))
+    return figures.withColumn("previous_revenue", F.lag("revenue").over(by_day)).where("NOT revenue <=> previous_revenue")
+
+
+def bought_together(silver: DataFrame) -> DataFrame:
+    """Pairs of products that customers bought on one day, with the baskets that hold both and each, and the lift.
+
+    A basket is the set of products of one customer and sale date. Rows without a customer, date or
+    product belong to none. Equal baskets are counted first, and each kind is then taken apart once.
+    """
+    known = silver.select(customer_key().alias("customer"), "sale_date", "product").where("customer != '' AND sale_date IS NOT NULL AND product IS NOT NULL")
+    # A basket holds each product once, so its size is bounded by the range of products.
+    baskets = known.groupBy("customer", "sale_date").agg(F.sort_array(F.collect_set("product")).alias("products"))
+    kinds = stored(baskets.groupBy("products").agg(F.count(F.lit(1)).alias("n")), "baskets")
+    total = kinds.agg(F.sum("n")).first()[0] or 0
+    single = kinds.select("n", F.explode("products").alias("product")).groupBy("product").agg(F.sum("n").alias("n"))
+    first = kinds.where(F.size("products") > 1).select("n", "products", F.posexplode("products").alias("at", "product_a"))
+    rest = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = first.select("n", "product_a", F.explode(rest).alias("product_b")).groupBy("product_a", "product_b").agg(F.sum("n").alias("baskets"))
+    counted = pairs.join(single.select(F.col("product").alias("product_a"), F.col("n").alias("baskets_a")), "product_a")
+    counted = counted.join(single.select(F.col("product").alias("product_b"), F.col("n").alias("baskets_b")), "product_b")
+    number = lambda name: F.col(name).cast("double")
+    lift = number("baskets") * F.lit(float(total)) / (number("baskets_a") * number("baskets_b"))
+    return counted.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
 def suspected_doubles(silver: DataFrame) -> DataFrame:
     """Groups of sales that agree in everything but their id and delivery: likely booked twice.
 

@@ -7,7 +7,7 @@ as greater than every number, in comparisons and in sort order alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import first_by_order, parse_iso_date, utc_date
@@ -73,6 +73,21 @@ def refine_clean(feed: DataFrame) -> DataFrame:
     return dedup_by_key(valid_rows(normalize_dates(feed)))
 
 
+def choices_by_load(feed: DataFrame) -> DataFrame:
+    """Every row that was ever the one of its sale in silver clean, as loads added up.
+
+    A row is chosen on its ``load_date`` if it comes before all rows of the sale loaded until then;
+    it is replaced when the next chosen row of the sale arrives.
+    """
+    valid = valid_rows(normalize_dates(feed)).withColumn("load_date", utc_date("ingested_at"))
+    order = tie_break_order(FEED_COLUMNS)
+    # At most one row for each load day of a sale goes on, however many copies it has.
+    daily = first_by_order(valid, ["sale_id", "load_date"], order)
+    ranked = daily.withColumn("_place", F.row_number().over(Window.partitionBy("sale_id").orderBy(*order)))
+    best = F.min("_place").over(Window.partitionBy("sale_id").orderBy("load_date"))
+    return ranked.withColumn("_best", best).where("_place = _best").drop("_place", "_best")
+
+
 def refine_quarantine(feed: DataFrame) -> DataFrame:
     return quarantine_rows(normalize_dates(feed))
 

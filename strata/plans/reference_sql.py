@@ -533,7 +533,58 @@ SELECT l.layer, CAST(v.version AS BIGINT) AS version, CASE v.version WHEN 2 THEN
 FROM (VALUES ('bronze'), ('silver_quarantine'), ('silver_clean')) l(layer) CROSS JOIN range(3) v(version)
 LEFT JOIN counts c ON c.layer = l.layer AND c.version = v.version"""
 
+# Gold over the feed without the rows that one day loaded.
+GOLD_WITHOUT_ONE_LOAD_SQL = "WITH" + SILVER_CLEAN_CTE.replace(
+    "FROM sale_records", "FROM sale_records WHERE CAST(timezone('UTC', ingested_at) AS DATE) <> DATE '2024-11-30'") + _gold("clean")
+
+COMPACTED_DATES_SQL = "WITH latest AS (" + LATEST_DELIVERY_PER_SALE_SQL + """)
+SELECT sale_date, CAST(COUNT(*) AS BIGINT) AS row_count, CAST(1 AS BIGINT) AS files_after FROM latest GROUP BY sale_date"""
+
+# Silver clean and gold are computed anew for every load day.
+REVENUE_REVISIONS_SQL = "WITH" + PARSED_FEED_CTE + """,
+loads AS (SELECT DISTINCT CAST(timezone('UTC', ingested_at) AS DATE) AS load_date FROM sale_records),
+clean AS (
+  SELECT l.load_date, p.* FROM parsed p JOIN loads l ON CAST(timezone('UTC', ingested_at) AS DATE) <= l.load_date
+  WHERE sale_id IS NOT NULL AND units > 0 AND total_price > 0
+  QUALIFY row_number() OVER (PARTITION BY l.load_date, sale_id ORDER BY
+      sale_date ASC NULLS LAST, store_id ASC NULLS LAST, channel ASC NULLS LAST,
+      customer_id ASC NULLS LAST, product ASC NULLS LAST, units ASC NULLS LAST,
+      unit_price ASC NULLS LAST, total_price ASC NULLS LAST, promo_code ASC NULLS LAST,
+      source_file ASC NULLS LAST, batch_id ASC NULLS LAST, ingested_at ASC NULLS LAST) = 1),
+gold AS (
+  SELECT load_date, sale_date, store_id, channel, CAST(SUM(TRY_CAST(total_price AS DECIMAL(28,2))) AS DECIMAL(28,2)) AS revenue
+  FROM clean GROUP BY ALL),
+known AS (
+  SELECT k.sale_date, k.store_id, k.channel, l.load_date, g.revenue
+  FROM (SELECT DISTINCT sale_date, store_id, channel FROM gold) k CROSS JOIN loads l
+  LEFT JOIN gold g ON g.load_date = l.load_date AND g.sale_date IS NOT DISTINCT FROM k.sale_date
+    AND g.store_id IS NOT DISTINCT FROM k.store_id AND g.channel IS NOT DISTINCT FROM k.channel),
+compared AS (SELECT *, lag(revenue) OVER (PARTITION BY sale_date, store_id, channel ORDER BY load_date) AS previous_revenue FROM known)
+SELECT * FROM compared WHERE revenue IS DISTINCT FROM previous_revenue"""
+
+PRODUCT_PAIRS_SQL = "WITH" + SILVER_CLEAN_CTE + """,
+items AS (SELECT DISTINCT upper(trim(customer_id)) AS customer, sale_date, product FROM clean
+          WHERE trim(customer_id) <> '' AND sale_date IS NOT NULL AND product IS NOT NULL),
+single AS (SELECT product, COUNT(*) AS n FROM items GROUP BY product),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, COUNT(*) AS n
+          FROM items a JOIN items b ON a.customer = b.customer AND a.sale_date = b.sale_date AND a.product < b.product GROUP BY ALL)
+SELECT product_a, product_b, CAST(p.n AS BIGINT) AS baskets, CAST(a.n AS BIGINT) AS baskets_a, CAST(b.n AS BIGINT) AS baskets_b,
+  CAST(p.n AS DOUBLE) * (SELECT COUNT(*) FROM (SELECT DISTINCT customer, sale_date FROM items)) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs p JOIN single a ON a.product = product_a JOIN single b ON b.product = product_b"""
+
+# Numbers of up to six decimals, compared as they are written.
+MISPRICED_SALES_SQL = "WITH" + SILVER_CLEAN_CTE + """
+SELECT sale_id, sale_date, store_id, channel, product, units, unit_price, total_price, units * unit_price AS expected_total
+FROM clean WHERE isfinite(units) AND isfinite(unit_price) AND isfinite(total_price)
+  AND abs(CAST(CAST(total_price AS VARCHAR) AS DECIMAL(37,12))
+    - CAST(CAST(units AS VARCHAR) AS DECIMAL(18,6)) * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(18,6))) > 0.01"""
+
 QUERIES = {
+    "withdraw_faulty_load": GOLD_WITHOUT_ONE_LOAD_SQL,
+    "compact_silver_table": COMPACTED_DATES_SQL,
+    "gold_revision_history": REVENUE_REVISIONS_SQL,
+    "products_bought_together": PRODUCT_PAIRS_SQL,
+    "mispriced_sales": MISPRICED_SALES_SQL,
     "suspected_double_sales": DOUBLE_SALES_SQL,
     "sale_change_history": SALE_PERIODS_SQL,
     "medallion_run_with_rejects": LAYERS_WITH_REJECTS_SQL,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_iso_date
-from strata.operators import aggregates, forecast, quality, refine
+from strata.operators import aggregates, forecast, pricing, quality, refine
 from strata.session import new_run_dir
 from strata.sources import feed as src
 from strata.sources.tables import VersionedTable
@@ -256,6 +256,21 @@ def suspected_double_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.suspected_doubles(silver_clean(spark, data_dir))
 
 
+def mispriced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of silver clean whose total is not units times unit price: gold adds them up as revenue."""
+    return pricing.mispriced(silver_clean(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products customers buy on the same day, for bundles and placement."""
+    return aggregates.bought_together(silver_clean(spark, data_dir))
+
+
+def gold_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each published daily revenue figure changed as later loads arrived."""
+    return aggregates.revenue_revisions(refine.choices_by_load(src.sale_records(spark, data_dir)))
+
+
 def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's revenue forecast a week ahead, for the last four weeks, beside what was sold."""
     return forecast.weekly_forecasts(aggregates.daily_store_sales(silver_clean(spark, data_dir)))

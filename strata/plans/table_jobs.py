@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import first_by_order, utc_date, utc_timestamp
-from strata.operators import aggregates, changes, erasure, refine
+from strata.operators import aggregates, changes, erasure, refine, withdrawal
 from strata.plans.sales_jobs import publish_silver, silver_clean
 from strata.session import new_run_dir
 from strata.sources import feed as src
@@ -20,6 +20,8 @@ ERASURE_SUBJECT = "C0000000001"
 HISTORY_CLOCK_START = datetime(2025, 3, 1, 10, 0, tzinfo=timezone.utc)
 # The week read by the pruned scan, both ends included.
 WEEK_START, WEEK_END = "2024-11-25", "2024-12-01"
+# The load that is taken back out of all layers.
+FAULTY_LOAD = "2024-11-30"
 
 
 # ------------------------------------------------------------------ loads and overwrites
@@ -288,16 +290,24 @@ def gold_refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFr
     gold = VersionedTable(spark, f"{root}/gold", new=True)
     gold.overwrite(aggregates.daily_store_sales(silver.read()), partition_by=["sale_date"])
     changes.merge_changes(silver, _latest_changes(spark, data_dir))
-    touched = silver.last_touched or []
-    refreshed = aggregates.daily_store_sales(
-        silver.read().where(F.col("sale_date").isin(*[d for d in touched if d is not None]) | (
-            F.col("sale_date").isNull() if None in touched else F.lit(False)))
-    )
-    gold.replace_partitions(refreshed, touched, "WRITE", {"mode": "Overwrite", "partitionBy": '["sale_date"]'})
+    withdrawal.renew_gold(gold, silver)
     return gold.read()
 
 
-def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def withdraw_faulty_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after one day's load was taken back out of every layer, with later loads kept."""
+    root = new_run_dir(spark, "withdrawal")
+    feed = src.sale_records(spark, data_dir).withColumn("load_date", utc_date("ingested_at"))
+    bronze, quarantine, gold = (VersionedTable(spark, f"{root}/{name}", new=True) for name in ("bronze", "silver_quarantine", "gold"))
+    bronze.append_batches(feed, "load_date")
+    quarantine.append_batches(refine.refine_quarantine(feed), "load_date")
+    silver = publish_silver(spark, data_dir, root)
+    gold.overwrite(aggregates.daily_store_sales(silver.read()), partition_by=["sale_date"])
+    withdrawal.withdraw_load(bronze, quarantine, silver, gold, FAULTY_LOAD)
+    return gold.read()
+
+
+def _upserted_silver(spark: SparkSession, data_dir: str) -> VersionedTable:
     """Silver clean built day by day: each load day's valid rows upserted by sale id.
 
     Each load day is one MERGE version that stores only that day's rows. Reading any version
@@ -310,7 +320,20 @@ def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table = VersionedTable(spark, f"{new_run_dir(spark, 'incremental')}/silver_clean", new=True)
     table.append_batches(daily, "load_date", operation="MERGE", upsert_key="sale_id")
-    return table.read()
+    return table
+
+
+def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver clean after all load days were upserted in order: the latest valid delivery of each sale."""
+    return _upserted_silver(spark, data_dir).read()
+
+
+def compact_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files that daily upserts left in silver clean; rows and files per sale date afterwards."""
+    table = _upserted_silver(spark, data_dir)
+    table.compact(partition_by=["sale_date"])
+    rows = table.read().select("sale_date", F.input_file_name().alias("file"))
+    return rows.groupBy("sale_date").agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("file").alias("files_after"))
 
 
 def sale_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ HISTORY_COLUMNS = ["version", "timestamp", "operation", "operationParameters"]
 WRITE_ID = "write_id"
 # The folder name that Spark gives to rows without a partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Least size of the files of a compacted partition that needs more than one.
+FILE_BYTES = 128 * 1024 * 1024
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -305,14 +307,34 @@ class VersionedTable:
     def compact(self, at: datetime | None = None, partition_by: list[str] | tuple | None = None) -> int:
         """Publish the current rows anew in one folder, when many small rewrites slow down reads.
 
-        ``partition_by`` deals the table out anew; by default its partitioning stays.
+        ``partition_by`` deals the table out anew; by default its partitioning stays. Each partition
+        gets one file, or several of FILE_BYTES and more if it is large.
         """
         cur = self.version_info()
         columns = cur.partition_by if partition_by is None else tuple(partition_by)
-        folder = self._write_folder(self._read(cur), columns)
+        rows = self._read(cur)
+        folder = self._write_folder(self._dealt_by_size(rows, cur, columns[0]) if columns else rows, columns, dealt=True)
         unchanged = {"rewritten": "[]"} if columns == cur.partition_by else {}
         return self._commit("OPTIMIZE", {}, cur.schema, columns, [Fragment(folder)], at, unchanged)
 
+    def _dealt_by_size(self, rows: DataFrame, v: Version, column: str) -> DataFrame:
+        """The rows of a version, those of a partition in one task, or in several if they fill more files."""
+        folders = sorted({frag.folder for frag in v.fragments})
+        if not folders:
+            return rows
+        stored_bytes = sum(files.getContentSummary(path).getLength() for path, files in map(self._storage, folders))
+        reader = self.spark.read.schema(v.schema).option("basePath", f"{self.path}/data")
+        stored_rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).count()
+        # Twice the size: the estimate may be high, and files must not get small.
+        rows_per_task = max(1, int(2 * FILE_BYTES * max(stored_rows, 1) / max(stored_bytes, 1)))
+        value = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+        large = rows.groupBy(value.alias("value")).count().where(F.col("count") > rows_per_task).collect()
+        part = F.lit(0)
+        if large:
+            tasks = F.create_map(*[F.lit(x) for r in large for x in (r["value"], r["count"] // rows_per_task + 1)])
+            part = F.pmod(F.xxhash64(*rows.columns), F.coalesce(tasks[value], F.lit(1)))
+        return rows.repartition(column, part)
+
     def changed_partitions(self, old: int, new: int) -> list | None:
         """Partition values whose rows may differ between two versions (None: any)."""
         lo, hi = sorted((old, new))
@@ -354,10 +376,10 @@ class VersionedTable:
         return hist.where("version IS NOT NULL").select(*HISTORY_COLUMNS).orderBy(F.desc("version"))
 
     # ----------------------------------------------------------------- writing
-    def _write_folder(self, df: DataFrame, partition_by: tuple) -> str:
+    def _write_folder(self, df: DataFrame, partition_by: tuple, dealt: bool = False) -> str:
         folder = f"data/{WRITE_ID}=w{uuid.uuid4().hex}"
         writer = df
-        if partition_by:
+        if partition_by and not dealt:
             # Cluster rows by partition value so each folder gets few files; AQE
             # splits a hot partition value into several tasks.
             writer = df.hint("rebalance", *partition_by)
@@ -524,6 +546,19 @@ class VersionedTable:
         self._rows = None
         return [r[0] for r in rows]
 
+    def withdraw_batch(self, batch_column: str, value: str, at: datetime | None = None) -> int:
+        """Publish the table without the rows of one batch that :meth:`append_batches` wrote.
+
+        Each batch has a folder of its own, so no row is read or written. A batch that the table
+        lacks is no error: the new version then equals the one before.
+        """
+        cur = self.version_info()
+        if cur.partition_by:
+            raise TableError("only batches of an unpartitioned table can be withdrawn")
+        kept = [frag for frag in cur.fragments if not frag.folder.endswith(f"/{batch_column}={value}")]
+        tags = {k: cur.tags[k] for k in (batch_column, "upsert_key", "upsert_batch") if k in cur.tags}
+        return self._commit("DELETE", {"predicate": f"{batch_column} = '{value}'"}, cur.schema, (), kept, at, tags)
+
     def replace_batches(self, df: DataFrame, batch_column: str, column: str, changed: dict, at: datetime | None = None) -> list[int]:
         """Publish each value of ``batch_column`` as its own version that renews some values of ``column``.
 
