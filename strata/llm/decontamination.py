@@ -35,7 +35,7 @@ WORD = re.compile(r"\w+")
 class Words:
     """32-bit codes of a text's lower-case words; remembers the words seen before."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 150_000):
         self.known: dict[str, int] = {}
         self.most = most
 

@@ -32,7 +32,7 @@ PART_SHINGLES = 2_000_000
 class Shingles:
     """Sorted distinct 64-bit hashes of a text's word shingles; remembers the words seen before."""
 
-    def __init__(self, size: int, most: int = 500_000):
+    def __init__(self, size: int, most: int = 150_000):
         self.size, self.most = size, most
         self.known: dict[bytes, int] = {}
 

@@ -31,7 +31,7 @@ TOKEN = re.compile(r"\w+|[^\w\s]")
 class Features:
     """Turns texts into hashed n-gram vectors; remembers the hashes of words seen before."""
 
-    def __init__(self, most_words: int = 500_000):
+    def __init__(self, most_words: int = 150_000):
         self.hashes: dict[str, int] = {}
         self.most_words = most_words
 

@@ -24,7 +24,7 @@ from strata.llm.inputs import read_table, tokenizer_file
 #: How byte-level BPE splits text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The trie is dropped and grown anew beyond so many nodes; results stay the same.
-MAX_NODES = 1_500_000
+MAX_NODES = 800_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -146,7 +146,7 @@ def encoder(path: str) -> TrieEncoder:
     return TrieEncoder(path)
 
 
-def text_groups(texts: list[str], most: int = 4_000_000) -> Iterator[slice]:
+def text_groups(texts: list[str], most: int = 1_000_000) -> Iterator[slice]:
     """Slices of a batch with about `most` characters each, so that memory follows no batch size."""
     start = size = 0
     for i, text in enumerate(texts):
