@@ -169,3 +169,31 @@ def test_data_of_other_writers_is_reported_not_deleted(spark, table_root):
     left = later.expire([0])
     assert len(left) == 1 and spark.read.parquet(left[0]).count() == len(ROWS)
     assert not later.is_readable(0)
+
+
+def test_rows_that_stay_are_written_without_a_shuffle(spark, table_root, monkeypatch):
+    writes, write = [], VersionedTable._write_folder
+
+    def noted(self, df, partition_by, dealt=False):
+        writes.append(dealt and "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, partition_by, dealt)
+
+    t = VersionedTable(spark, f"{table_root}/clean", new=True)
+    t.overwrite(spark.createDataFrame(ROWS, SCHEMA), partition_by=["sale_date"])
+    monkeypatch.setattr(VersionedTable, "_write_folder", noted)
+    t.delete_where(F.col("sale_id") == 5, "sale_id = 5")
+    t.delete_matching(F.col("customer_id"), spark.createDataFrame([("C002",), (None,)], "c STRING"), "some")
+    t.update_matching(F.col("customer_id"), spark.createDataFrame([("C001",)], "c STRING"), {"units": F.lit(7.0)}, "some")
+    assert writes == [True, True, True]
+    assert sorted((r["sale_id"], r["units"]) for r in t.read().collect()) == [(1, 7.0), (8, 1.0), (9, 1.0)]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_diff_compares_only_rows_that_may_differ(spark, table_root):
+    t = VersionedTable(spark, f"{table_root}/pairs", new=True)
+    # Text made up for the test: values that change their column, and one copy more.
+    t.overwrite(spark.createDataFrame([(1, "x", None), (2, "y", None), (3, "z", "z"), (3, "z", "z")], "id INT, a STRING, b STRING"))
+    t.overwrite(spark.createDataFrame([(1, "x", None), (2, None, "y"), (3, "z", "z")], "id INT, a STRING, b STRING"))
+    diff = t.diff(0, 1)
+    assert sorted(map(tuple, diff.collect()), key=str) == [("added", 2, None, "y"), ("removed", 2, "y", None), ("removed", 3, "z", "z")]
+    assert "LeftSemi" in diff._jdf.queryExecution().optimizedPlan().toString()
