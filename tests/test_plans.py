@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from strata.operators import refine
+from strata.operators import aggregates, refine
 from strata.plans import table_jobs
 from strata.sources import feed
 
@@ -33,6 +33,24 @@ def test_dedup_limits_before_the_shuffle(spark, small_dir):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
 
 
+def before_shuffle(df, keys: str) -> str:
+    """The part of a plan that feeds the shuffle by these keys."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return re.split(rf"Exchange hashpartitioning\({keys}", text)[-1]
+
+
+def test_dedup_sorts_no_whole_file(spark, small_dir):
+    text = before_shuffle(refine.refine_clean(feed.sale_records(spark, small_dir)), "sale_id")
+    assert "Scan parquet" in text and "Sort" not in text
+
+
+def test_each_group_has_one_sketch(spark, small_dir):
+    silver = refine.refine_clean(feed.sale_records(spark, small_dir))
+    text = aggregates.approx_distinct_customers(silver)._jdf.queryExecution().executedPlan().toString()
+    assert "approx_count_distinct" in text.split("Exchange")[0]
+    assert "approx_count_distinct" not in "".join(text.split("Exchange")[1:])
+
+
 def test_more_row_rules_add_no_scans(spark, small_dir):
     from strata.operators import quality
     from strata.operators.quality import Rule
