@@ -25,3 +25,13 @@ def test_named_text_is_never_a_number_and_a_folder_needs_a_header(spark, tmp_pat
     assert read_folder(spark, str(tmp_path / "full"), text=("day",)).dtypes == [("day", "string"), ("n", "double")]
     with pytest.raises(ValueError):
         read_folder(spark, str(tmp_path / "none"))
+
+
+def test_files_are_read_as_wide_as_their_header(spark, tmp_path):
+    # Records made up for the test; one header name holds a line break.
+    (tmp_path / "a b.csv").write_text('n,"two\nlines"\n1,x\n2,\n')
+    (tmp_path / "c.csv").write_text("n\n3\n")
+    df = read_folder(spark, str(tmp_path))
+    assert sorted(map(tuple, df.collect())) == [(1, "x"), (2, None), (3, None)]
+    assert df.columns == ["n", "two\nlines"]
+    assert "c2" not in df._jdf.queryExecution().analyzed().toString()
