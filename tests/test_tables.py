@@ -197,3 +197,12 @@ def test_diff_compares_only_rows_that_may_differ(spark, table_root):
     diff = t.diff(0, 1)
     assert sorted(map(tuple, diff.collect()), key=str) == [("added", 2, None, "y"), ("removed", 2, "y", None), ("removed", 3, "z", "z")]
     assert "LeftSemi" in diff._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_overwrite_from_a_table_with_the_same_partitions_moves_no_rows(spark, table_root, monkeypatch):
+    source, target = (VersionedTable(spark, f"{table_root}/{name}", new=True) for name in ("all", "some"))
+    source.overwrite(spark.createDataFrame(ROWS, SCHEMA), partition_by=["sale_date"])
+    dealt, write = [], VersionedTable._write_folder
+    monkeypatch.setattr(VersionedTable, "_write_folder", lambda *args, **kind: dealt.append(kind["dealt"]) or write(*args, **kind))
+    target.overwrite(source.read().where("sale_id > 2"), partition_by=["sale_date"], in_place=True)
+    assert dealt == [True] and ids(target.read()) == [5, 8, 9]
