@@ -4,6 +4,9 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
+from strata.functions import first_of_repeated
 from strata.operators import aggregates, refine
 from strata.plans import table_jobs
 from strata.sources import feed
@@ -62,3 +65,18 @@ def test_more_row_rules_add_no_scans(spark, small_dir):
     scans = [len(re.findall(r"^\(\d+\) Scan parquet", plan(quality.validate(rows, rules)), re.M))
              for rules in (few, many)]
     assert scans[0] == scans[1] == 1
+
+
+def test_dedup_shuffles_only_repeated_ids(spark, table_root):
+    # Made up for the test: 5,000 sales, of which 10 were delivered twice and 2 lack an id.
+    sales = spark.range(5000).selectExpr("id AS sale_id", "1 AS delivery", "uuid() AS product")
+    again = spark.range(10).selectExpr("id AS sale_id", "0 AS delivery", "uuid() AS product")
+    unnamed = spark.range(2).selectExpr("CAST(NULL AS BIGINT) AS sale_id", "CAST(id AS INT) AS delivery", "uuid() AS product")
+    sales.unionByName(again).unionByName(unnamed).write.parquet(table_root)
+    first = first_of_repeated(spark.read.parquet(table_root), ["sale_id"], [F.col("delivery")])
+    rows = first.collect()
+    assert len(rows) == 5001 and len({r["sale_id"] for r in rows}) == 5001
+    assert {r["sale_id"] for r in rows if r["delivery"] == 0} == {*range(10), None}
+    # A row that occurs once reaches the result by a branch without a shuffle.
+    alone = first._jdf.queryExecution().optimizedPlan().toString().split("\n+- ")[0]
+    assert alone.startswith("Union") and "LeftAnti" in alone and "Repartition" not in alone and "Window" not in alone
