@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strata.functions import first_of_repeated
 from strata.operators import aggregates, refine
 from strata.plans import table_jobs
+from strata.session import small_tasks
 from strata.sources import feed
 
 
@@ -80,3 +81,15 @@ def test_dedup_shuffles_only_repeated_ids(spark, table_root):
     # A row that occurs once reaches the result by a branch without a shuffle.
     alone = first._jdf.queryExecution().optimizedPlan().toString().split("\n+- ")[0]
     assert alone.startswith("Union") and "LeftAnti" in alone and "Repartition" not in alone and "Window" not in alone
+
+
+def test_writing_tasks_stay_small_whatever_the_session_says(spark):
+    session = spark.newSession()
+    scanned, shuffled = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set(scanned, "1gb")
+    with small_tasks(session):
+        assert (session.conf.get(scanned), session.conf.get(shuffled)) == ("16m", "32m")
+    assert session.conf.get(scanned) == "1gb" and session.conf.get(shuffled, None) is None
+    session.conf.set(scanned, "4194304")
+    with small_tasks(session):
+        assert session.conf.get(scanned) == "4194304"
