@@ -6,10 +6,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from strata.functions import first_of_repeated
+from strata.functions import columns, first_of_repeated
 from strata.operators import aggregates, refine
 from strata.plans import table_jobs
-from strata.session import small_tasks
+from strata.session import small_tasks, stored
 from strata.sources import feed
 
 
@@ -83,6 +83,16 @@ def test_dedup_shuffles_only_repeated_ids(spark, table_root):
     assert alone.startswith("Union") and "LeftAnti" in alone and "Repartition" not in alone and "Window" not in alone
 
 
+def test_a_task_counts_a_bounded_number_of_ids(spark, table_root, monkeypatch):
+    # Made up for the test: 1,000 sales, each delivered once.
+    spark.range(1000).selectExpr("id AS sale_id", "1 AS delivery").write.parquet(table_root)
+    parts = []
+    monkeypatch.setattr(columns, "KEYS_PER_TASK", 50)
+    monkeypatch.setattr(columns, "stored", lambda df, name: parts.append(df.rdd.getNumPartitions()) or stored(df, name))
+    assert first_of_repeated(spark.read.parquet(table_root), ["sale_id"], [F.col("delivery")]).count() == 1000
+    assert parts == [21]
+
+
 def test_writing_tasks_stay_small_whatever_the_session_says(spark):
     session = spark.newSession()
     scanned, shuffled = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
