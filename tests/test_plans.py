@@ -4,13 +4,16 @@ import contextlib
 import io
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from strata.functions import columns, first_of_repeated
+from strata.functions import columns, first_of_repeated, utc_date
 from strata.operators import aggregates, refine
 from strata.plans import table_jobs
 from strata.session import small_tasks, stored
 from strata.sources import feed
+from strata.streaming.replay import DAY
+from strata.streaming.sinks import FirstArrivalSink, WatermarkedSalesSink
 
 
 def plan(df) -> str:
@@ -93,6 +96,16 @@ def test_a_task_counts_a_bounded_number_of_ids(spark, table_root, monkeypatch):
     assert parts == [21]
 
 
+@pytest.mark.parametrize("sink, table", [(FirstArrivalSink, "silver_clean"), (WatermarkedSalesSink, "accepted")])
+def test_streams_shuffle_only_repeated_ids(spark, small_dir, table_root, monkeypatch, sink, table):
+    written = {}
+    monkeypatch.setattr(sink, "append_once", lambda self, name, batch_id, rows, partition_by=(): written.update({name: rows}))
+    batch = feed.sale_records(spark, small_dir).withColumn(DAY, utc_date("ingested_at"))
+    sink(spark, table_root).process(batch, 0)
+    alone = written[table]._jdf.queryExecution().optimizedPlan().toString().split("\n+- ")[0]
+    assert alone.startswith("Union") and "LeftAnti" in alone and "Repartition" not in alone and "Window" not in alone
+
+
 def test_writing_tasks_stay_small_whatever_the_session_says(spark):
     session = spark.newSession()
     scanned, shuffled = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
