@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import changes
+from strata.session import CODEC
 from strata.sources.tables import TableError, VersionedTable
 
 UTC = dt.timezone.utc
@@ -206,3 +208,13 @@ def test_overwrite_from_a_table_with_the_same_partitions_moves_no_rows(spark, ta
     monkeypatch.setattr(VersionedTable, "_write_folder", lambda *args, **kind: dealt.append(kind["dealt"]) or write(*args, **kind))
     target.overwrite(source.read().where("sale_id > 2"), partition_by=["sale_date"], in_place=True)
     assert dealt == [True] and ids(target.read()) == [5, 8, 9]
+
+
+def test_files_of_tables_are_compressed_as_codec_says(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "packed"))
+    rows = spark.range(20).selectExpr("id", "id % 2 AS part")
+    table.overwrite(rows, partition_by=["part"])
+    table.append(rows)
+    files = list((tmp_path / "packed" / "data").rglob("*.parquet"))
+    assert len(files) >= 4
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {CODEC.upper()} == {"ZSTD"}
